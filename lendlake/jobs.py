@@ -11,14 +11,246 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.operators import fines
+from lendlake.operators import dashboards, fines, integrity, mutations, reports
 from lendlake.session import new_output_dir
-from lendlake.sources.sinks import save_table
-from lendlake.sources.tables import load_library
+from lendlake.sources.sinks import save_table, save_tables
+from lendlake.sources.tables import load_library, read_table
+
+
+def _out(spark: SparkSession, label: str) -> str:
+    return new_output_dir(spark, label)
+
+
+# --- derived tables (saved snapshots) --------------------------------------
 
 
 def overdue_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines owed per member as of 2024-07-01, saved as ``overdue_books_summary``."""
     lib = load_library(spark, tables_dir)
-    out = new_output_dir(spark, "overdue_fines")
-    return save_table(fines.overdue_fines(lib), out, "overdue_books_summary")
+    return save_table(fines.overdue_fines(lib), _out(spark, "overdue_fines"), "overdue_books_summary")
+
+
+def book_issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans per book, saved as ``book_issued_cnt``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(reports.book_issue_counts(lib), _out(spark, "book_issue_counts"), "book_issued_cnt")
+
+
+def expensive_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books priced above 7.00, saved as ``expensive_books``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(reports.expensive_books(lib), _out(spark, "expensive_books"), "expensive_books")
+
+
+def branch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch performance from the staff side, saved as ``branch_reports``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(reports.branch_report(lib), _out(spark, "branch_report"), "branch_reports")
+
+
+def active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with a loan in the last two months, saved as ``active_members``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(reports.active_members(lib), _out(spark, "active_members"), "active_members")
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def loans_by_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles issued by the self-service kiosk, one row per stored loan."""
+    return reports.loans_by_employee(load_library(spark, tables_dir))
+
+
+def repeat_issuing_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with more than one loan."""
+    return reports.repeat_issuing_employees(load_library(spark, tables_dir))
+
+
+def books_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books of the ``Classic`` category."""
+    return reports.books_in_category(load_library(spark, tables_dir))
+
+
+def rental_income_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rental income and loan count per category."""
+    return reports.rental_income_by_category(load_library(spark, tables_dir))
+
+
+def recent_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members registered in the 180 days before 2024-07-01, or later."""
+    return reports.recent_members(load_library(spark, tables_dir))
+
+
+def employees_with_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with their branch and its manager's name."""
+    return reports.employees_with_manager(load_library(spark, tables_dir))
+
+
+def unreturned_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans with no return row."""
+    return reports.unreturned_loans(load_library(spark, tables_dir))
+
+
+def late_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns made after the 30-day loan period."""
+    return reports.late_returns(load_library(spark, tables_dir))
+
+
+def overdue_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans over 30 days old with no dated return."""
+    return reports.overdue_loans(load_library(spark, tables_dir))
+
+
+def returned_book_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each return with its book's stored status."""
+    return reports.returned_book_status(load_library(spark, tables_dir))
+
+
+def books_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books flagged as out."""
+    return reports.books_by_status(load_library(spark, tables_dir))
+
+
+def lookup_loans_by_isbn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans of the books named in the desk requests."""
+    lib = load_library(spark, tables_dir)
+    return reports.lookup_loans_by_isbn(
+        lib, read_table(spark, tables_dir, "desk_requests"), isbn_col="issued_book_isbn"
+    )
+
+
+def branch_report_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch performance from the loan side."""
+    return reports.branch_report_active(load_library(spark, tables_dir))
+
+
+def top_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three employees with most loans."""
+    return reports.top_employees(load_library(spark, tables_dir))
+
+
+def high_risk_members_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans of damaged books by members with more than two of them, with counts."""
+    return reports.high_risk_members_window(load_library(spark, tables_dir))
+
+
+def high_risk_members_subquery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high-risk loans without the count."""
+    return reports.high_risk_members_subquery(load_library(spark, tables_dir))
+
+
+def loans_with_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan with its book's catalogue columns."""
+    return reports.loans_with_books(load_library(spark, tables_dir))
+
+
+def repeat_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with more than one loan."""
+    return reports.repeat_borrowers(load_library(spark, tables_dir))
+
+
+def damaged_return_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with more than two returns marked ``Damaged``."""
+    return reports.damaged_return_members(load_library(spark, tables_dir))
+
+
+def member_fine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines per member plus each fined member's loan count."""
+    return fines.member_fine_summary(load_library(spark, tables_dir))
+
+
+def top_members_by_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five members owing most."""
+    return fines.top_members_by_fines(load_library(spark, tables_dir))
+
+
+def overdue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans split into overdue and on time."""
+    return fines.overdue_share(load_library(spark, tables_dir))
+
+
+def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category, per loan and as a share."""
+    return dashboards.category_revenue_share(load_library(spark, tables_dir))
+
+
+def branch_issue_return_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issued and returned per branch, long form."""
+    return dashboards.branch_issue_return_series(load_library(spark, tables_dir))
+
+
+# --- integrity ---------------------------------------------------------------
+
+
+def conform_key_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the eleven key columns that break the 50-character or NOT NULL rule."""
+    return integrity.conform_key_columns(load_library(spark, tables_dir))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and repeated primary keys."""
+    return integrity.check_primary_keys(load_library(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child values without a parent, per foreign key."""
+    return integrity.check_foreign_keys(load_library(spark, tables_dir))
+
+
+def find_orphan_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns naming no loan."""
+    return integrity.find_orphan_returns(load_library(spark, tables_dir))
+
+
+def delete_orphan_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns without the orphans, written as the next ``return_status``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(integrity.delete_orphan_returns(lib), _out(spark, "delete_orphan_returns"), "return_status")
+
+
+def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows of books and loans with copy counts; writes both cleaned tables."""
+    lib = load_library(spark, tables_dir)
+    report, cleaned = integrity.dedupe_repeated_rows(lib)
+    save_tables(cleaned, _out(spark, "dedupe_repeated_rows"))
+    return report
+
+
+def library_load_and_constrain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, repeat and reference findings; writes the six cleaned tables."""
+    lib = load_library(spark, tables_dir)
+    findings, cleaned = integrity.constrain_library(lib)
+    out = _out(spark, "library_load_and_constrain")
+    save_tables(cleaned.as_dict(), f"{out}/clean")
+    return save_table(findings, out, "findings")
+
+
+# --- mutations ----------------------------------------------------------------
+
+
+def update_member_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with one address changed, written as the next ``members``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(mutations.update_member_address(lib), _out(spark, "update_member_address"), "members")
+
+
+def backfill_book_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with quality ``Good`` everywhere, written as the next ``return_status``."""
+    lib = load_library(spark, tables_dir)
+    return save_table(mutations.backfill_book_quality(lib), _out(spark, "backfill_book_quality"), "return_status")
+
+
+def delete_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete loans issued before 2019-07-01 unless returned; writes the next loans."""
+    lib = load_library(spark, tables_dir)
+    outcomes, next_loans = mutations.delete_loans_before(lib)
+    out = _out(spark, "delete_loans")
+    save_table(next_loans, out, "issued_status")
+    return outcomes
+
+
+def sync_status_from_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books flagged out but fully returned set back to ``yes``; writes the next books."""
+    lib = load_library(spark, tables_dir)
+    return save_table(mutations.sync_status_from_returns(lib), _out(spark, "sync_status_from_returns"), "books")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import (
@@ -88,3 +88,81 @@ WHERE r.return_id IS NULL
   AND (DATE '2024-07-01' - i.issued_date) > 30
 GROUP BY m.member_id
 """
+
+
+def member_fine_summary(
+    lib: Library, as_of: dt.date | str = REPORT_AS_OF, loan_days: int = LOAN_DAYS,
+    daily_fine: Decimal = DAILY_FINE,
+) -> DataFrame:
+    """The fines table plus each fined member's total number of loans.
+
+    The loan count is one grouped count over all distinct loans, joined to the
+    (much smaller) fines table on the member key.
+    """
+    fined = overdue_fines(lib, as_of, loan_days, daily_fine)
+    issued = lib.loans.groupBy(F.col("issued_member_id").alias("member_id")).agg(
+        F.count(F.lit(1)).alias("books_issued")
+    )
+    return fined.join(issued, "member_id").select(
+        "member_id", "number_of_overdue_books", "total_fines", "books_issued"
+    )
+
+
+MEMBER_FINE_SUMMARY_SQL = f"""
+WITH f AS ({OVERDUE_FINES_SQL}),
+     n AS (SELECT issued_member_id, COUNT(*) AS books_issued
+           FROM (SELECT DISTINCT * FROM issued_status) GROUP BY issued_member_id)
+SELECT f.member_id, f.number_of_overdue_books, f.total_fines, n.books_issued
+FROM f JOIN n ON n.issued_member_id = f.member_id
+"""
+
+
+def top_members_by_fines(lib: Library, as_of: dt.date | str = REPORT_AS_OF, k: int = 5) -> DataFrame:
+    """The ``k`` members owing most (ties by lower member_id), ranked from 1."""
+    order = [F.desc("total_fines"), F.asc("member_id")]
+    top = overdue_fines(lib, as_of).orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "member_id", "total_fines"
+    )
+
+
+TOP_MEMBERS_BY_FINES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_fines DESC, member_id) AS INT) AS rank, member_id, total_fines
+FROM ({OVERDUE_FINES_SQL}) ORDER BY total_fines DESC, member_id LIMIT 5
+"""
+
+
+def overdue_share(lib: Library, as_of: dt.date | str = REPORT_AS_OF, loan_days: int = LOAN_DAYS) -> DataFrame:
+    """All distinct loans split into ``overdue`` (open and past the period) and
+    ``on_time``, with counts and percentage of all loans."""
+    returned = (
+        lib.returns.select("issued_id").where(F.col("issued_id").isNotNull()).distinct()
+        .withColumn("has_return", F.lit(True))
+    )
+    cutoff = overdue_cutoff(as_of, loan_days)
+    bucket = F.when(
+        F.col("has_return").isNull() & (F.col("issued_date") < F.lit(cutoff)), F.lit("overdue")
+    ).otherwise(F.lit("on_time"))
+    counts = (
+        lib.loans.select("issued_id", "issued_date")
+        .join(returned, "issued_id", "left")
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("loan_count"))
+    )
+    # At most two rows: the total over the whole (tiny) aggregate is cheap.
+    total = F.sum("loan_count").over(Window.partitionBy())
+    return counts.select(
+        "bucket", "loan_count", (F.lit(100.0) * F.col("loan_count") / total).alias("loan_pct")
+    )
+
+
+OVERDUE_SHARE_SQL = """
+WITH l AS (
+  SELECT CASE WHEN r.issued_id IS NULL AND (DATE '2024-07-01' - i.issued_date) > 30
+              THEN 'overdue' ELSE 'on_time' END AS bucket
+  FROM (SELECT DISTINCT * FROM issued_status) i
+  LEFT JOIN (SELECT DISTINCT issued_id FROM return_status) r ON r.issued_id = i.issued_id
+)
+SELECT bucket, COUNT(*) AS loan_count, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS loan_pct
+FROM l GROUP BY bucket
+"""
