@@ -10,8 +10,9 @@ result DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlake.operators import dashboards, fines, integrity, mutations, reports
+from lendlake.operators import analytics, audits, dashboards, fines, integrity, mutations, reports, requests
 from lendlake.session import new_output_dir
 from lendlake.sources.sinks import save_table, save_tables
 from lendlake.sources.tables import load_library, read_table
@@ -254,3 +255,117 @@ def sync_status_from_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books flagged out but fully returned set back to ``yes``; writes the next books."""
     lib = load_library(spark, tables_dir)
     return save_table(mutations.sync_status_from_returns(lib), _out(spark, "sync_status_from_returns"), "books")
+
+
+# --- analytics and audits -------------------------------------------------------
+
+
+def loan_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of days kept per category."""
+    return analytics.loan_duration_percentiles(load_library(spark, tables_dir))
+
+
+def approx_loan_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of days kept per branch."""
+    return analytics.approx_loan_duration_quantiles(load_library(spark, tables_dir))
+
+
+def approx_distinct_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and estimated distinct borrowers per branch and month."""
+    return analytics.approx_distinct_borrowers(load_library(spark, tables_dir))
+
+
+def popular_books_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-lent books of each category."""
+    return analytics.popular_books_per_category(load_library(spark, tables_dir))
+
+
+def book_turnaround_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a return and the next loan of the same book."""
+    return analytics.book_turnaround_times(load_library(spark, tables_dir))
+
+
+def daily_outstanding_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue loans and fines outstanding on each day of June 2024."""
+    return analytics.daily_outstanding_fines(load_library(spark, tables_dir))
+
+
+def overdue_aging_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open overdue loans per branch by overdue age."""
+    return analytics.overdue_aging_buckets(load_library(spark, tables_dir))
+
+
+def members_never_borrowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members without any loan."""
+    return analytics.members_never_borrowed(load_library(spark, tables_dir))
+
+
+def member_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borrowing members per registration cohort and month."""
+    return analytics.member_cohort_activity(load_library(spark, tables_dir))
+
+
+def member_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member loans, returns, open and overdue loans, fines, last loan."""
+    return analytics.member_activity_summary(load_library(spark, tables_dir))
+
+
+def possible_duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members registered twice under different ids."""
+    return analytics.possible_duplicate_members(load_library(spark, tables_dir))
+
+
+def employee_monthly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans per employee and month with the month share."""
+    return analytics.employee_monthly_workload(load_library(spark, tables_dir))
+
+
+def branch_staff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff, salaries, manager and loans per branch."""
+    return analytics.branch_staff_summary(load_library(spark, tables_dir))
+
+
+def monthly_circulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans issued and returns made per branch and month."""
+    return analytics.monthly_circulation(load_library(spark, tables_dir))
+
+
+def co_borrowed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of books borrowed by at least five of the same members."""
+    return analytics.co_borrowed_books(load_library(spark, tables_dir))
+
+
+def title_mismatch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans whose copied title differs from the catalogue title."""
+    return audits.title_mismatch_audit(load_library(spark, tables_dir))
+
+
+def return_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns with impossible or missing dates, or repeated."""
+    return audits.return_date_audit(load_library(spark, tables_dir))
+
+
+def status_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books whose stored status disagrees with their open loans."""
+    return audits.status_drift_audit(load_library(spark, tables_dir))
+
+
+def loan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per loan, written as a table partitioned by issue month."""
+    lib = load_library(spark, tables_dir)
+    ledger = analytics.loan_ledger(lib).withColumn("issue_month", F.date_format("issued_date", "yyyy-MM"))
+    saved = save_table(ledger, _out(spark, "loan_ledger"), "loan_ledger", partition_by=["issue_month"])
+    return saved.drop("issue_month")
+
+
+# --- desk-request log ------------------------------------------------------------
+
+
+def dedupe_redelivered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each desk request once, at its first arrival."""
+    return requests.dedupe_requests(read_table(spark, tables_dir, "desk_requests"))
+
+
+def late_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Desk requests that arrived over an hour after they were made."""
+    return requests.late_request_audit(read_table(spark, tables_dir, "desk_requests"))
