@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import analytics, audits, dashboards, fines, integrity, mutations, reports, requests
+from lendlake.plans import circulation
 from lendlake.session import new_output_dir
 from lendlake.sources.sinks import save_table, save_tables
 from lendlake.sources.tables import load_library, read_table
@@ -369,3 +370,52 @@ def dedupe_redelivered_requests(spark: SparkSession, tables_dir: str) -> DataFra
 def late_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Desk requests that arrived over an hour after they were made."""
     return requests.late_request_audit(read_table(spark, tables_dir, "desk_requests"))
+
+
+# --- issue and return processing ---------------------------------------------------
+
+
+def _apply_and_save(spark: SparkSession, tables_dir: str, label: str, apply) -> tuple[str, DataFrame, dict]:
+    lib = load_library(spark, tables_dir)
+    applied = apply(lib, read_table(spark, tables_dir, "desk_requests"))
+    out = _out(spark, label)
+    outcomes = save_table(applied.outcomes, out, "outcomes")
+    saved = save_tables(
+        {"issued_status": applied.issued_status, "return_status": applied.return_status, "books": applied.books},
+        out,
+    )
+    return out, outcomes, saved
+
+
+def issue_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the desk log's issue requests; writes the next loans and books."""
+    _, outcomes, _ = _apply_and_save(spark, tables_dir, "issue_books", circulation.issue_books)
+    return outcomes.select("seq", "issued_id", "isbn", "outcome", "message")
+
+
+def return_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the desk log's return requests; writes the next returns and books."""
+    _, outcomes, _ = _apply_and_save(spark, tables_dir, "return_books", circulation.return_books)
+    return outcomes.select("seq", "issued_id", "isbn", "outcome", "message")
+
+
+def apply_desk_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole desk log in seq order; writes the next loans, returns and books."""
+    _, outcomes, _ = _apply_and_save(spark, tables_dir, "apply_desk_requests", circulation.apply_desk_requests)
+    return outcomes.select("seq", "op", "issued_id", "isbn", "outcome", "message")
+
+
+def request_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Desk requests per day, operation and outcome."""
+    lib = load_library(spark, tables_dir)
+    applied = circulation.apply_desk_requests(lib, read_table(spark, tables_dir, "desk_requests"))
+    return circulation.outcome_daily_counts(applied.outcomes)
+
+
+def overdue_fines_after_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the desk log, then the fines table as of 2024-08-01 on the new state."""
+    out, _, saved = _apply_and_save(
+        spark, tables_dir, "overdue_fines_after_requests", circulation.apply_desk_requests
+    )
+    lib = load_library(spark, tables_dir).replace(**saved)
+    return save_table(fines.overdue_fines(lib, as_of="2024-08-01"), out, "overdue_books_summary")
