@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators import analytics, audits, dashboards, fines, integrity, mutations, reports, requests
+from lendlake.operators import (
+    analytics, audits, dashboards, fines, imports, integrity, mutations, reports, requests,
+)
 from lendlake.plans import circulation
 from lendlake.session import new_output_dir
+from lendlake.sources import csv_export, csv_lines, tables
 from lendlake.sources.sinks import save_table, save_tables
-from lendlake.sources.tables import load_library, read_table
+from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS, load_library, read_table
 
 
 def _out(spark: SparkSession, label: str) -> str:
@@ -419,3 +422,69 @@ def overdue_fines_after_requests(spark: SparkSession, tables_dir: str) -> DataFr
     )
     lib = load_library(spark, tables_dir).replace(**saved)
     return save_table(fines.overdue_fines(lib, as_of="2024-08-01"), out, "overdue_books_summary")
+
+
+# --- CSV uploads and exports -----------------------------------------------------
+
+
+def _parsed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_lines.parse_lines(read_table(spark, tables_dir, "import_lines"))
+
+
+def ingest_import_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every uploaded line; writes one typed table per layout and a quarantine."""
+    parsed = _parsed_uploads(spark, tables_dir)
+    out = _out(spark, "ingest_import_lines")
+    stored = save_table(parsed, out, "parsed_lines")
+    save_tables({layout: csv_lines.typed_rows(stored, layout) for layout in CSV_LAYOUTS}, f"{out}/typed")
+    save_table(csv_lines.quarantine(stored), out, "quarantine")
+    return stored.select("source_file", "line_no", "layout", "outcome")
+
+
+def add_book_quality_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded returns of the original layout with a null ``book_quality`` column."""
+    return imports.add_book_quality_column(_parsed_uploads(spark, tables_dir))
+
+
+def insert_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert uploaded book lines as new books; writes the next catalogue."""
+    lib = load_library(spark, tables_dir)
+    outcomes, next_books = imports.insert_books(lib, _parsed_uploads(spark, tables_dir))
+    save_table(next_books, _out(spark, "insert_books"), "books")
+    return outcomes
+
+
+def merge_book_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the catalogue with uploaded book lines; writes the merged books."""
+    lib = load_library(spark, tables_dir)
+    merged = imports.merge_book_imports(lib, _parsed_uploads(spark, tables_dir))
+    return save_table(merged, _out(spark, "merge_book_imports"), "books")
+
+
+def merge_member_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert members with uploaded member lines; writes the merged members."""
+    lib = load_library(spark, tables_dir)
+    merged = imports.merge_member_imports(lib, _parsed_uploads(spark, tables_dir))
+    return save_table(merged, _out(spark, "merge_member_imports"), "members")
+
+
+def append_circulation_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append uploaded loans and returns; writes the next loans and returns."""
+    lib = load_library(spark, tables_dir)
+    outcomes, loans, returns = imports.append_circulation_imports(lib, _parsed_uploads(spark, tables_dir))
+    save_tables({"issued_status": loans, "return_status": returns}, _out(spark, "append_circulation_imports"))
+    return outcomes
+
+
+def export_library_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six library tables as CSV folders; returns records per table."""
+    lib = load_library(spark, tables_dir)
+    out = _out(spark, "export_library_csv")
+    for name, df in lib.as_dict().items():
+        csv_export.write_csv(df, LIBRARY_SCHEMAS[name], f"{out}/{name}")
+    return tables.scan_tables(spark, tables_dir, list(LIBRARY_SCHEMAS)).select("table_name", F.col("rows").alias("records"))
+
+
+def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of every table after a schema check."""
+    return tables.scan_tables(spark, tables_dir)

@@ -187,3 +187,30 @@ class Library:
 def load_library(spark: SparkSession, tables_dir: str) -> Library:
     """Load the six library tables from ``<tables_dir>/<name>.parquet``."""
     return Library(**{name: read_table(spark, tables_dir, name) for name in LIBRARY_SCHEMAS})
+
+
+def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> None:
+    """Fail unless ``actual`` has the declared column names, order and types
+    (nullability is not compared: Parquet files mark every column nullable)."""
+    got = [(f.name, f.dataType) for f in actual.fields]
+    want = [(f.name, f.dataType) for f in declared.fields]
+    if got != want:
+        raise ValueError(f"table {name!r} does not match its declared schema: {got} != {want}")
+
+
+def scan_tables(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Row and column counts of every declared table, after checking each
+    stored schema against the declared one (a mismatch fails the job, it is
+    never cast away).  The counts run as one job over all tables."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    frames = []
+    for name in names or list(DECLARED_SCHEMAS):
+        df = read_table(spark, tables_dir, name)
+        check_schema(df.schema, DECLARED_SCHEMAS[name], name)
+        frames.append(df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")
+        ))
+    return reduce(DataFrame.unionByName, frames)
