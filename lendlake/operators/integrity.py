@@ -308,15 +308,15 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
         per_key = distinct[name].groupBy(F.col(key).alias("key_value")).agg(
             F.count(F.lit(1)).alias("row_count")
         )
-        check = (
-            F.when(F.col("key_value").isNull(), F.lit("null_key"))
-            .when(too_long("key_value", max_len), F.lit("long_key"))
-            .when(F.col("row_count") > 1, F.lit("duplicate_key"))
+        checks = F.array(
+            F.when(F.col("key_value").isNull(), F.lit("null_key")),
+            F.when(too_long("key_value", max_len), F.lit("long_key")),
+            F.when(F.col("row_count") > 1, F.lit("duplicate_key")),
         )
         findings.append(
             per_key.select(
                 F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
-                check.alias("check"), "key_value", "row_count",
+                F.explode(checks).alias("check"), "key_value", "row_count",
             ).where(F.col("check").isNotNull())
         )
 
@@ -350,3 +350,33 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
         cleaned["return_status"], "issued_id", raw["issued_status"], "issued_id"
     )
     return _union(findings), Library(**cleaned)
+
+
+def _constrain_sql() -> str:
+    parts = []
+    for t, schema in LIBRARY_SCHEMAS.items():
+        k, cols = PRIMARY_KEYS[t], ", ".join(schema.fieldNames())
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{k}' AS column_name, 'repeated_row' AS \"check\", {k} AS key_value, "
+            f"COUNT(*) AS row_count FROM {t} GROUP BY {cols} HAVING COUNT(*) > 1"
+        )
+        per_key = f"(SELECT {k} AS v, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k})"
+        parts.append(f"SELECT '{t}', '{k}', 'null_key', v, n FROM {per_key} WHERE v IS NULL")
+        parts.append(f"SELECT '{t}', '{k}', 'long_key', v, n FROM {per_key} WHERE length(v) > 50")
+        parts.append(f"SELECT '{t}', '{k}', 'duplicate_key', v, n FROM {per_key} WHERE n > 1")
+    for fk in FOREIGN_KEYS:
+        c = fk.child_col
+        child = f"(SELECT DISTINCT * FROM {fk.child})"
+        parts.append(
+            f"SELECT '{fk.child}', '{c}', 'long_key', {c}, COUNT(*) FROM {child} WHERE length({c}) > 50 GROUP BY {c}"
+        )
+        parts.append(
+            f"SELECT '{fk.child}', '{c}', '{fk.name}', {c}, COUNT(*) FROM {child} "
+            f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {fk.parent_col} FROM {fk.parent} "
+            f"WHERE {fk.parent_col} IS NOT NULL) GROUP BY {c}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+#: Findings of the load-and-constrain job, one grouped query per check.
+LIBRARY_LOAD_AND_CONSTRAIN_SQL = _constrain_sql()
