@@ -16,6 +16,7 @@ from lendlake.operators import (
     analytics, audits, dashboards, fines, imports, integrity, mutations, reports, requests,
 )
 from lendlake.plans import circulation
+from lendlake.streaming import desk_feed
 from lendlake.session import new_output_dir
 from lendlake.sources import csv_export, csv_lines, tables
 from lendlake.sources.sinks import save_table, save_tables
@@ -488,3 +489,28 @@ def export_library_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column counts of every table after a schema check."""
     return tables.scan_tables(spark, tables_dir)
+
+
+# --- streams over the desk feed ---------------------------------------------------
+
+
+def _desk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return desk_feed.desk_request_stream(spark, tables_dir, glob="desk_requests.parquet")
+
+
+def desk_request_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour of request time and operation, from the request stream."""
+    root = _out(spark, "desk_request_hourly_counts")
+    return desk_feed.hourly_request_counts(_desk_stream(spark, tables_dir), root)
+
+
+def approx_top_requested_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty books most requested for issue, from a bounded stream summary."""
+    root = _out(spark, "approx_top_requested_books")
+    return desk_feed.top_requested_books(_desk_stream(spark, tables_dir), root)
+
+
+def stream_desk_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply desk requests as they arrive; returns every request's outcome."""
+    root = _out(spark, "stream_desk_requests")
+    return desk_feed.apply_desk_feed(load_library(spark, tables_dir), _desk_stream(spark, tables_dir), root)

@@ -145,14 +145,30 @@ def _accepted_through_returns(
     return reached
 
 
-def apply_requests(lib: Library, requests: DataFrame, ops: tuple[str, ...] = (ISSUE, RETURN)) -> AppliedRequests:
+def apply_requests(
+    lib: Library,
+    requests: DataFrame,
+    ops: tuple[str, ...] = (ISSUE, RETURN),
+    *,
+    deduplicate: bool = True,
+    prior_issue_ids: DataFrame | None = None,
+    prior_return_ids: DataFrame | None = None,
+) -> AppliedRequests:
     """Apply the requests whose normalised op is in ``ops`` in seq order.
 
     With both ops, requests of any other op are reported as ``invalid_op``;
-    with one op, only that op's requests are reported.
+    with one op, only that op's requests are reported.  ``deduplicate=False``
+    takes ``requests`` as already holding each seq once.  ``prior_issue_ids``
+    and ``prior_return_ids`` name ids carried by requests applied before this
+    log (a stream's earlier batches); they count as used.
     """
-    shared_root(requests.sparkSession)  # checkpoints below need the shared folder
-    reqs = dedupe_requests(requests).withColumn("op_n", normal_op("op"))
+    spark = requests.sparkSession
+    shared_root(spark)  # checkpoints below need the shared folder
+    base = dedupe_requests(requests) if deduplicate else requests
+    reqs = base.withColumn("op_n", normal_op("op"))
+    no_ids = spark.createDataFrame([], "id string")
+    prior_issue = (prior_issue_ids if prior_issue_ids is not None else no_ids).toDF("issued_id")
+    prior_return = (prior_return_ids if prior_return_ids is not None else no_ids).toDF("return_id")
     if len(ops) == 1:
         reqs = reqs.where(F.col("op_n") == F.lit(ops[0]))
     issues = reqs.where(F.col("op_n") == F.lit(ISSUE)) if ISSUE in ops else reqs.limit(0)
@@ -176,10 +192,12 @@ def apply_requests(lib: Library, requests: DataFrame, ops: tuple[str, ...] = (IS
         .join(_flag(lib.members, "member_id", "member_known", "issued_member_id"), "issued_member_id", "left")
         .join(_flag(lib.employees, "emp_id", "emp_known", "issued_emp_id"), "issued_emp_id", "left")
         .join(book_state.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left")
+        .join(_flag(prior_issue, "issued_id", "prior_issue"), "issued_id", "left")
     )
     id_bad = (
         F.col("issued_id").isNull() | too_long("issued_id", MAX_KEY_LENGTH)
         | F.col("loan_exists").isNotNull() | (F.col("seq") > F.col("first_seq"))
+        | F.col("prior_issue").isNotNull()
     )
     ref_bad = (F.col("issued_member_id").isNotNull() & F.col("member_known").isNull()) | (
         F.col("issued_emp_id").isNotNull() & F.col("emp_known").isNull()
@@ -204,6 +222,7 @@ def apply_requests(lib: Library, requests: DataFrame, ops: tuple[str, ...] = (IS
     rets = (
         rets.join(first_return, "return_id", "left")
         .join(_flag(lib.return_status, "return_id", "return_exists"), "return_id", "left")
+        .join(_flag(prior_return, "return_id", "prior_return"), "return_id", "left")
         .join(loans, "issued_id", "left")
         .join(candidates, "issued_id", "left")
         .join(book_state.select(F.col("isbn").alias("loan_isbn"), F.lit(True).alias("loan_book_known")),
@@ -212,6 +231,7 @@ def apply_requests(lib: Library, requests: DataFrame, ops: tuple[str, ...] = (IS
     rid_bad = (
         F.col("return_id").isNull() | too_long("return_id", MAX_KEY_LENGTH)
         | F.col("return_exists").isNotNull() | (F.col("seq") > F.col("first_seq"))
+        | F.col("prior_return").isNotNull()
     )
     in_log = F.col("loan_exists").isNull() & (F.col("cand_kind") == F.lit("valid")) & (
         F.col("cand_seq") < F.col("seq")

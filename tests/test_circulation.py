@@ -21,8 +21,9 @@ def _rows(path: str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
-def sequential_model(tables: dict[str, list[dict]], requests: list[dict], ops: tuple[str, ...]):
-    """Apply requests one by one, exactly as a desk would."""
+def sequential_model(tables: dict[str, list[dict]], requests: list[dict], ops: tuple[str, ...], arrival=False):
+    """Apply requests one by one, exactly as a desk would (in seq order, or in
+    arrival order: received_at, then seq)."""
     statuses: dict[str, set] = {}
     for b in tables["books"]:
         statuses.setdefault(b["isbn"], set()).add(b["status"])
@@ -38,7 +39,8 @@ def sequential_model(tables: dict[str, list[dict]], requests: list[dict], ops: t
         if r["seq"] not in first or r["received_at"] < first[r["seq"]]["received_at"]:
             first[r["seq"]] = r
     outcomes, new_loans, new_returns, status_change = [], [], [], {}
-    for seq in sorted(first):
+    order = sorted(first, key=(lambda q: (first[q]["received_at"], q)) if arrival else None)
+    for seq in order:
         r = first[seq]
         op = r["op"].strip().lower() if r["op"] is not None else None
         if op not in ops:
