@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import (
-    analytics, audits, dashboards, fines, imports, integrity, mutations, reports, requests,
+    analytics, audits, dashboards, fines, imports, integrity, mutations, reports, requests, risk,
 )
 from lendlake.plans import circulation
 from lendlake.streaming import desk_feed
@@ -514,3 +514,18 @@ def stream_desk_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply desk requests as they arrive; returns every request's outcome."""
     root = _out(spark, "stream_desk_requests")
     return desk_feed.apply_desk_feed(load_library(spark, tables_dir), _desk_stream(spark, tables_dir), root)
+
+
+# --- late-return risk ----------------------------------------------------------------
+
+
+def late_return_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the late-return model, save it with its holdout AUC, score open loans."""
+    lib = load_library(spark, tables_dir)
+    out = _out(spark, "late_return_risk_scores")
+    trained = risk.train_late_return_model(lib)
+    trained.model.write().save(f"{out}/model")
+    spark.createDataFrame(
+        [(trained.holdout_auc, trained.holdout_loans)], "holdout_auc double, holdout_loans bigint"
+    ).write.parquet(f"{out}/metrics")
+    return save_table(risk.score_open_loans(lib, trained), out, "late_return_scores")
