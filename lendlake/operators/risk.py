@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import LOAN_DAYS, as_date
 from lendlake.operators.analytics import first_returns, single_row_lookup
+from lendlake.session import stage
 from lendlake.sources.tables import Library
 
 KIOSK = "E00000000"
@@ -88,11 +89,11 @@ def train_late_return_model(
         (F.col("issued_date") >= F.lit(as_date(train_before))) & (F.col("issued_date") <= F.lit(as_date(holdout_until)))
     )
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    history = (
+    history = stage(
         train.where(F.col("issued_member_id").isNotNull())
         .groupBy("issued_member_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("h_n"), F.sum("label").alias("h_late"))
-        .checkpoint()
+        .agg(F.count(F.lit(1)).cast("double").alias("h_n"), F.sum("label").alias("h_late")),
+        "member_history",
     )
     prices = single_row_lookup(lib.books, "isbn", ["rental_price"]).withColumnRenamed("isbn", "issued_book_isbn")
     pipeline = Pipeline(stages=[

@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import utc_date
 from lendlake.functions.text import normal_op, too_long
 from lendlake.operators.requests import dedupe_requests
-from lendlake.session import shared_root
+from lendlake.session import shared_root, stage
 from lendlake.sources.tables import BOOKS, ISSUED_STATUS, MAX_KEY_LENGTH, RETURN_STATUS, Library
 
 ISSUE = "issue"
@@ -122,25 +122,25 @@ def _accepted_through_returns(
     by expanding a frontier until nothing new is reached.
     """
     base_true = valid_issues.where(F.col("base")).select("isbn", F.col("seq").alias("src"))
-    open_edges = edges.join(
+    open_edges = stage(edges.join(
         valid_issues.where(F.col("base")).select("isbn", F.col("seq").alias("tgt")), ["isbn", "tgt"], "left_anti"
-    ).checkpoint()
-    frontier = open_edges.join(base_true, ["isbn", "src"], "left_semi").select(
+    ), "edges")
+    frontier = stage(open_edges.join(base_true, ["isbn", "src"], "left_semi").select(
         "isbn", F.col("tgt").alias("seq")
-    ).distinct().checkpoint()
+    ).distinct(), "frontier")
     reached = frontier
     rounds = 0
     while not frontier.isEmpty():
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("request log did not settle; check for a cycle in the return links")
-        step = (
+        step = stage(
             open_edges.join(frontier.select("isbn", F.col("seq").alias("src")), ["isbn", "src"], "left_semi")
             .select("isbn", F.col("tgt").alias("seq")).distinct()
-            .join(reached, ["isbn", "seq"], "left_anti")
-            .checkpoint()
+            .join(reached, ["isbn", "seq"], "left_anti"),
+            "frontier",
         )
-        reached = reached.unionByName(step).checkpoint()
+        reached = stage(reached.unionByName(step), "reached")
         frontier = step
     return reached
 
@@ -210,6 +210,7 @@ def apply_requests(
     ).withColumn(
         "refusal", F.when(F.coalesce(id_bad, F.lit(False)), F.lit("invalid_id")).otherwise(F.lit("invalid_reference"))
     )
+    issues = stage(issues, "issue_requests")
 
     # --- return requests ------------------------------------------------------
     first_return = rets.where(F.col("return_id").isNotNull()).groupBy("return_id").agg(
@@ -243,6 +244,7 @@ def apply_requests(
         .when(F.coalesce(in_log, F.lit(False)), F.lit("log_loan"))
         .otherwise(F.lit("unknown_loan")),
     )
+    rets = stage(rets, "return_requests")
 
     # --- per-ISBN availability --------------------------------------------------
     events = (
@@ -263,7 +265,8 @@ def apply_requests(
     )
     events = last_before(
         events, "isbn", "seq", F.when(F.col("kind") == F.lit("valid"), F.col("seq")), "prev_valid"
-    ).withColumn("gap", F.coalesce("prev_valid", F.lit(-1).cast("bigint"))).checkpoint()
+    ).withColumn("gap", F.coalesce("prev_valid", F.lit(-1).cast("bigint")))
+    events = stage(events, "events")
 
     stored_yes = book_state.where(F.col("all_yes")).select("isbn", F.lit(-1).cast("bigint").alias("gap"))
     base_gaps = (
@@ -344,8 +347,8 @@ def apply_requests(
             F.concat(F.lit(RETURNED_MESSAGE), F.coalesce(F.col("loan_name"), F.lit(UNKNOWN_TITLE))),
         )
     )
-    issue_out = issue_out.checkpoint()
-    return_out = return_out.checkpoint()
+    issue_out = stage(issue_out, "issue_outcomes")
+    return_out = stage(return_out, "return_outcomes")
     outcomes = (
         issue_out.select("seq", "op_n", "issued_id", "isbn", "outcome", "loan_name", "requested_at", "received_at")
         .unionByName(return_out.select("seq", "op_n", "issued_id", "isbn", "outcome", "loan_name",

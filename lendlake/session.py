@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a library session is expected to run with.  AQE re-plans joins at
 #: runtime (broadcast only when the measured side is small, skew-join splitting
@@ -64,3 +64,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/lendlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where a plan is consumed several times or must be cut short: the
+    data is computed once (a reliable ``checkpoint`` of an uncached plan
+    computes it twice) and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/lendlake/stage/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

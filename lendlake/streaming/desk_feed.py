@@ -36,6 +36,7 @@ from lendlake.functions.dates import utc_hour_start
 from lendlake.functions.text import normal_op
 from lendlake.operators.requests import dedupe_requests
 from lendlake.plans import circulation
+from lendlake.session import stage
 from lendlake.sources.tables import BOOKS, DESK_REQUESTS, ISSUED_STATUS, RETURN_STATUS, Library
 
 HOUR = "1 hour"
@@ -136,10 +137,10 @@ def _merge_summary(previous: DataFrame, batch_counts: DataFrame, capacity: int)
     """
     prior_total = previous.agg(F.coalesce(F.max("total"), F.lit(0))).first()[0]
     batch_total = batch_counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    merged = (
+    merged = stage(
         previous.select("isbn", "count").unionByName(batch_counts.select("isbn", "count"))
-        .groupBy("isbn").agg(F.sum("count").alias("count"))
-        .checkpoint()
+        .groupBy("isbn").agg(F.sum("count").alias("count")),
+        "summary",
     )
     top = merged.orderBy(F.desc("count"), F.asc("isbn")).limit(capacity + 1)
     n, smallest = top.agg(F.count(F.lit(1)), F.min("count")).first()
@@ -219,12 +220,10 @@ def apply_feed_batch(base: Library, batch: DataFrame, batch_id: int, root: str)
     lib, seen, issue_ids, return_ids = _state(base, root, batch_id)
     fresh = dedupe_requests(batch).join(seen, "seq", "left_anti")
     # Arrival order inside the batch: a global sort, then ids that increase
-    # with it (partition index in the high bits); checkpointed so every use
+    # with it (partition index in the high bits); staged once so every use
     # below sees the same numbering.
-    ordered = (
-        fresh.orderBy("received_at", "seq")
-        .withColumn("ord", F.monotonically_increasing_id())
-        .checkpoint()
+    ordered = stage(
+        fresh.orderBy("received_at", "seq").withColumn("ord", F.monotonically_increasing_id()), "feed_batch"
     )
     by_order = ordered.withColumn("request_seq", F.col("seq")).withColumn("seq", F.col("ord"))
     applied = circulation.apply_requests(
