@@ -214,7 +214,7 @@ WHERE r.rank <= 10
 
 def book_turnaround_times(lib: Library) -> DataFrame:
     """Days from a loan's first dated return to the next loan of the same ISBN."""
-    loans = lib.loans.where(F.col("issued_book_isbn").isNotNull()).select(
+    loans = lib.loans_where(F.col("issued_book_isbn").isNotNull()).select(
         "issued_id", "issued_book_isbn", "issued_date"
     )
     with_next = with_next_in_sequence(
@@ -271,7 +271,7 @@ def daily_outstanding_fines(
     firsts = first_returns(lib).select("issued_id", "first_return_date")
     issued_num = F.unix_date("issued_date").cast("bigint")
     spans = (
-        lib.loans.where(F.col("issued_date") < F.lit(end_d - dt.timedelta(days=loan_days)))
+        lib.loans_where(F.col("issued_date") < F.lit(end_d - dt.timedelta(days=loan_days)))
         .select("issued_id", "issued_date")
         .join(firsts, "issued_id", "left")
         .select(
@@ -349,7 +349,7 @@ def overdue_aging_buckets(
     """
     returned = lib.returns.select("issued_id").where(F.col("issued_id").isNotNull())
     overdue = (
-        lib.loans.where(F.col("issued_date") < F.lit(overdue_cutoff(as_of, loan_days)))
+        lib.loans_where(F.col("issued_date") < F.lit(overdue_cutoff(as_of, loan_days)))
         .join(returned, "issued_id", "left_anti")
         .withColumn("days_overdue", age_days("issued_date", as_of) - F.lit(loan_days))
     )
@@ -444,7 +444,7 @@ def member_activity_summary(
     days_over = age_days("issued_date", as_of) - F.lit(loan_days)
     is_overdue = F.col("_ret").isNull() & (days_over > 0)
     per_member = (
-        lib.loans.where(F.col("issued_member_id").isNotNull())
+        lib.loans_where(F.col("issued_member_id").isNotNull())
         .select("issued_id", "issued_member_id", "issued_date")
         .join(returned, "issued_id", "left")
         .groupBy(F.col("issued_member_id").alias("member_id"))

@@ -44,7 +44,7 @@ def overdue_open_loans(
     """Open loans older than ``loan_days`` at ``as_of``, with days overdue and fine."""
     cutoff = overdue_cutoff(as_of, loan_days)
     days_over = age_days("issued_date", as_of) - F.lit(loan_days)
-    loans = lib.loans.where(F.col("issued_date") < F.lit(cutoff))
+    loans = lib.loans_where(F.col("issued_date") < F.lit(cutoff))
     returned = lib.returns.select("issued_id").where(F.col("issued_id").isNotNull())
     return (
         loans.join(returned, "issued_id", "left_anti")

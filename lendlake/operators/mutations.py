@@ -120,7 +120,7 @@ def sync_status_from_returns(lib: Library) -> DataFrame:
         .withColumn("_returned", F.lit(1))
     )
     per_isbn = (
-        lib.loans.where(F.col("issued_book_isbn").isNotNull())
+        lib.loans_where(F.col("issued_book_isbn").isNotNull())
         .select("issued_id", "issued_book_isbn")
         .join(returned, "issued_id", "left")
         .groupBy(F.col("issued_book_isbn").alias("isbn"))

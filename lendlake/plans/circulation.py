@@ -180,7 +180,7 @@ def apply_requests(
     )
     loans = lib.issued_status.select(
         "issued_id", F.col("issued_book_isbn").alias("loan_isbn"), F.col("issued_book_name").alias("loan_name")
-    ).dropDuplicates(["issued_id"]).withColumn("loan_exists", F.lit(True))
+    ).distinct().withColumn("loan_exists", F.lit(True))
 
     # --- issue requests: checks that do not depend on the book state --------
     first_issue = issues.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(

@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, layouts: dict[str, T.StructType] = CSV_LAYOUTS
     counts = F.create_map(*[x for name, s in layouts.items() for x in (F.lit(name), F.lit(len(s.fields)))])
     text = F.regexp_replace("line", r"\r$", "")
     parsed = (
-        lines.dropDuplicates(["source_file", "line_no"])
+        lines.select("source_file", "line_no", "line").distinct()
         .withColumn("layout", _layout_of(F.col("source_file")))
         .withColumn("_text", text)
         .withColumn("_tokens", F.split("_text", FIELD_SPLIT, -1))

@@ -151,9 +151,10 @@ class Library:
     reports share.
 
     Raw tables may hold exact repeated rows.  ``loans`` and ``catalog`` give
-    each distinct row once: a loan id names one loan (repeated loan rows are
-    copies), so loans are de-duplicated on ``issued_id``, which also leaves
-    them hash-partitioned for the joins with returns on that key.
+    each distinct row once.  ``distinct`` runs as a hash aggregate on the row
+    (de-duplicating on ``issued_id`` alone would keep ``first`` values, a
+    sort-based aggregate over text columns); repeated loan rows are copies,
+    so both give one row per loan id.
     """
 
     books: DataFrame
@@ -165,7 +166,15 @@ class Library:
 
     @property
     def loans(self) -> DataFrame:
-        return self.issued_status.dropDuplicates(["issued_id"])
+        return self.issued_status.distinct()
+
+    def loans_where(self, cond) -> DataFrame:
+        """Distinct loans matching ``cond``, filtered *before* de-duplication.
+
+        Copies of a loan are identical, so the result equals filtering
+        ``loans``; written this way the predicate reaches the Parquet scan.
+        """
+        return self.issued_status.where(cond).distinct()
 
     @property
     def catalog(self) -> DataFrame:
