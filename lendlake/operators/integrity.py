@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import too_long
+from lendlake.session import stage
 from lendlake.sources.tables import (
     FOREIGN_KEYS,
     LIBRARY_SCHEMAS,
@@ -293,13 +294,16 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
     deleted; rows with a null foreign key kept.
     """
     raw = lib.as_dict()
-    distinct = {name: df.distinct() for name, df in raw.items()}
+    # One pass per table counts the copies of every distinct row; the staged
+    # result feeds every later check and the cleaned table.
+    counted = {name: stage(collapse_repeats(df), f"distinct_{name}") for name, df in raw.items()}
+    distinct = {name: c.drop("copies") for name, c in counted.items()}
     findings: list[DataFrame] = []
 
-    for name, df in raw.items():
+    for name in raw:
         key = PRIMARY_KEYS[name]
         findings.append(
-            collapse_repeats(df).where(F.col("copies") > 1).select(
+            counted[name].where(F.col("copies") > 1).select(
                 F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
                 F.lit("repeated_row").alias("check"), F.col(key).alias("key_value"),
                 F.col("copies").alias("row_count"),
@@ -331,7 +335,7 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
             F.lit(fk.child).alias("table_name"), F.lit(fk.child_col).alias("column_name"),
             F.lit("long_key").alias("check"), "key_value", "row_count",
         ))
-        orphans = check_foreign_key(child, fk.child_col, raw[fk.parent], fk.parent_col)
+        orphans = check_foreign_key(child, fk.child_col, distinct[fk.parent], fk.parent_col)
         findings.append(orphans.select(
             F.lit(fk.child).alias("table_name"), F.lit(fk.child_col).alias("column_name"),
             F.lit(fk.name).alias("check"), F.col("key").alias("key_value"), "row_count",
@@ -347,7 +351,7 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
         )
         cleaned[name] = df.join(good_keys, key, "left_semi").select(*LIBRARY_SCHEMAS[name].fieldNames())
     cleaned["return_status"] = delete_orphans(
-        cleaned["return_status"], "issued_id", raw["issued_status"], "issued_id"
+        cleaned["return_status"], "issued_id", distinct["issued_status"], "issued_id"
     )
     return _union(findings), Library(**cleaned)
 

@@ -83,12 +83,22 @@ def train_late_return_model(
 ) -> RiskModel:
     """Fit the model on loans issued before ``train_before``; measure it on the
     holdout quarter."""
-    labelled = labelled_loans(lib)
-    train = labelled.where(F.col("issued_date") < F.lit(as_date(train_before)))
-    holdout = labelled.where(
-        (F.col("issued_date") >= F.lit(as_date(train_before))) & (F.col("issued_date") <= F.lit(as_date(holdout_until)))
+    start, end = F.lit(as_date(train_before)), F.lit(as_date(holdout_until))
+    in_train = F.col("issued_date") < start
+    in_holdout = (F.col("issued_date") >= start) & (F.col("issued_date") <= end)
+    labelled = stage(
+        labelled_loans(lib).where(in_train | in_holdout).select(
+            "issued_id", "issued_member_id", "issued_book_isbn", "issued_emp_id", "issued_date", "label"
+        ),
+        "labelled_loans",
     )
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    train, holdout = labelled.where(in_train), labelled.where(in_holdout)
+    prior, holdout_n, holdout_classes = labelled.agg(
+        F.avg(F.when(in_train, F.col("label"))),
+        F.count(F.when(in_holdout, F.lit(1))),
+        F.countDistinct(F.when(in_holdout, F.col("label"))),
+    ).first()
+    prior = prior or 0.0
     history = stage(
         train.where(F.col("issued_member_id").isNotNull())
         .groupBy("issued_member_id")
@@ -102,9 +112,8 @@ def train_late_return_model(
     ])
     model = pipeline.fit(_features(train, history, prices, prior, leave_out=True))
     scored = model.transform(_features(holdout, history, prices, prior, leave_out=False))
-    holdout_n = holdout.count()
     auc = None
-    if holdout_n > 0 and holdout.agg(F.countDistinct("label")).first()[0] == 2:
+    if holdout_n > 0 and holdout_classes == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     return RiskModel(model=model, history=history, prior=prior, holdout_auc=auc, holdout_loans=holdout_n)
 
