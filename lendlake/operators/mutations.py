@@ -34,6 +34,28 @@ def add_column(df: DataFrame, column: str, dtype: str = "string") -> DataFrame:
     return df.withColumn(column, F.lit(None).cast(dtype))
 
 
+def insert_rows(
+    table: DataFrame, rows: DataFrame, key: str, *, max_len: int = 50
+) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to ``table`` by column name, keeping keys valid.
+
+    A new row is rejected when its key is null, over ``max_len`` characters,
+    already in ``table``, or repeated within ``rows`` (every copy of a repeated
+    new key is refused).  Columns missing from ``rows`` are null.  Returns
+    ``(next_table, rejected_rows)``.
+    """
+    existing = table.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_exists", F.lit(True))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    checked = rows.join(existing, key, "left").join(counts, key, "left")
+    bad = (
+        F.col(key).isNull() | (F.char_length(key) > max_len) | F.col("_exists").isNotNull() | (F.col("_n") > 1)
+    )
+    checked = checked.withColumn("_bad", F.coalesce(bad, F.lit(True)))
+    accepted = checked.where(~F.col("_bad")).drop("_exists", "_n", "_bad")
+    rejected = checked.where(F.col("_bad")).drop("_exists", "_n", "_bad")
+    return table.unionByName(accepted, allowMissingColumns=True).select(*table.columns), rejected
+
+
 def update_member_address(
     lib: Library, member_id: str = "C000000103", new_address: str = "125 Oak St"
 ) -> DataFrame:
