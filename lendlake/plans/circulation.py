@@ -145,6 +145,78 @@ def _accepted_through_returns(
     return reached
 
 
+def _availability(
+    issues: DataFrame, rets: DataFrame, book_state: DataFrame, *, with_returns: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Per request on a known book: was the book available just before it?
+
+    Returns ``(decided, accepted)``: ``decided`` has seq, available and
+    src_accepted (for a return of a loan issued in the log: was that issue
+    accepted); ``accepted`` lists the accepted valid issues (isbn, seq).
+    Without returns in the log there are no return links to settle.
+    """
+    events = (
+        issues.where(F.col("kind") != F.lit("no_book")).select(
+            F.col("issued_book_isbn").alias("isbn"), "seq", "kind", F.lit(None).cast("bigint").alias("src")
+        )
+        .unionByName(
+            rets.where(~F.col("rid_bad") & (F.col("rkind") == F.lit("stored_loan")) & F.col("loan_book_known"))
+            .select(F.col("loan_isbn").alias("isbn"), "seq", F.lit("return").alias("kind"),
+                    F.lit(None).cast("bigint").alias("src"))
+        )
+        .unionByName(
+            rets.where(~F.col("rid_bad") & (F.col("rkind") == F.lit("log_loan"))).select(
+                F.col("cand_isbn").alias("isbn"), "seq", F.lit("log_return").alias("kind"),
+                F.col("cand_seq").alias("src"),
+            )
+        )
+    )
+    events = last_before(
+        events, "isbn", "seq", F.when(F.col("kind") == F.lit("valid"), F.col("seq")), "prev_valid"
+    ).withColumn("gap", F.coalesce("prev_valid", F.lit(-1).cast("bigint")))
+    events = stage(events, "events")
+
+    stored_yes = book_state.where(F.col("all_yes")).select("isbn", F.lit(-1).cast("bigint").alias("gap"))
+    base_gaps = (
+        events.where(F.col("kind") == F.lit("return")).select("isbn", "gap").unionByName(stored_yes)
+        .distinct().withColumn("base", F.lit(True))
+    )
+    valid = events.where(F.col("kind") == F.lit("valid")).select("isbn", "seq", "gap").join(
+        base_gaps, ["isbn", "gap"], "left"
+    ).withColumn("base", F.coalesce("base", F.lit(False)))
+    edges = events.where(F.col("kind") == F.lit("log_return")).select("isbn", "gap", "src").join(
+        valid.select("isbn", "gap", F.col("seq").alias("tgt")), ["isbn", "gap"]
+    ).select("isbn", "src", "tgt")
+    if with_returns:
+        reached = _accepted_through_returns(valid, edges)
+    else:
+        reached = valid.sparkSession.createDataFrame([], "isbn string, seq bigint")
+    accepted = (
+        valid.where(F.col("base")).select("isbn", "seq").unionByName(reached.select("isbn", "seq"))
+        .withColumn("accepted", F.lit(True))
+    )
+
+    effective_sets = events.where(F.col("kind") == F.lit("return")).select("isbn", "gap", "seq").unionByName(
+        events.where(F.col("kind") == F.lit("log_return"))
+        .join(accepted.select("isbn", F.col("seq").alias("src")), ["isbn", "src"], "left_semi")
+        .select("isbn", "gap", "seq")
+    )
+    first_set = effective_sets.groupBy("isbn", "gap").agg(F.min("seq").alias("first_set"))
+    decided = (
+        events.join(first_set, ["isbn", "gap"], "left")
+        .join(book_state.select("isbn", "all_yes"), "isbn", "left")
+        .join(accepted.select("isbn", F.col("seq").alias("src"), F.col("accepted").alias("src_accepted")),
+              ["isbn", "src"], "left")
+        .withColumn(
+            "available",
+            ((F.col("gap") == -1) & F.col("all_yes")) | F.coalesce(F.col("first_set") < F.col("seq"), F.lit(False)),
+        )
+        .select("seq", "available", F.coalesce("src_accepted", F.lit(False)).alias("src_accepted"))
+    )
+
+    return decided, accepted
+
+
 def apply_requests(
     lib: Library,
     requests: DataFrame,
@@ -247,61 +319,12 @@ def apply_requests(
     rets = stage(rets, "return_requests")
 
     # --- per-ISBN availability --------------------------------------------------
-    events = (
-        issues.where(F.col("kind") != F.lit("no_book")).select(
-            F.col("issued_book_isbn").alias("isbn"), "seq", "kind", F.lit(None).cast("bigint").alias("src")
-        )
-        .unionByName(
-            rets.where(~F.col("rid_bad") & (F.col("rkind") == F.lit("stored_loan")) & F.col("loan_book_known"))
-            .select(F.col("loan_isbn").alias("isbn"), "seq", F.lit("return").alias("kind"),
-                    F.lit(None).cast("bigint").alias("src"))
-        )
-        .unionByName(
-            rets.where(~F.col("rid_bad") & (F.col("rkind") == F.lit("log_loan"))).select(
-                F.col("cand_isbn").alias("isbn"), "seq", F.lit("log_return").alias("kind"),
-                F.col("cand_seq").alias("src"),
-            )
-        )
-    )
-    events = last_before(
-        events, "isbn", "seq", F.when(F.col("kind") == F.lit("valid"), F.col("seq")), "prev_valid"
-    ).withColumn("gap", F.coalesce("prev_valid", F.lit(-1).cast("bigint")))
-    events = stage(events, "events")
-
-    stored_yes = book_state.where(F.col("all_yes")).select("isbn", F.lit(-1).cast("bigint").alias("gap"))
-    base_gaps = (
-        events.where(F.col("kind") == F.lit("return")).select("isbn", "gap").unionByName(stored_yes)
-        .distinct().withColumn("base", F.lit(True))
-    )
-    valid = events.where(F.col("kind") == F.lit("valid")).select("isbn", "seq", "gap").join(
-        base_gaps, ["isbn", "gap"], "left"
-    ).withColumn("base", F.coalesce("base", F.lit(False)))
-    edges = events.where(F.col("kind") == F.lit("log_return")).select("isbn", "gap", "src").join(
-        valid.select("isbn", "gap", F.col("seq").alias("tgt")), ["isbn", "gap"]
-    ).select("isbn", "src", "tgt")
-    reached = _accepted_through_returns(valid, edges)
-    accepted = (
-        valid.where(F.col("base")).select("isbn", "seq").unionByName(reached.select("isbn", "seq"))
-        .withColumn("accepted", F.lit(True))
-    )
-
-    effective_sets = events.where(F.col("kind") == F.lit("return")).select("isbn", "gap", "seq").unionByName(
-        events.where(F.col("kind") == F.lit("log_return"))
-        .join(accepted.select("isbn", F.col("seq").alias("src")), ["isbn", "src"], "left_semi")
-        .select("isbn", "gap", "seq")
-    )
-    first_set = effective_sets.groupBy("isbn", "gap").agg(F.min("seq").alias("first_set"))
-    decided = (
-        events.join(first_set, ["isbn", "gap"], "left")
-        .join(book_state.select("isbn", "all_yes"), "isbn", "left")
-        .join(accepted.select("isbn", F.col("seq").alias("src"), F.col("accepted").alias("src_accepted")),
-              ["isbn", "src"], "left")
-        .withColumn(
-            "available",
-            ((F.col("gap") == -1) & F.col("all_yes")) | F.coalesce(F.col("first_set") < F.col("seq"), F.lit(False)),
-        )
-        .select("seq", "available", F.coalesce("src_accepted", F.lit(False)).alias("src_accepted"))
-    )
+    if ISSUE in ops:
+        decided, accepted = _availability(issues, rets, book_state, with_returns=RETURN in ops)
+    else:
+        # Returns never depend on availability: nothing to settle.
+        decided = spark.createDataFrame([], "seq bigint, available boolean, src_accepted boolean")
+        accepted = spark.createDataFrame([], "isbn string, seq bigint, accepted boolean")
 
     # --- outcomes ---------------------------------------------------------------
     issue_out = issues.join(decided, "seq", "left").select(
