@@ -529,3 +529,18 @@ def late_return_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(trained.holdout_auc, trained.holdout_loans)], "holdout_auc double, holdout_loans bigint"
     ).write.parquet(f"{out}/metrics")
     return save_table(risk.score_open_loans(lib, trained), out, "late_return_scores")
+
+
+# --- collection planning --------------------------------------------------------------
+
+
+def category_monthly_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans per category and month with the month-over-month change."""
+    return analytics.category_monthly_loans(load_library(spark, tables_dir))
+
+
+def book_copy_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue requests per book and month, issued and refused as unavailable."""
+    lib = load_library(spark, tables_dir)
+    applied = circulation.apply_desk_requests(lib, read_table(spark, tables_dir, "desk_requests"))
+    return circulation.book_copy_demand(applied.outcomes)

@@ -714,3 +714,44 @@ SELECT a.isbn AS isbn_a, b.isbn AS isbn_b, COUNT(*) AS members
 FROM mb a JOIN mb b ON a.m = b.m AND a.isbn < b.isbn
 GROUP BY 1, 2 HAVING COUNT(*) >= 5
 """
+
+
+# ---------------------------------------------------------------------------
+# Collection planning
+# ---------------------------------------------------------------------------
+
+
+def category_monthly_loans(lib: Library) -> DataFrame:
+    """Loans per book category and issue month, with the change from the
+    category's previous month that had loans (null for its first month).
+
+    The category comes from the book's single catalogue row (null when the
+    ISBN is null, unknown or on differing rows).  The month-over-month step
+    is a ``lag`` over the per-category monthly counts - at most one row per
+    category and month - never over loan rows.
+    """
+    categories = single_row_lookup(lib.books, "isbn", ["category"]).withColumnRenamed(
+        "isbn", "issued_book_isbn"
+    )
+    monthly = (
+        lib.loans.select("issued_book_isbn", month_start("issued_date").alias("month"))
+        .join(categories, "issued_book_isbn", "left")
+        .groupBy("category", "month")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+    previous = F.lag("loans").over(Window.partitionBy("category").orderBy("month"))
+    return monthly.select("category", "month", "loans", (F.col("loans") - previous).alias("change"))
+
+
+CATEGORY_MONTHLY_LOANS_SQL = """
+WITH cat AS (
+  SELECT isbn, CASE WHEN COUNT(*) = 1 THEN MIN(category) END AS category
+  FROM (SELECT DISTINCT * FROM books) GROUP BY isbn
+),
+m AS (
+  SELECT c.category, CAST(date_trunc('month', l.issued_date) AS DATE) AS month, COUNT(*) AS loans
+  FROM (SELECT DISTINCT * FROM issued_status) l LEFT JOIN cat c ON c.isbn = l.issued_book_isbn
+  GROUP BY 1, 2
+)
+SELECT category, month, loans, loans - LAG(loans) OVER (PARTITION BY category ORDER BY month) AS change FROM m
+"""

@@ -430,3 +430,15 @@ def outcome_daily_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(utc_date("requested_at").alias("day"), "op", "outcome").agg(
         F.count(F.lit(1)).alias("requests")
     )
+
+
+def book_copy_demand(outcomes: DataFrame) -> DataFrame:
+    """Per ISBN and UTC request month: issue requests, how many were issued
+    and how many were refused because the book was out - the titles that
+    need more copies."""
+    issues = outcomes.where((F.col("op") == F.lit(ISSUE)) & F.col("isbn").isNotNull())
+    return issues.groupBy("isbn", F.trunc(utc_date("requested_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("outcome") == F.lit("issued"), F.lit(1))).alias("issued"),
+        F.count(F.when(F.col("outcome") == F.lit("unavailable"), F.lit(1))).alias("unavailable"),
+    )

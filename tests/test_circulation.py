@@ -189,3 +189,27 @@ def test_chained_returns_of_loans_issued_in_the_log(spark):
         6: "issued", 7: "returned", 8: "issued", 9: "unavailable", 10: "returned", 11: "invalid_id",
         12: "issued", 13: "invalid_op", 14: "returned", 15: "invalid_id",
     }
+
+
+def test_book_copy_demand_matches_model(spark, sf001):
+    import datetime as dt
+    from collections import defaultdict
+
+    from lendlake import jobs
+
+    rows = _load_rows(sf001)
+    outcomes, _, _, _ = sequential_model(rows, rows["desk_requests"], ("issue", "return"))
+    when = {}
+    for r in rows["desk_requests"]:
+        if r["seq"] not in when or r["received_at"] < when[r["seq"]][1]:
+            when[r["seq"]] = (r["requested_at"], r["received_at"])
+    want = defaultdict(lambda: [0, 0, 0])
+    for seq, op, _, isbn, out, _ in outcomes:
+        if op == "issue" and isbn is not None:
+            day = when[seq][0].astimezone(dt.timezone.utc).date()
+            key = (isbn, day.replace(day=1))
+            want[key][0] += 1
+            want[key][1] += out == "issued"
+            want[key][2] += out == "unavailable"
+    got = {(r.isbn, r.month): [r.requests, r.issued, r.unavailable] for r in jobs.book_copy_demand(spark, sf001).collect()}
+    assert got == dict(want) and len(got) > 0
