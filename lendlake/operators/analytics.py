@@ -212,13 +212,25 @@ WHERE r.rank <= 10
 """
 
 
+#: Id prefix length of a turnaround scan bucket (with 12-character loan ids,
+#: at most a thousand loans of one book and day share a bucket).
+TURNAROUND_ID_PREFIX = 9
+
+
 def book_turnaround_times(lib: Library) -> DataFrame:
-    """Days from a loan's first dated return to the next loan of the same ISBN."""
+    """Days from a loan's first dated return to the next loan of the same ISBN.
+
+    Loans of a book are scanned in (issued_date, issued_id) order per bucket
+    of one issue day and one fixed-length id prefix: truncating ids to a
+    fixed length keeps their order, so the buckets follow the loan order and
+    a book lent very often on one day still spreads over many tasks.
+    """
     loans = lib.loans_where(F.col("issued_book_isbn").isNotNull()).select(
-        "issued_id", "issued_book_isbn", "issued_date"
+        "issued_id", "issued_book_isbn", "issued_date",
+        F.struct("issued_date", F.substring("issued_id", 1, TURNAROUND_ID_PREFIX).alias("p")).alias("_bucket"),
     )
     with_next = with_next_in_sequence(
-        loans, "issued_book_isbn", "issued_date", "issued_id", ["issued_date"]
+        loans, "issued_book_isbn", "_bucket", "issued_id", ["issued_date"]
     ).where(F.col("next_issued_id").isNotNull())
     firsts = first_returns(lib).where(F.col("first_return_date").isNotNull())
     return with_next.join(firsts, "issued_id").select(
