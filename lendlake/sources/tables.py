@@ -151,10 +151,11 @@ class Library:
     reports share.
 
     Raw tables may hold exact repeated rows.  ``loans`` and ``catalog`` give
-    each distinct row once.  ``distinct`` runs as a hash aggregate on the row
-    (de-duplicating on ``issued_id`` alone would keep ``first`` values, a
-    sort-based aggregate over text columns); repeated loan rows are copies,
-    so both give one row per loan id.
+    each distinct row once.  Repeated loan rows are copies, so loans are
+    de-duplicated on ``issued_id``: Catalyst then prunes every column a
+    report does not use before the shuffle (a ``distinct`` over whole rows
+    would shuffle all six columns), and the result is hash-partitioned by the
+    key the joins with returns use.
     """
 
     books: DataFrame
@@ -166,7 +167,7 @@ class Library:
 
     @property
     def loans(self) -> DataFrame:
-        return self.issued_status.distinct()
+        return self.issued_status.dropDuplicates(["issued_id"])
 
     def loans_where(self, cond) -> DataFrame:
         """Distinct loans matching ``cond``, filtered *before* de-duplication.
@@ -174,7 +175,7 @@ class Library:
         Copies of a loan are identical, so the result equals filtering
         ``loans``; written this way the predicate reaches the Parquet scan.
         """
-        return self.issued_status.where(cond).distinct()
+        return self.issued_status.where(cond).dropDuplicates(["issued_id"])
 
     @property
     def catalog(self) -> DataFrame:
