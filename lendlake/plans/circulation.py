@@ -61,6 +61,7 @@ UNKNOWN_TITLE = "Unknown"
 #: Width of the seq ranges a per-book prefix scan is cut into.
 SEQ_BUCKET = 1 << 16
 
+#: Columns of :attr:`AppliedRequests.outcomes`.
 OUTCOME_COLUMNS = ["seq", "op", "issued_id", "isbn", "outcome", "message", "requested_at", "received_at"]
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from test_circulation import sequential_model
