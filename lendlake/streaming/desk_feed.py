@@ -68,13 +68,20 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch_id={batch_id}"
 
 
-def _read_deltas(spark: SparkSession, root: str, name: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batches of a delta table (optionally only those before a batch)."""
+def _read_deltas(
+    spark: SparkSession, root: str, name: str, schema: str, before: int | None = None, after: int | None = None
+) -> DataFrame:
+    """All batches of a delta table, optionally only those after / before a
+    batch (the batch id is a partition column, so the bounds prune folders)."""
     try:
         df = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/{name}")
     except Exception:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return df if before is None else df.where(F.col("batch_id") < F.lit(before))
+    if before is not None:
+        df = df.where(F.col("batch_id") < F.lit(before))
+    if after is not None:
+        df = df.where(F.col("batch_id") > F.lit(after))
+    return df
 
 
 # ---------------------------------------------------------------------------
@@ -193,26 +200,77 @@ _OUTCOMES = (
 _CHANGES = "isbn string, new_status string, ord bigint"
 
 
+#: Batches between two compactions of the feed state.
+COMPACT_EVERY = 20
+
+
+def _latest_snapshot(spark: SparkSession, root: str, before: int) -> int | None:
+    """Batch id of the newest complete snapshot taken before ``before``."""
+    index = _read_deltas(spark, root, "snapshot_index", "complete boolean", before)
+    return index.agg(F.max("batch_id")).first()[0]
+
+
 def _state(base: Library, root: str, before: int) -> tuple[Library, DataFrame, DataFrame, DataFrame]:
     """Library state after the batches before ``before``: tables, seen seqs,
-    and issue / return ids already carried."""
+    and issue / return ids already carried.
+
+    Starts from the newest snapshot before ``before`` (or the base tables)
+    and adds only the deltas written after it, so the work per batch does
+    not grow with the age of the feed.
+    """
     spark = base.books.sparkSession
-    loans = _read_deltas(spark, root, "new_loans", _ddl(ISSUED_STATUS), before).drop("batch_id")
-    returns = _read_deltas(spark, root, "new_returns", _ddl(RETURN_STATUS), before).drop("batch_id")
-    changes = _read_deltas(spark, root, "status_changes", _CHANGES, before)
+    snap = _latest_snapshot(spark, root, before)
+    if snap is None:
+        start, after = base, None
+        seen = spark.createDataFrame([], "seq bigint")
+        issue_ids = spark.createDataFrame([], "issued_id string")
+        return_ids = spark.createDataFrame([], "return_id string")
+    else:
+        folder = f"{root}/snapshot/batch_id={snap}"
+        start = base.replace(**{
+            name: spark.read.schema(schema).parquet(f"{folder}/{name}")
+            for name, schema in (("issued_status", ISSUED_STATUS), ("return_status", RETURN_STATUS), ("books", BOOKS))
+        })
+        seen = spark.read.schema("seq bigint").parquet(f"{folder}/seen")
+        issue_ids = spark.read.schema("issued_id string").parquet(f"{folder}/issue_ids")
+        return_ids = spark.read.schema("return_id string").parquet(f"{folder}/return_ids")
+        after = snap
+    loans = _read_deltas(spark, root, "new_loans", _ddl(ISSUED_STATUS), before, after).drop("batch_id")
+    returns = _read_deltas(spark, root, "new_returns", _ddl(RETURN_STATUS), before, after).drop("batch_id")
+    changes = _read_deltas(spark, root, "status_changes", _CHANGES, before, after)
     latest = changes.groupBy("isbn").agg(F.max_by("new_status", F.struct("batch_id", "ord")).alias("new_status"))
-    books = base.books.join(latest, "isbn", "left").withColumn(
+    books = start.books.join(latest, "isbn", "left").withColumn(
         "status", F.coalesce("new_status", "status")
     ).select(*BOOKS.fieldNames())
-    done = _read_deltas(spark, root, "outcomes", _OUTCOMES, before)
-    lib = base.replace(
-        issued_status=base.issued_status.unionByName(loans),
-        return_status=base.return_status.unionByName(returns),
+    done = _read_deltas(spark, root, "outcomes", _OUTCOMES, before, after)
+    lib = start.replace(
+        issued_status=start.issued_status.unionByName(loans),
+        return_status=start.return_status.unionByName(returns),
         books=books,
     )
-    issue_ids = done.where(F.col("op") == F.lit("issue")).select("issued_id").where(F.col("issued_id").isNotNull())
-    return_ids = done.where(F.col("op") == F.lit("return")).select("return_id").where(F.col("return_id").isNotNull())
-    return lib, done.select("seq"), issue_ids, return_ids
+    issue_ids = issue_ids.unionByName(
+        done.where(F.col("op") == F.lit("issue")).select("issued_id").where(F.col("issued_id").isNotNull())
+    )
+    return_ids = return_ids.unionByName(
+        done.where(F.col("op") == F.lit("return")).select("return_id").where(F.col("return_id").isNotNull())
+    )
+    return lib, seen.unionByName(done.select("seq")), issue_ids, return_ids
+
+
+def _compact(base: Library, root: str, batch_id: int) -> None:
+    """Write the state after ``batch_id`` as a snapshot; the index row is
+    written last, so a half-written snapshot is never used."""
+    lib, seen, issue_ids, return_ids = _state(base, root, batch_id + 1)
+    folder = f"{root}/snapshot/batch_id={batch_id}"
+    for name, df in (
+        ("issued_status", lib.issued_status), ("return_status", lib.return_status), ("books", lib.books),
+        ("seen", seen), ("issue_ids", issue_ids.distinct()), ("return_ids", return_ids.distinct()),
+    ):
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    spark = base.books.sparkSession
+    spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(
+        _batch_path(root, "snapshot_index", batch_id)
+    )
 
 
 def apply_feed_batch(base: Library, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -253,15 +311,20 @@ def apply_feed_batch(base: Library, batch: DataFrame, batch_id: int, root: str)
     ).write.mode("overwrite").parquet(_batch_path(root, "status_changes", batch_id))
 
 
-def apply_desk_feed(base: Library, stream: DataFrame, root: str) -> DataFrame:
+def apply_desk_feed(
+    base: Library, stream: DataFrame, root: str, *, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Apply every request of ``stream`` as it arrives; return all outcomes.
 
     ``root`` (a shared folder) keeps the stream's checkpoint and the state
     deltas; re-running with the same ``root`` resumes where the last run
-    stopped.
+    stopped.  Every ``compact_every`` batches the state is compacted into a
+    snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_feed_batch(base, batch, batch_id, root)
+        if (batch_id + 1) % compact_every == 0:
+            _compact(base, root, batch_id)
 
     _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoint")
     return feed_outcomes(base.books.sparkSession, root)

@@ -68,12 +68,16 @@ def test_feed_survives_restart_and_matches_arrival_order(spark, sf0001):
     # first run sees half of the files, the second run resumes with the rest
     for name in sorted(os.listdir(f"{work}/all"))[:2]:
         os.link(f"{work}/all/{name}", f"{feed}/{name}")
-    desk_feed.apply_desk_feed(base, desk_feed.desk_request_stream(spark, feed, max_files_per_trigger=1), root)
+    # compact after every other batch, so the resumed run starts from a snapshot
+    desk_feed.apply_desk_feed(
+        base, desk_feed.desk_request_stream(spark, feed, max_files_per_trigger=1), root, compact_every=2
+    )
     for name in sorted(os.listdir(f"{work}/all"))[2:]:
         os.link(f"{work}/all/{name}", f"{feed}/{name}")
     outcomes = desk_feed.apply_desk_feed(
-        base, desk_feed.desk_request_stream(spark, feed, max_files_per_trigger=1), root
+        base, desk_feed.desk_request_stream(spark, feed, max_files_per_trigger=1), root, compact_every=2
     )
+    assert os.path.isdir(f"{root}/snapshot_index/batch_id=1") and os.path.isdir(f"{root}/snapshot/batch_id=3")
     want, want_loans, want_returns, want_books = sequential_model(
         rows, rows["desk_requests"], ("issue", "return"), arrival=True
     )
