@@ -524,6 +524,20 @@ def possible_duplicate_members(lib: Library) -> DataFrame:
     )
 
 
+#: Every pair of ids sharing the normalised name and address, as the pairs
+#: are defined; equal to the query's rows while no group has three or more ids.
+POSSIBLE_DUPLICATE_MEMBERS_SQL = r"""
+WITH k AS (
+  SELECT DISTINCT member_id,
+         lower(trim(regexp_replace(member_name, '\s+', ' ', 'g'))) AS n,
+         lower(trim(regexp_replace(member_address, '\s+', ' ', 'g'))) AS a
+  FROM members WHERE member_name IS NOT NULL AND member_address IS NOT NULL
+)
+SELECT x.member_id, y.member_id AS other_member_id
+FROM k x JOIN k y ON x.n = y.n AND x.a = y.a AND x.member_id < y.member_id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Staff and branches
 # ---------------------------------------------------------------------------
