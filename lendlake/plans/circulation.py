@@ -443,3 +443,63 @@ def book_copy_demand(outcomes: DataFrame) -> DataFrame:
         F.count(F.when(F.col("outcome") == F.lit("issued"), F.lit(1))).alias("issued"),
         F.count(F.when(F.col("outcome") == F.lit("unavailable"), F.lit(1))).alias("unavailable"),
     )
+
+
+_FIRST_DELIVERY_SQL = """
+r AS (SELECT * FROM desk_requests QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY received_at) = 1)"""
+
+#: Return requests alone: no outcome depends on the book state, so the rules
+#: are one pass of joins.
+RETURN_BOOKS_SQL = f"""
+WITH {_FIRST_DELIVERY_SQL},
+rr AS (SELECT * FROM r WHERE lower(trim(op)) = 'return'),
+f AS (SELECT return_id, MIN(seq) AS first_seq FROM rr WHERE return_id IS NOT NULL GROUP BY return_id),
+l AS (SELECT DISTINCT issued_id, issued_book_isbn, issued_book_name FROM issued_status),
+o AS (
+  SELECT rr.seq, rr.issued_id, l.issued_book_isbn AS isbn, l.issued_book_name AS name,
+         CASE WHEN rr.return_id IS NULL OR length(rr.return_id) > 50
+                   OR rr.return_id IN (SELECT return_id FROM return_status) OR rr.seq > f.first_seq
+              THEN 'invalid_id'
+              WHEN rr.issued_id IS NOT NULL AND l.issued_id IS NULL THEN 'invalid_reference'
+              ELSE 'returned' END AS outcome
+  FROM rr LEFT JOIN f ON f.return_id = rr.return_id LEFT JOIN l ON l.issued_id = rr.issued_id
+)
+SELECT seq, issued_id, isbn, outcome,
+       CASE WHEN outcome = 'returned' THEN 'Thank you for returning the book: ' || COALESCE(name, 'Unknown') END
+         AS message
+FROM o
+"""
+
+#: Issue requests alone: a book stays available until its first valid
+#: request, which is issued when every row of the book says exactly 'yes'.
+ISSUE_BOOKS_SQL = f"""
+WITH {_FIRST_DELIVERY_SQL},
+ii AS (SELECT * FROM r WHERE lower(trim(op)) = 'issue'),
+f AS (SELECT issued_id, MIN(seq) AS first_seq FROM ii WHERE issued_id IS NOT NULL GROUP BY issued_id),
+b AS (SELECT isbn, bool_and(COALESCE(status = 'yes', FALSE)) AS all_yes FROM books GROUP BY isbn),
+c AS (
+  SELECT ii.seq, ii.issued_id, ii.issued_book_isbn, b.all_yes,
+         (ii.issued_id IS NULL OR length(ii.issued_id) > 50
+          OR ii.issued_id IN (SELECT issued_id FROM issued_status) OR ii.seq > f.first_seq) AS id_bad,
+         ((ii.issued_member_id IS NOT NULL AND ii.issued_member_id NOT IN (SELECT member_id FROM members))
+          OR (ii.issued_emp_id IS NOT NULL AND ii.issued_emp_id NOT IN (SELECT emp_id FROM employees))) AS ref_bad
+  FROM ii LEFT JOIN f ON f.issued_id = ii.issued_id LEFT JOIN b ON b.isbn = ii.issued_book_isbn
+),
+v AS (
+  SELECT issued_book_isbn, MIN(seq) AS first_valid FROM c
+  WHERE all_yes IS NOT NULL AND NOT id_bad AND NOT ref_bad GROUP BY issued_book_isbn
+),
+o AS (
+  SELECT c.seq, c.issued_id, c.issued_book_isbn AS isbn,
+         CASE WHEN c.all_yes IS NULL OR NOT c.all_yes OR v.first_valid < c.seq THEN 'unavailable'
+              WHEN c.id_bad THEN 'invalid_id' WHEN c.ref_bad THEN 'invalid_reference'
+              ELSE 'issued' END AS outcome
+  FROM c LEFT JOIN v ON v.issued_book_isbn = c.issued_book_isbn
+)
+SELECT seq, issued_id, isbn, outcome,
+       CASE WHEN outcome = 'issued' THEN 'Book records added successfully for book isbn : ' || isbn
+            WHEN outcome = 'unavailable'
+              THEN 'Sorry to inform you the book you have requested is unavailable book_isbn: ' || isbn END
+         AS message
+FROM o
+"""

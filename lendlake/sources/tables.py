@@ -224,3 +224,19 @@ def scan_tables(spark: SparkSession, tables_dir: str, names: list[str] | None =
             F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")
         ))
     return reduce(DataFrame.unionByName, frames)
+
+
+def _scan_sql(names: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, COUNT(*) AS rows, CAST({len(DECLARED_SCHEMAS[n].fields)} AS INT) AS columns "
+        f"FROM {n}"
+        for n in names
+    )
+
+
+#: Row and column counts of every declared table.
+SCAN_TABLES_SQL = _scan_sql(list(DECLARED_SCHEMAS))
+#: Records written per library table by the CSV export.
+EXPORT_LIBRARY_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS records FROM {n}" for n in LIBRARY_SCHEMAS
+)

@@ -342,3 +342,13 @@ def feed_state(base: Library, root: str) -> Library:
     return lib
 
 
+
+
+#: The hourly counts over the whole request table.
+HOURLY_REQUEST_COUNTS_SQL = """
+WITH r AS (SELECT * FROM desk_requests QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY received_at) = 1)
+SELECT date_trunc('hour', requested_at) AS window_start,
+       date_trunc('hour', requested_at) + INTERVAL 1 HOUR AS window_end,
+       lower(trim(op)) AS op, COUNT(*) AS requests
+FROM r GROUP BY 1, 2, 3
+"""
