@@ -35,28 +35,33 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a job must not fall back to a folder
-    that only one machine can see.
+    Raises when the session has none on a cluster: a job must not fall back
+    to a folder that only one machine can see.  Works without a local
+    ``SparkContext`` too (Spark Connect sessions).
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = None
+    try:
+        context = spark.sparkContext
+        root = root or context.getCheckpointDir()
+    except Exception:
+        context = None
+    if not root and spark.conf.get("spark.master", "").startswith("local"):
         # A single-process session has no other machine to share with: a
         # fresh private folder is as good as a shared one there.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = sc.getCheckpointDir()
+        root = _LOCAL_ROOTS.setdefault(id(spark), tempfile.mkdtemp(prefix="run-"))
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; lendlake jobs write their tables "
-            "and checkpoints below that shared folder"
+            "and staged results below that shared folder"
         )
     return root.rstrip("/")
 
