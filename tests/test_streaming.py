@@ -53,7 +53,12 @@ def _split_feed(tables_dir: str, folder: str, parts: int) -> None:
     step = -(-table.num_rows // parts)
     os.makedirs(folder, exist_ok=True)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{folder}/desk_requests_{i:03d}.parquet")
+        path = f"{folder}/desk_requests_{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        # files of a feed arrive one after another: give each a later
+        # modification time, which is the order a file stream reads them in
+        stamp = 1_700_000_000 + 60 * i
+        os.utime(path, (stamp, stamp))
 
 
 def test_feed_survives_restart_and_matches_arrival_order(spark, sf0001):
