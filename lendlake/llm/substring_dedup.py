@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 from lendlake.llm.text_arrays import Words, covered, find_words, pieces, spread, utf8
 from lendlake.session import stage
 
-#: Words of text that one hash bucket stands for; buckets grow with the corpus.
-BUCKET_BYTES = 16 << 20
+#: Text that one hash bucket stands for; the number of buckets grows with the corpus.
+BUCKET_BYTES = 4 << 20
 #: Text that one map step gathers before it sends its hashes.
 GATHER_BYTES = 24 << 20
 SENT = "bucket long, hashes binary, twice binary, own binary, keys binary, places binary"
+SLICED = "slice long, keys binary, places binary"
 FOUND = "key long, places binary"
 
 
@@ -109,42 +110,57 @@ def _gathered(batches: Iterator[pa.RecordBatch], hashes_of, bits: int, width: in
         yield from flush()
 
 
-def _repeated(group: pa.Table) -> pa.Table:
-    """The askers of one bucket whose hash was seen at two places or more."""
+def _joined(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(_unpack_all(rows, name, kind) for name, kind in (("keys", "<i8"), ("places", "<i4")))
+
+
+def _unpack_all(rows: list[dict], name: str, kind: str) -> np.ndarray:
+    return np.concatenate([_unpack(r[name], kind) for r in rows])
+
+
+def _repeated(group: pa.Table, bits: int) -> pa.Table:
+    """The askers of one bucket whose hash was seen at two places or more, by slices of their keys."""
     rows = group.to_pylist()
-    if rows[0]["bucket"] < 0:
-        keys = np.concatenate([_unpack(r["keys"], "<i8") for r in rows])
-        places = np.concatenate([_unpack(r["places"], "<i4") for r in rows])
-    else:
+    keys, places = _joined(rows)
+    if rows[0]["bucket"] >= 0:
         seen, twice = [], []
         for r in rows:
             hashes = _unpack_sorted(r["hashes"])
             seen.append(hashes)
             twice.append(hashes[np.unpackbits(np.frombuffer(r["twice"], np.uint8), count=len(hashes)).astype(bool)])
         every = np.sort(np.concatenate(seen + twice))
-        again = every[1:][every[1:] == every[:-1]]
-        own = np.concatenate([_unpack(r["own"], "<u8") for r in rows])
-        hit = again[np.minimum(np.searchsorted(again, own), len(again) - 1)] == own if len(again) else np.zeros(len(own), bool)
-        keys = np.concatenate([_unpack(r["keys"], "<i8") for r in rows])[hit]
-        places = np.concatenate([_unpack(r["places"], "<i4") for r in rows])[hit]
+        again = np.append(every[1:][every[1:] == every[:-1]], np.uint64(2**64 - 1))
+        own = _unpack_all(rows, "own", "<u8")
+        hit = again[np.minimum(np.searchsorted(again, own), len(again) - 1)] == own
+        keys, places = keys[hit], places[hit]
+    slices = _bucket(keys.view(np.uint64), bits)
+    order = np.argsort(slices, kind="stable")
+    names, cuts = np.unique(slices[order], return_index=True)
+    parts = np.split(order, cuts[1:]) if len(names) else []
+    return pa.table({
+        "slice": pa.array(names, pa.int64()), "keys": pa.array([_pack(keys[p]) for p in parts], pa.binary()),
+        "places": pa.array([_pack(places[p]) for p in parts], pa.binary())})
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    keys, places = _joined(group.to_pylist())
     order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, np.int64)
-    parts = np.split(places, firsts[1:]) if len(keys) else []
-    return pa.table({"key": pa.array(keys[firsts], pa.int64()), "places": pa.array([p.astype("<i4").tobytes() for p in parts], pa.binary())})
+    names, cuts = np.unique(keys[order], return_index=True)
+    parts = np.split(places[order], cuts[1:])
+    return pa.table({"key": pa.array(names, pa.int64()), "places": pa.array([p.tobytes() for p in parts], pa.binary())})
 
 
-def _found_per_document(sent: DataFrame) -> DataFrame:
-    found = sent.groupBy("bucket").applyInArrow(_repeated, FOUND)
-    return found.groupBy("key").agg(F.collect_list("places").alias("places"))
+def _found_per_document(sent: DataFrame, bits: int) -> DataFrame:
+    found = sent.groupBy("bucket").applyInArrow(lambda group: _repeated(group, bits), SLICED)
+    return found.groupBy("slice").applyInArrow(_by_document, FOUND)
 
 
 def _marked(column: pa.Array, words: Words) -> np.ndarray:
     """Word positions, over all texts of a piece, that a document's list of places names."""
     out = []
-    for i, blobs in enumerate(column.to_pylist()):
-        if blobs:
-            out.append(np.frombuffer(b"".join(blobs), "<i4").astype(np.int64) + words.first[i])
+    for i, places in enumerate(column.to_pylist()):
+        if places:
+            out.append(np.frombuffer(places, "<i4").astype(np.int64) + words.first[i])
     return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
@@ -181,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
         return hashes, hashes[own], keys, place[own].astype("<i4")
 
     probes = rows.select("key", "text").mapInArrow(lambda it: _gathered(it, blocks, bits, 32), SENT)
-    anchors = _found_per_document(probes)
+    anchors = _found_per_document(probes, bits)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents without an anchor are done; the others keep their text and anchored windows."""
@@ -208,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
     def windows(piece: pa.RecordBatch):
         words = find_words(*utf8(piece.column("text")))
         at, hashes = words.ngrams(window)
-        anchored = _marked(pa.array([[x] for x in piece.column("anchors").to_pylist()]), words)
+        anchored = _marked(piece.column("anchors"), words)
         near = covered(np.maximum(anchored + block - window, 0), window - block + 1, len(words.starts))
         near = near[at]
         at, hashes = at[near], hashes[near]
@@ -216,7 +232,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
 
     candidates = held.where("anchors is not null")
     repeats = _found_per_document(
-        candidates.select("key", "text", "anchors").mapInArrow(lambda it: _gathered(it, windows, bits, 64), SENT)
+        candidates.select("key", "text", "anchors").mapInArrow(lambda it: _gathered(it, windows, bits, 64), SENT), bits
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +245,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
                 "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(_kept(words, gone), pa.string())})
 
     shape = f"doc_id {doc_id}, n_words long, n_removed long, kept_text string"
-    whole = held.where("anchors is null").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("places"))
+    whole = held.where("anchors is null").select("doc_id", "text", F.lit(None).cast("binary").alias("places"))
     partly = candidates.select("key", "doc_id", "text").join(repeats, "key", "left").select("doc_id", "text", "places")
     return whole.mapInArrow(cut, shape).unionByName(partly.mapInArrow(cut, shape))
 
