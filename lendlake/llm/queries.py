@@ -6,11 +6,16 @@ production parameters, and returns one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.language_id import identify_languages
 from lendlake.llm.near_dedup import near_duplicate_groups
+from lendlake.llm.secret_scan import find_secrets
 from lendlake.llm.substring_dedup import remove_repeated_passages
+from lendlake.llm.token_counts import section_tokens
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +32,37 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 % or more; the smallest id is kept."""
     groups = near_duplicate_groups(documents(spark, tables_dir))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def joined_spans(spans: str = "spans") -> Column:
+    """A list of spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document, by known form and by how random a string looks."""
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    counts = [count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    found = find_secrets(documents(spark, tables_dir)).withColumn("base", base)
+    return found.select("doc_id", *counts, F.sha2(joined_spans("base"), 256).alias("base_sha256"), joined_spans().alias("spans"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of the labelled ones."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True)))
+    found = identify_languages(docs.select("doc_id", "text", "held_out"), docs.where("not held_out"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def tokens_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document and of each of its lines, by one encoding of the whole text."""
+    return section_tokens(documents(spark, tables_dir), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
