@@ -11,9 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.decontaminate import find_leaks
 from lendlake.llm.language_id import identify_languages
 from lendlake.llm.near_dedup import near_duplicate_groups
+from lendlake.llm.personal_data import find_personal_data
+from lendlake.llm.quality_rules import FEATURES, judge_quality
 from lendlake.llm.secret_scan import find_secrets
+from lendlake.llm.source_mix import mix_sources
 from lendlake.llm.substring_dedup import remove_repeated_passages
 from lendlake.llm.token_counts import section_tokens
 
@@ -66,3 +70,29 @@ def tokens_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources to target weights takes."""
+    mixed = mix_sources(documents(spark, tables_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text features of each document, and whether it is long, varied and probably good enough to keep."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = judge_quality(documents(spark, tables_dir)).withColumn("base_failed", failed)
+    return judged.select("doc_id", *FEATURES[:5], "base_failed", (~F.col("base_failed") & (F.col("p_good") >= 0.5)).alias("kept"), "p_good")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items of which a document holds four fifths or more, in any order."""
+    return find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, and words near it that give it away."""
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    counts = [count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    found = find_personal_data(documents(spark, tables_dir)).withColumn("base", base)
+    return found.select("doc_id", *counts, F.sha2(joined_spans("base"), 256).alias("base_sha256"), joined_spans().alias("spans"))
