@@ -147,7 +147,8 @@ def linked_sets(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndarr
 def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
-    Rows without an id get the smallest id of the group they belong to, if any.
+    ``row`` is a hash of its id and text, and ``first_row`` is true for the row
+    that stands for its group.  Null ids come before all others.
     """
     percent = round(100 * similarity)
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
@@ -186,10 +187,19 @@ def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataF
         .groupBy(F.pmod("tile", F.lit(bins)).alias("bin")).applyInArrow(confirm, "a long, b long")
     )
     groups = connected_components(links)
-    joined = sketches.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    group = F.coalesce("component", "node")
-    smallest = joined.where("node is not null").groupBy(group.alias("group")).agg(F.min("doc_id").alias("smallest"))
+    joined = sketches.select("doc_id", "row", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    first = joined.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     return (
-        joined.withColumn("group", group).join(smallest, "group", "left")
-        .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        joined.join(first, "group", "left")
+        .select("doc_id", "row", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+                F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("first_row"))
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, *, similarity: float = 0.85) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates; rows of equal id and text count as one."""
+    kept = near_duplicate_groups(docs, similarity=similarity).where("first_row").select(F.col("row").alias("kept_row")).distinct()
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("own_row"), F.struct(*docs.columns).alias("own"))
+    found = rows.join(kept, F.col("own_row") == F.col("kept_row"))
+    nth = F.row_number().over(Window.partitionBy("own_row").orderBy("own_row"))
+    return found.withColumn("nth", nth).where("nth = 1").select("own.*")

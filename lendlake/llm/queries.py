@@ -20,6 +20,8 @@ from lendlake.llm.secret_scan import find_secrets
 from lendlake.llm.source_mix import mix_sources
 from lendlake.llm.substring_dedup import remove_repeated_passages
 from lendlake.llm.token_counts import section_tokens
+from lendlake.llm.token_files import read_token_files, write_token_files
+from lendlake.session import new_output_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 % or more; the smallest id is kept."""
     groups = near_duplicate_groups(documents(spark, tables_dir))
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
 def joined_spans(spans: str = "spans") -> Column:
@@ -96,3 +98,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     found = find_personal_data(documents(spark, tables_dir)).withColumn("base", base)
     return found.select("doc_id", *counts, F.sha2(joined_spans("base"), 256).alias("base_sha256"), joined_spans().alias("spans"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents to token files and reads back where each one lies, with a checksum."""
+    path = new_output_dir(spark, "tokens")
+    write_token_files(documents(spark, tables_dir), path, tokenizer_file())
+    return read_token_files(spark, path, checksums=True)

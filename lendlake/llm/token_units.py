@@ -16,7 +16,9 @@ from tokenizers import Tokenizer
 from lendlake.llm.text_arrays import Words, byte_class, spread, utf8
 
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBER = 1_000_000
+REMEMBER = 4_000_000
+#: Pieces that are encoded in one go.
+ROW = 2000
 _BLANK = byte_class(b" \t\n\r")
 _INK = byte_class(bytes(range(0x21, 0x7F)))
 #: First bytes of two-byte letters; no white space begins with them.
@@ -33,25 +35,29 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.begins, self.sizes, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
+        self.known = np.zeros(0, np.uint64)
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-        first = len(self.known)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(keys) > len(self.begins):
-            self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.begins[first : first + len(keys)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first : first + len(keys)] = sizes
-        self.used += len(flat)
-        self.known.update(zip(keys, range(first, first + len(keys)), strict=True))
+    def _learn(self, keys: np.ndarray, texts: list[bytes], joinable: np.ndarray) -> None:
+        """Encode new pieces; those that can stand next to each other go in long rows, which is faster."""
+        order = np.argsort(~joinable, kind="stable")
+        texts, n = [texts[i] for i in order], int(joinable.sum())
+        rows = [b"".join(texts[a : min(a + ROW, n)]) for a in range(0, n, ROW)] + texts[n:]
+        encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([r.decode() for r in rows], add_special_tokens=False)]
+        ids = np.concatenate(encoded)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(t) for t in texts])) + 1
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        sizes = np.diff(ends, prepend=0)
+        at = np.searchsorted(self.known, keys[order])
+        rank = np.argsort(keys[order])
+        at = at[rank]
+        self.known = np.insert(self.known, at, keys[order][rank])
+        self.begins = np.insert(self.begins, at, (self.used + ends - sizes)[rank])
+        self.sizes = np.insert(self.sizes, at, sizes[rank])
+        self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's first; nulls are empty."""
@@ -68,13 +74,14 @@ class UnitEncoder:
         keys, at, back = np.unique(units.hashes, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBER:
             self._forget()
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            raw = data.tobytes()
-            spots = at[new]
-            self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in zip(edges[spots].tolist(), edges[spots + 1].tolist(), strict=True)])
-        unit = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
+        place = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != keys) if len(self.known) else np.arange(len(keys))
+        if len(new):
+            raw, begin, end = data.tobytes(), edges[at[new]], edges[at[new] + 1]
+            joinable = _BLANK[data[begin]] & np.append(closed, _INK[data[-1]])[end - 1]
+            self._learn(keys[new], [raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], joinable)
+            place = np.searchsorted(self.known, keys)
+        unit = place[back]
         sizes = self.sizes[unit]
         return self.ids[spread(self.begins[unit], sizes)], np.concatenate([[0], np.cumsum(sizes)])[units.first]
 
