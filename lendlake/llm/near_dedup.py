@@ -41,7 +41,9 @@ SIDES, DEPTH = 14, 5
 #: Documents of one family that are compared in one step, a side.
 TILE = 1024
 #: Documents whose families are handed to one task call.
-BIN = 2000
+BIN = 200
+#: Bits of the filter that keeps texts outside all families from being shuffled; more documents only let more texts pass.
+FILTER_BITS = 26
 #: Shingle identities keep 48 bits, so that a document's number fits beside them in one sortable word.
 _ID_BITS = 16
 _FACTORS = np.random.default_rng(20240501).integers(1, 2**63, 2 * SIDES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,6 +113,23 @@ def _families(nodes: DataFrame) -> DataFrame:
     return connected_components(met.select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
+def _likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` that may be among ``members``, by a bit map of bounded size; no member is missed."""
+    slot = F.pmod("row", F.lit(1 << FILTER_BITS))
+    words = members.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits"))
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    found = words.toPandas()
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    held = rows.sparkSession.sparkContext.broadcast(table)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("row").to_numpy() % (1 << FILTER_BITS)
+            yield batch.filter(pa.array((held.value[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+
+    return rows.mapInArrow(select, rows.schema)
+
+
 def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that join each component of a boolean link matrix to its first member."""
     left = np.ones(len(linked), bool)
@@ -183,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataF
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     links = (
-        rows.select("row", "text").join(tiles, "row").select(tile.alias("tile"), "node", "text")
+        _likely_members(rows.select("row", "text"), placed).join(tiles, "row").select(tile.alias("tile"), "node", "text")
         .groupBy(F.pmod("tile", F.lit(bins)).alias("bin")).applyInArrow(confirm, "a long, b long")
     )
     groups = connected_components(links)
