@@ -116,7 +116,8 @@ def _families(nodes: DataFrame) -> DataFrame:
 def _likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The ``rows`` that may be among ``members``, by a bit map of bounded size; no member is missed."""
     slot = F.pmod("row", F.lit(1 << FILTER_BITS))
-    words = members.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    words = members.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     found = words.toPandas()
     table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)

@@ -42,7 +42,9 @@ class Frequencies:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Frequencies:
-        names, times = np.unique(ids, return_counts=True)
+        times = np.bincount(ids)
+        names = np.flatnonzero(times)
+        times = times[names]
         if len(names) >= _BASE:
             raise ValueError("a segment holds at most 65,535 different ids")
         counts = 1 + times * (_BASE - len(names)) // len(ids)
@@ -82,9 +84,10 @@ def encode(ids: np.ndarray, table: Frequencies) -> tuple[np.ndarray, np.ndarray,
     """Code words of all blocks end to end, the number of words and the checksum of each block."""
     lanes = -(-len(ids) // BLOCK)
     steps = min(BLOCK, len(ids))
-    place = np.searchsorted(table.ids, ids)
+    place = np.zeros(table.ids[-1] + 1, np.int64)
+    place[table.ids] = np.arange(len(table.ids))
     padded = np.zeros(lanes * BLOCK, np.int64)
-    padded[: len(ids)] = place
+    padded[: len(ids)] = place[ids]
     columns = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
     model, used = _Model(lanes), np.zeros(lanes, np.int64)
     out = np.zeros((lanes, BLOCK + 4), np.uint32)

@@ -62,14 +62,17 @@ def pair_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def log_ratio(secret: np.ndarray, every: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair: random strings against ordinary identifiers.
 
-    The random model starts from an even spread over letters, digits and signs, so
-    it does not depend on many samples; the ordinary one from a single count a pair.
+    The random model starts from an even spread over letters, digits and signs,
+    so it does not depend on many samples.  The ordinary one falls back on how
+    frequent each character is, with a weight that a few rare strings don't move.
     """
-    def rates(counts: np.ndarray, start: float) -> np.ndarray:
-        table = counts.reshape(_SIZE, _SIZE) + start
+    def rates(counts: np.ndarray, start: np.ndarray | float) -> np.ndarray:
+        table = counts + start
         return np.log(table / table.sum(axis=1, keepdims=True))
 
-    return rates(secret, 50.0) - rates(np.maximum(every - secret, 0), 1.0)
+    ordinary = np.maximum(every - secret, 0).reshape(_SIZE, _SIZE)
+    single = ordinary.sum(axis=0) + 1
+    return rates(secret.reshape(_SIZE, _SIZE), 50.0) - rates(ordinary, 1000.0 * single / single.sum())
 
 
 def find_secrets(docs: DataFrame, *, threshold: float = 1.0) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from lendlake.llm.text_arrays import Words, byte_class, spread, utf8
 
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBER = 4_000_000
+REMEMBER = 2_000_000
 #: Pieces that are encoded in one go.
 ROW = 2000
 _BLANK = byte_class(b" \t\n\r")
