@@ -20,7 +20,7 @@ from lendlake.streaming import desk_feed
 from lendlake.session import new_output_dir
 from lendlake.sources import csv_export, csv_lines, tables
 from lendlake.sources.sinks import save_table, save_tables
-from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS, load_library, read_table
+from lendlake.sources.tables import CSV_LAYOUTS, DESK_REQUESTS, LIBRARY_SCHEMAS, load_library, read_table
 
 
 def _out(spark: SparkSession, label: str) -> str:
@@ -28,36 +28,39 @@ def _out(spark: SparkSession, label: str) -> str:
 
 
 # --- derived tables (saved snapshots) --------------------------------------
+#
+# With ``out``, a job saves below that folder and fails if its table is there;
+# a stream resumes there.  Without it, each run has a new folder.
 
 
-def overdue_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overdue_fines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Fines owed per member as of 2024-07-01, saved as ``overdue_books_summary``."""
     lib = load_library(spark, tables_dir)
-    return save_table(fines.overdue_fines(lib), _out(spark, "overdue_fines"), "overdue_books_summary")
+    return save_table(fines.overdue_fines(lib), out or _out(spark, "overdue_fines"), "overdue_books_summary")
 
 
-def book_issue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def book_issue_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Loans per book, saved as ``book_issued_cnt``."""
     lib = load_library(spark, tables_dir)
-    return save_table(reports.book_issue_counts(lib), _out(spark, "book_issue_counts"), "book_issued_cnt")
+    return save_table(reports.book_issue_counts(lib), out or _out(spark, "book_issue_counts"), "book_issued_cnt")
 
 
-def expensive_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expensive_books(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Books priced above 7.00, saved as ``expensive_books``."""
     lib = load_library(spark, tables_dir)
-    return save_table(reports.expensive_books(lib), _out(spark, "expensive_books"), "expensive_books")
+    return save_table(reports.expensive_books(lib), out or _out(spark, "expensive_books"), "expensive_books")
 
 
-def branch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def branch_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Branch performance from the staff side, saved as ``branch_reports``."""
     lib = load_library(spark, tables_dir)
-    return save_table(reports.branch_report(lib), _out(spark, "branch_report"), "branch_reports")
+    return save_table(reports.branch_report(lib), out or _out(spark, "branch_report"), "branch_reports")
 
 
-def active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_members(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Members with a loan in the last two months, saved as ``active_members``."""
     lib = load_library(spark, tables_dir)
-    return save_table(reports.active_members(lib), _out(spark, "active_members"), "active_members")
+    return save_table(reports.active_members(lib), out or _out(spark, "active_members"), "active_members")
 
 
 # --- reports ----------------------------------------------------------------
@@ -224,11 +227,12 @@ def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def library_load_and_constrain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key, repeat and reference findings; writes the six cleaned tables."""
+    """Key, repeat and reference findings; writes the six cleaned tables and the rows kept back."""
     lib = load_library(spark, tables_dir)
-    findings, cleaned = integrity.constrain_library(lib)
+    findings, cleaned, quarantined = integrity.constrain_library(lib)
     out = _out(spark, "library_load_and_constrain")
     save_tables(cleaned.as_dict(), f"{out}/clean")
+    save_tables(quarantined, f"{out}/quarantine")
     return save_table(findings, out, "findings")
 
 
@@ -495,7 +499,7 @@ def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _desk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return desk_feed.desk_request_stream(spark, tables_dir, glob="desk_requests.parquet")
+    return desk_feed.table_stream(spark, f"{tables_dir}/desk_requests.parquet", DESK_REQUESTS)
 
 
 def desk_request_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,9 +514,9 @@ def approx_top_requested_books(spark: SparkSession, tables_dir: str) -> DataFram
     return desk_feed.top_requested_books(_desk_stream(spark, tables_dir), root)
 
 
-def stream_desk_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_desk_requests(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Apply desk requests as they arrive; returns every request's outcome."""
-    root = _out(spark, "stream_desk_requests")
+    root = out or _out(spark, "stream_desk_requests")
     return desk_feed.apply_desk_feed(load_library(spark, tables_dir), _desk_stream(spark, tables_dir), root)
 
 

@@ -212,25 +212,19 @@ WHERE r.rank <= 10
 """
 
 
-#: Id prefix length of a turnaround scan bucket (with 12-character loan ids,
-#: at most a thousand loans of one book and day share a bucket).
-TURNAROUND_ID_PREFIX = 9
-
-
 def book_turnaround_times(lib: Library) -> DataFrame:
     """Days from a loan's first dated return to the next loan of the same ISBN.
 
-    Loans of a book are scanned in (issued_date, issued_id) order per bucket
-    of one issue day and one fixed-length id prefix: truncating ids to a
-    fixed length keeps their order, so the buckets follow the loan order and
-    a book lent very often on one day still spreads over many tasks.
+    Loans of a book are scanned in (issued_date, issued_id) order per issue
+    quarter, so a book that is lent very often spreads over many tasks, while
+    the summary that links the quarters stays small next to the loans.
     """
     loans = lib.loans_where(F.col("issued_book_isbn").isNotNull()).select(
         "issued_id", "issued_book_isbn", "issued_date",
-        F.struct("issued_date", F.substring("issued_id", 1, TURNAROUND_ID_PREFIX).alias("p")).alias("_bucket"),
+        F.trunc("issued_date", "quarter").alias("_bucket"), F.struct("issued_date", "issued_id").alias("place"),
     )
     with_next = with_next_in_sequence(
-        loans, "issued_book_isbn", "_bucket", "issued_id", ["issued_date"]
+        loans, "issued_book_isbn", "_bucket", "place", ["issued_id", "issued_date"]
     ).where(F.col("next_issued_id").isNotNull())
     firsts = first_returns(lib).where(F.col("first_return_date").isNotNull())
     return with_next.join(firsts, "issued_id").select(
@@ -375,7 +369,7 @@ def overdue_aging_buckets(
         .agg(F.sum("loans").cast("bigint").alias("loans"), F.sum("days").alias("days"))
         .select(
             "branch_id", "bucket", "loans",
-            fine_amount(F.col("days"), daily_fine).cast("decimal(38,2)").alias("fines"),
+            (F.col("days").cast("decimal(20,0)") * F.lit(daily_fine).cast("decimal(4,2)")).cast("decimal(38,2)").alias("fines"),
         )
     )
 
@@ -688,18 +682,17 @@ LEFT JOIN r ON r.issued_id = l.issued_id
 
 
 def co_borrowed_books(
-    lib: Library, min_members: int = 5, *, blocks: int = 16, hot_member_books: int = 2_000
+    lib: Library, min_members: int = 5, *, block_books: int = 500
 ) -> DataFrame:
     """Pairs of ISBNs borrowed by at least ``min_members`` common members.
 
     Only books with at least ``min_members`` borrowers can form such a pair,
     so the distinct (member, book) set is pruned to those, and to members with
     two or more of them, before any pair is formed.  Pairs are then produced
-    by a self-join per member.  A member with ``hot_member_books`` or more
-    books has them cut into ``blocks`` hash blocks and the join key becomes
-    (member, block pair): that member's pairs are spread over
-    ``blocks * (blocks + 1) / 2`` join keys instead of one, and each pair is
-    still produced exactly once (in the cell of its two blocks).
+    by a self-join per member and pair of blocks: a member's books are cut
+    into hash blocks of about ``block_books``, so the pairs of a busy member
+    spread over many join keys, and each pair is produced exactly once, in the
+    cell of its two blocks.
     """
     borrowed = lib.issued_status.where(
         F.col("issued_member_id").isNotNull() & F.col("issued_book_isbn").isNotNull()
@@ -709,9 +702,9 @@ def co_borrowed_books(
     ).select("isbn")
     kept = borrowed.join(popular, "isbn", "left_semi")
     sizes = kept.groupBy("m").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
-    hot = F.col("_k") >= hot_member_books
-    own = F.when(hot, F.pmod(F.xxhash64("isbn"), F.lit(blocks))).otherwise(F.lit(0))
-    partners = F.when(hot, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.array(F.lit(0)))
+    blocks = F.ceil(F.col("_k") / block_books)
+    own = F.pmod(F.xxhash64("isbn"), blocks)
+    partners = F.sequence(F.lit(0), (blocks - 1).cast("int"))
     cells = (
         kept.join(sizes, "m")
         .select("m", "isbn", own.cast("int").alias("_own"), F.explode(partners).alias("_o"))

@@ -52,13 +52,3 @@ def branch_issue_return_series(lib: Library) -> DataFrame:
         )
     )
     return per_branch.unpivot("branch_id", ["issued", "returned"], "series", "books")
-
-
-BRANCH_ISSUE_RETURN_SERIES_SQL = f"""
-WITH a AS ({reports.BRANCH_REPORT_ACTIVE_SQL}),
-     s AS (SELECT branch_id, SUM(number_book_issued) AS issued, SUM(number_of_book_return) AS returned
-           FROM a GROUP BY branch_id)
-SELECT branch_id, 'issued' AS series, CAST(issued AS BIGINT) AS books FROM s
-UNION ALL
-SELECT branch_id, 'returned' AS series, CAST(returned AS BIGINT) AS books FROM s
-"""

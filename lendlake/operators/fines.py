@@ -73,23 +73,6 @@ def overdue_fines(
     return per_member.join(members.distinct(), "member_id", "left_semi")
 
 
-#: The fines table written in the relational shape of the original report
-#: (``LEFT JOIN ... IS NULL`` over loans, members and returns), for DuckDB.
-OVERDUE_FINES_SQL = """
-WITH loans AS (SELECT DISTINCT * FROM issued_status)
-SELECT m.member_id,
-       COUNT(i.issued_id) AS number_of_overdue_books,
-       CAST(SUM(CAST((DATE '2024-07-01' - i.issued_date) - 30 AS DECIMAL(10,0)) * 0.50) AS DECIMAL(38,2))
-           AS total_fines
-FROM loans i
-JOIN members m ON m.member_id = i.issued_member_id
-LEFT JOIN return_status r ON r.issued_id = i.issued_id
-WHERE r.return_id IS NULL
-  AND (DATE '2024-07-01' - i.issued_date) > 30
-GROUP BY m.member_id
-"""
-
-
 def member_fine_summary(
     lib: Library, as_of: dt.date | str = REPORT_AS_OF, loan_days: int = LOAN_DAYS,
     daily_fine: Decimal = DAILY_FINE,
@@ -108,15 +91,6 @@ def member_fine_summary(
     )
 
 
-MEMBER_FINE_SUMMARY_SQL = f"""
-WITH f AS ({OVERDUE_FINES_SQL}),
-     n AS (SELECT issued_member_id, COUNT(*) AS books_issued
-           FROM (SELECT DISTINCT * FROM issued_status) GROUP BY issued_member_id)
-SELECT f.member_id, f.number_of_overdue_books, f.total_fines, n.books_issued
-FROM f JOIN n ON n.issued_member_id = f.member_id
-"""
-
-
 def top_members_by_fines(lib: Library, as_of: dt.date | str = REPORT_AS_OF, k: int = 5) -> DataFrame:
     """The ``k`` members owing most (ties by lower member_id), ranked from 1."""
     order = [F.desc("total_fines"), F.asc("member_id")]
@@ -126,12 +100,6 @@ def top_members_by_fines(lib: Library, as_of: dt.date | str = REPORT_AS_OF, k: i
     )
 
 
-TOP_MEMBERS_BY_FINES_SQL = f"""
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_fines DESC, member_id) AS INT) AS rank, member_id, total_fines
-FROM ({OVERDUE_FINES_SQL}) ORDER BY total_fines DESC, member_id LIMIT 5
-"""
-
-
 def overdue_share(lib: Library, as_of: dt.date | str = REPORT_AS_OF, loan_days: int = LOAN_DAYS) -> DataFrame:
     """All distinct loans split into ``overdue`` (open and past the period) and
     ``on_time``, with counts and percentage of all loans."""

@@ -19,6 +19,7 @@ then anti-joins the distinct values against the parent keys.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -275,7 +276,7 @@ FROM issued_status GROUP BY issued_id, issued_member_id, issued_book_name, issue
 # ---------------------------------------------------------------------------
 
 
-def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[DataFrame, Library]:
+def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[DataFrame, Library, dict[str, DataFrame]]:
     """Check the six raw tables and derive their cleaned versions.
 
     Findings (table_name, column_name, check, key_value, row_count):
@@ -290,8 +291,9 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
       returns are found before any other cleaning.
 
     Cleaned tables: repeated rows collapsed; rows with a null, over-long or
-    duplicated key quarantined; returns whose non-null loan id names no loan
-    deleted; rows with a null foreign key kept.
+    duplicated key, or an over-long reference, kept back; returns whose
+    non-null loan id names no loan deleted; rows with a null foreign key kept.
+    The rows kept back are returned by table, each with its first reason.
     """
     raw = lib.as_dict()
     # One pass per table counts the copies of every distinct row; the staged
@@ -342,18 +344,22 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
         ))
 
     cleaned: dict[str, DataFrame] = {}
+    quarantined: dict[str, DataFrame] = {}
     for name, df in distinct.items():
-        key = PRIMARY_KEYS[name]
-        good_keys = (
-            df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col(key).isNotNull() & ~too_long(key, max_len) & (F.col("_n") == 1))
-            .select(key)
+        key, columns = PRIMARY_KEYS[name], LIBRARY_SCHEMAS[name].fieldNames()
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        long_reference = reduce(or_, (F.coalesce(too_long(fk.child_col, max_len), F.lit(False)) for fk in FOREIGN_KEYS if fk.child == name), F.lit(False))
+        reason = (
+            F.when(F.col(key).isNull(), "null_key").when(too_long(key, max_len) | long_reference, "long_key")
+            .when(F.col("_n").isNotNull(), "duplicate_key")
         )
-        cleaned[name] = df.join(good_keys, key, "left_semi").select(*LIBRARY_SCHEMAS[name].fieldNames())
+        judged = df.join(repeated, key, "left").select(*columns, reason.alias("reason"))
+        quarantined[name] = judged.where("reason is not null")
+        cleaned[name] = judged.where("reason is null").select(*columns)
     cleaned["return_status"] = delete_orphans(
         cleaned["return_status"], "issued_id", distinct["issued_status"], "issued_id"
     )
-    return _union(findings), Library(**cleaned)
+    return _union(findings), Library(**cleaned), quarantined
 
 
 def _constrain_sql() -> str:

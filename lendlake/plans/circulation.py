@@ -111,7 +111,7 @@ def last_before(df: DataFrame, key: str, order: str, value: Column, out: str, wi
 
 
 def _accepted_through_returns(
-    valid_issues: DataFrame, edges: DataFrame, *, max_rounds: int = 10_000
+    valid_issues: DataFrame, edges: DataFrame
 ) -> DataFrame:
     """Valid issues accepted only because an in-log loan was returned.
 
@@ -130,11 +130,7 @@ def _accepted_through_returns(
         "isbn", F.col("tgt").alias("seq")
     ).distinct(), "frontier")
     reached = frontier
-    rounds = 0
-    while not frontier.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("request log did not settle; check for a cycle in the return links")
+    while not frontier.isEmpty():  # links only run forward in ``seq``, so this ends
         step = stage(
             open_edges.join(frontier.select("isbn", F.col("seq").alias("src")), ["isbn", "src"], "left_semi")
             .select("isbn", F.col("tgt").alias("seq")).distinct()

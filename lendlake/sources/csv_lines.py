@@ -6,8 +6,8 @@ header.  A record is comma-separated; a double-quoted field may hold commas
 and doubled quotes; an unquoted ``NULL`` is a null value.  One trailing
 carriage return is ignored.
 
-Parsing runs on the JVM with Spark SQL expressions - a quote-aware ``split``,
-a per-field pattern check and ``transform`` to unquote - so it is code-
+Parsing runs on the JVM with Spark SQL expressions - one forward pass that
+takes the fields, and ``transform`` to unquote them - so it is code-
 generated and needs no Python per row.  Every line gets an outcome; a
 rejected line carries the first reason that applies:
 
@@ -25,13 +25,12 @@ from pyspark.sql import types as T
 
 from lendlake.sources.tables import CSV_LAYOUTS, MAX_KEY_LENGTH
 
-#: Split on commas that are outside double quotes (an even number of quotes
-#: follows them up to the end of the line).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-#: A well-formed field: quoted (inner quotes doubled) or bare without quotes.
-FIELD_PATTERN = r'^("(?:[^"]|"")*"|[^,"]*)$'
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+#: One field after its comma: quoted (inner quotes doubled) or bare without
+#: quotes.  Possessive repeats neither recurse nor go back, so a field may have
+#: any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _layout_of(source_file: Column) -> Column:
@@ -75,15 +74,17 @@ def parse_lines(lines: DataFrame, layouts: dict[str, T.StructType] = CSV_LAYOUTS
     line (as uploaded) and fields (the unquoted values, null for NULL).
     """
     counts = F.create_map(*[x for name, s in layouts.items() for x in (F.lit(name), F.lit(len(s.fields)))])
-    text = F.regexp_replace("line", r"\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     parsed = (
         lines.select("source_file", "line_no", "line").distinct()
         .withColumn("layout", _layout_of(F.col("source_file")))
         .withColumn("_text", text)
-        .withColumn("_tokens", F.split("_text", FIELD_SPLIT, -1))
+        .withColumn("_tokens", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), F.lit(1)))
         .withColumn("fields", F.transform("_tokens", _unquote))
     )
-    well_formed = F.forall("_tokens", lambda t: t.rlike(FIELD_PATTERN))
+    # The line is well formed if its fields and their commas are all there is.
+    covered = F.length(F.array_join("_tokens", ",")) + F.when(F.size("_tokens") > 0, 0).otherwise(-1)
+    well_formed = covered == F.length("_text")
     key = F.col("fields")[0]
     dates_ok, money_ok = F.lit(True), F.lit(True)
     for name, schema in layouts.items():

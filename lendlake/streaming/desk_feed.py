@@ -29,7 +29,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import utc_hour_start
@@ -53,6 +55,17 @@ def desk_request_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Streaming DataFrame over a stored table: one Parquet file or a folder of part files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    reader = spark.readStream.schema(schema)
+    if files.getFileStatus(location).isDirectory():  # raises if there is no such path
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -75,7 +88,9 @@ def _read_deltas(
     batch (the batch id is a partition column, so the bounds prune folders)."""
     try:
         df = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/{name}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(before))

@@ -15,6 +15,10 @@ TABLES = (
 )
 
 
+#: Python workers import the library from where the tests do.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

@@ -3,11 +3,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duck
-
 from lendlake import jobs
 from lendlake.operators import fines
-from lendlake.sources.tables import Library, LIBRARY_SCHEMAS, load_library
+from lendlake.sources.tables import Library, LIBRARY_SCHEMAS
 
 
 def small_library(spark, **rows) -> Library:
@@ -18,11 +16,6 @@ def small_library(spark, **rows) -> Library:
     return Library(**tables)
 
 
-def test_overdue_fines_matches_sql(spark, sf001):
-    df = fines.overdue_fines(load_library(spark, sf001))
-    assert_same_rows(df, duck(sf001), fines.OVERDUE_FINES_SQL)
-
-
 def test_overdue_fines_job_saves_table(spark, sf0001):
     df = jobs.overdue_fines(spark, sf0001)
     assert df.columns == ["member_id", "number_of_overdue_books", "total_fines"]

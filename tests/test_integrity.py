@@ -10,7 +10,7 @@ from lendlake.sources.tables import load_library
 
 def test_constrained_tables_are_clean(spark, odd):
     lib = load_library(spark, odd)
-    _, clean = integrity.constrain_library(lib)
+    _, clean, _ = integrity.constrain_library(lib)
     for name, df in clean.as_dict().items():
         key = df.columns[0]
         counts = Counter(r[0] for r in df.select(key).collect())
