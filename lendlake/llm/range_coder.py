@@ -84,17 +84,17 @@ def encode(ids: np.ndarray, table: Frequencies) -> tuple[np.ndarray, np.ndarray,
     """Code words of all blocks end to end, the number of words and the checksum of each block."""
     lanes = -(-len(ids) // BLOCK)
     steps = min(BLOCK, len(ids))
-    place = np.zeros(table.ids[-1] + 1, np.int64)
+    place = np.zeros(table.ids[-1] + 1, np.int32)
     place[table.ids] = np.arange(len(table.ids))
-    padded = np.zeros(lanes * BLOCK, np.int64)
+    padded = np.zeros(lanes * BLOCK, np.int32)
     padded[: len(ids)] = place[ids]
-    columns = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
+    columns = padded.reshape(lanes, BLOCK).T
     model, used = _Model(lanes), np.zeros(lanes, np.int64)
     out = np.zeros((lanes, BLOCK + 4), np.uint32)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     every = np.arange(lanes)
     for step in range(steps):
-        now = columns[step]
+        now = columns[step].astype(np.int64)
         guess2, guess1, share2, share1 = model.predict()
         two = now == guess2
         one = (now == guess1) & ~two
@@ -137,7 +137,7 @@ def decode(words: np.ndarray, used: np.ndarray, sums: np.ndarray, total: int, ta
     code = words[at] << _WORD | words[at + 1]
     at = at + 2
     size = np.full(lanes, 2**64 - 1, np.uint64)
-    columns = np.zeros((BLOCK, lanes), np.int64)
+    columns = np.zeros((BLOCK, lanes), np.int32)
     for step in range(steps):
         guess2, guess1, share2, share1 = model.predict()
         both = share2 + share1

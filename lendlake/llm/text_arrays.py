@@ -18,7 +18,7 @@ import pyarrow as pa
 
 #: Space and the control characters tab to carriage return part words.
 SPACES = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 PIECE_ROWS = 1 << 15
 _LONG_WORD = 256
 _K1 = np.uint64(0x9E3779B97F4A7C15)

@@ -16,9 +16,11 @@ from tokenizers import Tokenizer
 from lendlake.llm.text_arrays import Words, byte_class, spread, utf8
 
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBER = 2_000_000
+REMEMBER = 1_500_000
 #: Pieces that are encoded in one go.
 ROW = 2000
+#: Rows whose results are held as objects at a time.
+ROWS = 8
 _BLANK = byte_class(b" \t\n\r")
 _INK = byte_class(bytes(range(0x21, 0x7F)))
 #: First bytes of two-byte letters; no white space begins with them.
@@ -44,8 +46,9 @@ class UnitEncoder:
         order = np.argsort(~joinable, kind="stable")
         texts, n = [texts[i] for i in order], int(joinable.sum())
         rows = [b"".join(texts[a : min(a + ROW, n)]) for a in range(0, n, ROW)] + texts[n:]
-        encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([r.decode() for r in rows], add_special_tokens=False)]
-        ids = np.concatenate(encoded)
+        ids = np.concatenate([
+            np.array(e.ids, np.uint32) for a in range(0, len(rows), ROWS)
+            for e in self.tokenizer.encode_batch_fast([r.decode() for r in rows[a : a + ROWS]], add_special_tokens=False)])
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(t) for t in texts])) + 1
         if self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)])
