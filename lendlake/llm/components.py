@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest chain.  Each
     round is written to the shared folder, which cuts the lineage.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = stage(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     by_u = Window.partitionBy("u")
     before = None
     while True:
