@@ -9,7 +9,7 @@ result DataFrame without collecting it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import (
@@ -481,18 +481,32 @@ def append_circulation_imports(spark: SparkSession, tables_dir: str) -> DataFram
     return outcomes
 
 
+def insert_library_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert uploaded rows of all layouts; writes the next tables and the refused rows with their reason."""
+    parsed = save_table(_parsed_uploads(spark, tables_dir), out := _out(spark, "insert_library_uploads"), "parsed_lines")
+    outcomes, after = imports.insert_uploads(load_library(spark, tables_dir), parsed)
+    save_tables(after.as_dict(), f"{out}/tables")
+    refused = outcomes.where("outcome <> 'inserted'")
+    save_table(refused.join(parsed.select("source_file", "line_no", "line"), ["source_file", "line_no"]), out, "refused")
+    return outcomes
+
+
 def export_library_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six library tables as CSV folders; returns records per table."""
     lib = load_library(spark, tables_dir)
     out = _out(spark, "export_library_csv")
+    written = []
     for name, df in lib.as_dict().items():
-        csv_export.write_csv(df, LIBRARY_SCHEMAS[name], f"{out}/{name}")
-    return tables.scan_tables(spark, tables_dir, list(LIBRARY_SCHEMAS)).select("table_name", F.col("rows").alias("records"))
+        seen = Observation(name)
+        csv_export.write_csv(df.observe(seen, F.count(F.lit(1)).alias("records")), LIBRARY_SCHEMAS[name], f"{out}/{name}")
+        written.append((name, seen.get["records"]))
+    return spark.createDataFrame(written, "table_name string, records long")
 
 
 def scan_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row and column counts of every table after a schema check."""
-    return tables.scan_tables(spark, tables_dir)
+    """Row and column counts of every table after a schema check; saves them with checksums."""
+    found = save_table(tables.scan_tables(spark, tables_dir), _out(spark, "scan_tables"), "checksums")
+    return found.select("table_name", "rows", "columns")
 
 
 # --- streams over the desk feed ---------------------------------------------------
@@ -548,3 +562,14 @@ def book_copy_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     lib = load_library(spark, tables_dir)
     applied = circulation.apply_desk_requests(lib, read_table(spark, tables_dir, "desk_requests"))
     return circulation.book_copy_demand(applied.outcomes)
+
+
+def branch_daily_desk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Desk requests per branch, day, hour and outcome, to staff the desks at peak hours."""
+    lib, log = load_library(spark, tables_dir), read_table(spark, tables_dir, "desk_requests")
+    return circulation.branch_desk_load(lib, log, circulation.apply_desk_requests(lib, log).outcomes)
+
+
+def member_overdue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's overdue episodes with days and fine, for fair-use reviews."""
+    return fines.member_overdue_history(load_library(spark, tables_dir))

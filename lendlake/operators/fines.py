@@ -24,6 +24,7 @@ from lendlake.functions.dates import (
     LOAN_DAYS,
     REPORT_AS_OF,
     age_days,
+    date_lit,
     fine_amount,
     money_total,
     overdue_cutoff,
@@ -134,3 +135,42 @@ WITH l AS (
 SELECT bucket, COUNT(*) AS loan_count, 100.0 * COUNT(*) / SUM(COUNT(*)) OVER () AS loan_pct
 FROM l GROUP BY bucket
 """
+
+
+def member_overdue_history(
+    lib: Library, as_of: dt.date | str = REPORT_AS_OF, loan_days: int = LOAN_DAYS,
+    daily_fine: Decimal = DAILY_FINE,
+) -> DataFrame:
+    """Each member's overdue episodes: runs of days on which a loan of theirs was overdue.
+
+    A loan is overdue from the day after its period up to its first dated
+    return, or up to ``as_of`` if no return names it.  Loans with undated
+    returns alone have no known end and are left out.  ``fine`` adds up all
+    overdue loans of each day.
+
+    Loans are first combined by member and first overdue day.  What is sorted
+    for a member is bounded by the calendar, however many loans there are.
+    """
+    returned = lib.returns.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
+        F.min("return_date").alias("returned"), F.lit(True).alias("named"))
+    known = lib.members.select(F.col("member_id").alias("issued_member_id")).distinct()
+    late = (
+        lib.loans.select("issued_id", "issued_member_id", "issued_date")
+        .join(returned, "issued_id", "left").join(known, "issued_member_id", "left_semi")
+        .select(
+            F.col("issued_member_id").alias("member_id"), F.date_add("issued_date", loan_days + 1).alias("start_date"),
+            F.when(F.col("named"), F.col("returned")).otherwise(date_lit(as_of)).alias("end_date"))
+        .where(F.col("end_date") >= F.col("start_date"))
+    )
+    starts = late.groupBy("member_id", "start_date").agg(
+        F.max("end_date").alias("end_date"),
+        F.sum(F.datediff("end_date", "start_date").cast("long") + 1).cast("decimal(20,0)").alias("loan_days"))
+    by_day = Window.partitionBy("member_id").orderBy("start_date")
+    before = F.max("end_date").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_date") > F.date_add("before", 1), F.lit(True)).cast("int")
+    episodes = starts.withColumn("before", before).withColumn("opens", opens).withColumn("episode", F.sum("opens").over(by_day))
+    return episodes.groupBy("member_id", "episode").agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), F.sum("loan_days").alias("loan_days"),
+    ).select(
+        "member_id", "start_date", "end_date", (F.datediff("end_date", "start_date") + 1).alias("days"),
+        (F.col("loan_days") * F.lit(daily_fine).cast("decimal(4,2)")).cast("decimal(38,2)").alias("fine"))

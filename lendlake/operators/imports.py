@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.mutations import add_column
+from lendlake.session import stage
 from lendlake.sources.csv_lines import typed_rows
-from lendlake.sources.tables import BOOKS, ISSUED_STATUS, MEMBERS, RETURN_STATUS, RETURN_STATUS_ORIGINAL, Library
+from lendlake.sources.tables import (
+    BOOKS, CSV_LAYOUTS, FOREIGN_KEYS, ISSUED_STATUS, MEMBERS, PRIMARY_KEYS, RETURN_STATUS, RETURN_STATUS_ORIGINAL, Library,
+)
+
+#: Parents before the tables that refer to them.
+INSERT_ORDER = ("branch", "employees", "members", "books", "issued_status", "return_status")
 
 
 def _origin() -> F.Column:
@@ -107,3 +113,49 @@ def append_circulation_imports(lib: Library, parsed: DataFrame) -> tuple[DataFra
                 new_rows = add_column(new_rows, c)
         appended[target] = table.select(*columns).unionByName(new_rows.select(*columns))
     return reduce(DataFrame.unionByName, outcomes), appended["issued_status"], appended["return_status"]
+
+
+def _present(table: DataFrame, column: str, rows: DataFrame, wanted: str, flag: str) -> DataFrame:
+    """The values of ``rows[wanted]`` that ``table[column]`` holds, each once, with a true ``flag``."""
+    asked = rows.select(F.col(wanted)).distinct()
+    held = table.select(F.col(column).alias(wanted)).join(asked, wanted, "left_semi")
+    return held.distinct().withColumn(flag, F.lit(True))
+
+
+def insert_uploads(lib: Library, parsed: DataFrame) -> tuple[DataFrame, Library]:
+    """Insert uploaded rows of all layouts, refusing each that breaks a primary or foreign key.
+
+    Rows count in the order of (source_file, line_no).  A refused row leaves
+    its key free, and rows that refer to it are refused in turn.  Returns
+    ``(outcomes, next_library)``; outcomes have source_file, line_no, target,
+    key_value, outcome (``inserted``, ``duplicate_key``, ``unknown_reference``)
+    and the broken foreign key's constraint_name.
+    """
+    outcomes = []
+    for name in INSERT_ORDER:
+        table, key = getattr(lib, name), PRIMARY_KEYS[name]
+        rows = typed_rows(parsed, name, with_origin=True)
+        checked = rows.join(_present(table, key, rows, key, "_stored"), key, "left")
+        broken = [F.lit(None).cast("string")]
+        for fk in (fk for fk in FOREIGN_KEYS if fk.child == name):
+            parents = _present(getattr(lib, fk.parent), fk.parent_col, rows, fk.child_col, fk.name)
+            checked = checked.join(parents, fk.child_col, "left")
+            broken.append(F.when(F.col(fk.child_col).isNotNull() & F.col(fk.name).isNull(), F.lit(fk.name)))
+        checked = checked.withColumn("_broken", F.coalesce(*broken))
+        first = checked.where("_stored is null and _broken is null").groupBy(key).agg(F.min(_origin()).alias("_first"))
+        taken = F.col("_stored").isNotNull() | F.coalesce(_origin() > F.col("_first"), F.lit(False))
+        decided = stage(
+            checked.join(first, key, "left").withColumn(
+                "outcome",
+                F.when(taken, F.lit("duplicate_key")).when(F.col("_broken").isNotNull(), F.lit("unknown_reference"))
+                .otherwise(F.lit("inserted")),
+            ).select("source_file", "line_no", *CSV_LAYOUTS[name].fieldNames(), "outcome", "_broken"),
+            f"uploaded-{name}",
+        )
+        inserted = decided.where(F.col("outcome") == F.lit("inserted")).select(*CSV_LAYOUTS[name].fieldNames())
+        lib = lib.replace(**{name: table.unionByName(inserted, allowMissingColumns=True)})
+        outcomes.append(decided.select(
+            "source_file", "line_no", F.lit(name).alias("target"), F.col(key).alias("key_value"), "outcome",
+            F.when(F.col("outcome") == F.lit("unknown_reference"), F.col("_broken")).alias("constraint_name"),
+        ))
+    return reduce(DataFrame.unionByName, outcomes), lib

@@ -441,6 +441,32 @@ def book_copy_demand(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def branch_desk_load(lib: Library, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Requests per branch, UTC day and hour of the request, and outcome.
+
+    A request belongs to the branch of its employee.  A return request has the
+    employee of the loan it names, if that loan was there by then: stored
+    before, or issued earlier in the log.
+    """
+    asked = dedupe_requests(requests).select("seq", F.col("issued_emp_id").alias("own_emp"))
+    done = outcomes.select("seq", "op", "issued_id", "outcome", "requested_at").join(asked, "seq")
+    named = done.where(F.col("op") == F.lit(RETURN)).select("issued_id").distinct()
+    stored = lib.issued_status.join(named, "issued_id", "left_semi").select(
+        "issued_id", F.lit(None).cast("long").alias("since"), F.col("issued_emp_id").alias("loan_emp"))
+    new = done.where(F.col("outcome") == F.lit("issued")).select(
+        "issued_id", F.col("seq").alias("since"), F.col("own_emp").alias("loan_emp"))
+    loans = stored.unionByName(new).groupBy("issued_id").agg(F.min(F.struct("since", "loan_emp")).alias("loan"))
+    there = F.col("loan.since").isNull() | (F.col("loan.since") < F.col("seq"))
+    employee = F.when(F.col("op") == F.lit(RETURN), F.when(there, F.col("loan.loan_emp"))).otherwise(F.col("own_emp"))
+    hour = F.pmod(F.floor(F.unix_micros("requested_at") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    per_employee = done.join(loans, "issued_id", "left").groupBy(
+        employee.alias("emp_id"), utc_date("requested_at").alias("day"), hour.alias("hour"), "outcome",
+    ).agg(F.count(F.lit(1)).alias("requests"))
+    branches = lib.employees.groupBy("emp_id").agg(F.min("branch_id").alias("branch_id"))
+    return per_employee.join(branches, "emp_id", "left").groupBy("branch_id", "day", "hour", "outcome").agg(
+        F.sum("requests").alias("requests"))
+
+
 _FIRST_DELIVERY_SQL = """
 r AS (SELECT * FROM desk_requests QUALIFY ROW_NUMBER() OVER (PARTITION BY seq ORDER BY received_at) = 1)"""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.session import stage
-from lendlake.sources.tables import LIBRARY_SCHEMAS
+from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS
 
 CORRUPT = "_corrupt_record"
 
@@ -35,9 +35,24 @@ def _reader(spark: SparkSession, schema: T.StructType):
     )
 
 
+def stored_layout(spark: SparkSession, path: str, table: str) -> T.StructType:
+    """The layout that the files' header names: the table's own, or the original one with fewer columns."""
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    for layout in (LIBRARY_SCHEMAS[table], CSV_LAYOUTS[table]):
+        if layout.fieldNames() == header:
+            return layout
+    raise ValueError(f"the header of {path} fits no layout of {table}: {header}")
+
+
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed rows of a library table's CSV files; fails on a malformed record."""
-    return _reader(spark, LIBRARY_SCHEMAS[table]).option("mode", "FAILFAST").csv(path)
+    """Typed rows of a library table's CSV files; fails on a malformed record.
+
+    Columns that the original layout lacks are null.
+    """
+    schema = LIBRARY_SCHEMAS[table]
+    rows = _reader(spark, stored_layout(spark, path, table)).option("mode", "FAILFAST").csv(path)
+    return rows.select(*[
+        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_csv_with_rejects(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:

@@ -209,9 +209,10 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 
 
 def scan_tables(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Row and column counts of every declared table, after checking each
-    stored schema against the declared one (a mismatch fails the job, it is
-    never cast away).  The counts run as one job over all tables."""
+    """Rows, columns and a checksum of every declared table, after checking
+    each stored schema against the declared one (a mismatch fails the job, it
+    is never cast away).  The checksum covers every value, so a table that
+    can't be read in full fails too; it does not depend on the rows' order."""
     from functools import reduce
 
     from pyspark.sql import functions as F
@@ -220,9 +221,8 @@ def scan_tables(spark: SparkSession, tables_dir: str, names: list[str] | None =
     for name in names or list(DECLARED_SCHEMAS):
         df = read_table(spark, tables_dir, name)
         check_schema(df.schema, DECLARED_SCHEMAS[name], name)
-        frames.append(df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns")
-        ))
+        totals = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("checksum"))
+        frames.append(totals.select(F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"), "checksum"))
     return reduce(DataFrame.unionByName, frames)
 
 
