@@ -20,6 +20,8 @@ from lendlake.session import new_output_dir, stage
 
 #: Share of a text's n-grams that its language must know.
 LEAST_SCORE = 0.3
+#: Share of their five-word shingles that two texts have in common if they count as copies.
+LEAST_OVERLAP = 0.8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return keep_one_of_each_group(docs)
+    return keep_one_of_each_group(docs, similarity=LEAST_OVERLAP)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

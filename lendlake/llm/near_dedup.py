@@ -8,7 +8,7 @@ table.  Here ``m`` left and ``m`` right collections of minhashes are drawn,
 and every (left, right) pair is a table key, so the number of minhashes grows
 with the square root of the number of tables.  Two documents meet if one left
 and one right collection agree, which a linked pair misses with a probability
-below 0.001 at the default settings.
+below 0.002 at any similarity.
 
 Texts with equal shingle sets are collapsed first.  Documents that meet in a
 table belong to one family.  Inside a family all links are then confirmed on
@@ -24,7 +24,9 @@ have an empty set and are linked with nothing.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ from lendlake.llm.text_arrays import LOWER, find_words, mix, pieces, utf8
 from lendlake.session import stage
 
 SHINGLE = 5
-#: Collections on each side, and minhashes in each of them.
-SIDES, DEPTH = 14, 5
+#: Collections of minhashes on each side.
+SIDES = 14
+#: Least chance that two linked documents agree in one collection; it sets how many minhashes a collection has.
+AGREE = 0.4
 #: Documents of one family that are compared in one step, a side.
 TILE = 1024
 #: Documents whose families are handed to one task call.
@@ -46,7 +50,6 @@ BIN = 200
 FILTER_BITS = 26
 #: Shingle identities keep 48 bits, so that a document's number fits beside them in one sortable word.
 _ID_BITS = 16
-_FACTORS = np.random.default_rng(20240501).integers(1, 2**63, 2 * SIDES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,19 +71,25 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64(2 ** (64 - _ID_BITS) - 1), first
 
 
-def minhash_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+def collection_depth(similarity: float) -> int:
+    """How many minhashes a collection may combine if documents of this similarity are to meet."""
+    return max(1, int(math.log(AGREE) / math.log(similarity))) if similarity < 1 else 8
+
+
+def minhash_keys(values: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
     """One key for each text (none of them empty) and collection: left ones, then right ones."""
     spots = first[:-1]
+    factors = np.random.default_rng(20240501).integers(1, 2**63, (2 * SIDES, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.empty((len(spots), 2 * SIDES), np.uint64)
     for c in range(2 * SIDES):
         key = np.full(len(spots), c, np.uint64)
-        for factor in _FACTORS[c * DEPTH : (c + 1) * DEPTH]:
+        for factor in factors[c]:
             key = mix(key, np.minimum.reduceat(values * factor, spots))
         out[:, c] = key
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         values, first = shingle_sets(piece.column("text"))
         sizes = np.diff(first)
@@ -91,7 +100,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node[i] = int.from_bytes(digest, "little", signed=True)
         left, right = [None] * piece.num_rows, [None] * piece.num_rows
         if len(full):
-            keys = minhash_keys(values, np.append(first[full], len(values)))
+            keys = minhash_keys(values, np.append(first[full], len(values)), depth)
             for i, a, b in zip(full, keys[:, :SIDES].astype("<i8"), (keys[:, SIDES:] >> np.uint64(32)).astype("<u4").view("<i4"), strict=True):
                 left[i], right[i] = a, b
         yield pa.RecordBatch.from_pydict({
@@ -174,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataF
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     sketches = stage(
-        rows.mapInArrow(_sketch, f"doc_id {doc_id}, row long, n_shingles long, node long, left array<long>, right array<int>"), "sketches"
+        rows.mapInArrow(partial(_sketch, depth=collection_depth(similarity)), f"doc_id {doc_id}, row long, n_shingles long, node long, left array<long>, right array<int>"), "sketches"
     )
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("row").alias("row"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))

@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from lendlake.llm.components import connected_components
 from lendlake.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from lendlake.llm.substring_dedup import remove_repeated_passages
@@ -46,18 +48,19 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicate_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_match_all_pairs(spark, percent):
     rows = [r for r in made_up_texts() if r[0] is not None]
     base = made_up_texts()[7][1].split()
     rows += [(100 + i, " ".join(base[: 380 - 8 * i])) for i in range(8)]  # a chain in which only neighbours are alike
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     smallest = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
     want = Counter((rows[i][0], len(sets[i]), smallest[group[i]]) for i in range(len(rows)))
-    found = near_duplicate_groups(spark.createDataFrame(rows, SHAPE))
+    found = near_duplicate_groups(spark.createDataFrame(rows, SHAPE), similarity=percent / 100)
     assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == want
 
 
