@@ -8,6 +8,7 @@ neighbours, so each distinct piece is encoded once and its ids are reused.
 from __future__ import annotations
 
 import functools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,10 @@ from lendlake.llm.text_arrays import Words, byte_class, spread, utf8
 
 #: Distinct pieces a worker remembers before it starts afresh.
 REMEMBER = 1_500_000
-#: Pieces that are encoded in one go.
-ROW = 2000
+#: Pieces that are joined into one text for the tokenizer, which slows down on longer ones.
+ROW = 40
 #: Rows whose results are held as objects at a time.
-ROWS = 8
+ROWS = 400
 _BLANK = byte_class(b" \t\n\r")
 _INK = byte_class(bytes(range(0x21, 0x7F)))
 #: First bytes of two-byte letters; no white space begins with them.
@@ -42,7 +43,7 @@ class UnitEncoder:
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _learn(self, keys: np.ndarray, texts: list[bytes], joinable: np.ndarray) -> None:
-        """Encode new pieces; those that can stand next to each other go in long rows, which is faster."""
+        """Encode new pieces; those that can stand next to each other go in rows, which is faster."""
         order = np.argsort(~joinable, kind="stable")
         texts, n = [texts[i] for i in order], int(joinable.sum())
         rows = [b"".join(texts[a : min(a + ROW, n)]) for a in range(0, n, ROW)] + texts[n:]
@@ -91,5 +92,9 @@ class UnitEncoder:
 
 @functools.cache
 def encoder(tokenizer_file: str) -> UnitEncoder:
-    """One encoder for each worker process, which keeps what it has learnt between tasks."""
+    """One encoder for each worker process, which keeps what it has learnt between tasks.
+
+    A task has one core, so the tokenizer's own threads are turned off unless the caller has set them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return UnitEncoder(tokenizer_file)
