@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lendlake.session import stage
 
 #: Documents that one task moves at a time.
-BLOCK = 20_000
+BLOCK = 4_000
 #: Documents of all sizes that a block leaves open, to even out the total at the end.
 SPARED = 12
 #: No source is taken more often than this.
