@@ -2,12 +2,17 @@ r"""Personal data in text, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Hiding them is not enough where other words reveal them: if a name
-or place stands next to one address and hardly anywhere else, a reader can
-guess the address from it.  Corpus counts measure this.  For a protected value
-``v`` and a term ``t`` near it, the share of documents with ``t`` that have
-``v`` beside it estimates how likely ``v`` is, given ``t``.  A term that leaves
-less than ``bits`` of uncertainty, with ``support`` different surroundings as
-evidence, is reported as a span of kind ``term``.
+or place stands in the documents with one address and hardly anywhere else, a
+reader can guess the address from it.  Corpus counts measure this.  For a
+protected value ``v`` and a term ``t``, the share of documents with ``t`` that
+hold ``v`` estimates how likely ``v`` is, given ``t``.  A term that leaves less
+than ``bits`` of uncertainty, with ``support`` different surroundings as
+evidence, is reported as a span of kind ``term`` wherever it stands in the
+documents that hold ``v``.  Common words have a low share, so no length is asked.
+
+Terms are words.  Scripts written without spaces have no word borders to go by;
+there every two neighbouring characters are a term, and those that overlap are
+reported as one span.
 
 All steps are DataFrame expressions.  Patterns use possessive repeats, which
 neither recurse nor rescan, so long runs of word characters stay cheap.
@@ -33,17 +38,26 @@ PATTERNS = {
 #: What a text must contain for a pattern to be tried.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = (*PATTERNS, "term")
-TERM = r"\p{L}{4,}+"
-#: Characters on each side of a value in which terms count as near.
+_JOINED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Characters of scripts without spaces between words, and of all others.
+DENSE = rf"[\p{{L}}\p{{M}}&&[{_JOINED}]]"
+SPACED = rf"[\p{{L}}\p{{M}}&&[^{_JOINED}]]"
+#: The first group is the term; of dense scripts, one character is passed at a time.
+TERM = rf"(?=({SPACED}++|{DENSE}{{2}}|(?<!{DENSE}){DENSE}))(?:{SPACED}++|{DENSE})"
+_BEGIN = rf"(?:(?<!{SPACED})(?={SPACED})|(?<!{DENSE})(?={DENSE}))"
+_END = rf"(?:(?<={SPACED})(?!{SPACED})|(?<={DENSE})(?!{DENSE}))"
+#: Characters on each side of a value that count as its surroundings.
 NEAR = 40
+#: Terms on each side of a term that count as its surroundings.
+BESIDE = 5
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 SPAN = "struct<kind:string,start:long,end:long,value:string>"
 _FOUND = "array<struct<start:long,end:long,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of every match, left to right without overlaps."""
-    split = F.lit(rf"\G((?s:.*?))({pattern})")
+    split = F.concat(F.lit(r"\G((?s:.*?))("), pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(")"))
     parts = F.arrays_zip(
         F.regexp_extract_all(text, split, F.lit(1)).alias("gap"), F.regexp_extract_all(text, split, F.lit(2)).alias("value"))
 
@@ -100,27 +114,54 @@ def _near_from(span: Column) -> Column:
     return F.greatest(span["start"] - NEAR, F.lit(0)).cast("int")
 
 
+def terms_of(text: Column) -> Column:
+    """All terms in order, as written; those inside an e-mail address are part of it and left out."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], "@")).otherwise(text)
+    return F.regexp_extract_all(plain, F.lit(TERM), F.lit(1))
+
+
+def _places(text: Column, terms: Column, spans: Column) -> Column:
+    """Spans of ``terms``, given in lower case, outside the e-mail addresses among ``spans``."""
+    forms = F.filter(F.array_distinct(terms_of(text)), lambda w: F.array_contains(terms, F.lower(w)))
+    any_of = F.concat(F.lit("(?:"), F.array_join(forms, "|"), F.lit(")"))
+    pattern = F.concat(F.lit(f"(?:(?={DENSE}{{2}})(?="), any_of, F.lit(f"){DENSE})++{DENSE}|{_BEGIN}"), any_of, F.lit(_END))
+    emails = F.filter(spans, lambda s: s["kind"] == "email")
+    outside = F.filter(matches(text, pattern), lambda m: ~F.exists(emails, lambda s: (m["start"] < s["end"]) & (s["start"] < m["end"])))
+    found = F.transform(outside, lambda m: F.struct(
+        F.lit("term").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value")))
+    return F.when(F.size(forms) > 0, found)
+
+
 def find_personal_data(docs: DataFrame, *, bits: float = 1.0, support: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and ``spans`` of kind, start, end and value, by kind, then start."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
-    from_ = _near_from(F.col("span"))
     around = F.transform("spans", lambda s: F.substring(F.col("text"), _near_from(s) + 1, (s["end"] - _near_from(s) + NEAR).cast("int")))
-    held = stage(rows.withColumn("spans", known_forms(F.col("text"))).select("doc_id", "row", "spans", around.alias("around")), "personal")
+    held = stage(rows.withColumn("spans", known_forms(F.col("text"))).select(
+        "doc_id", "row", "spans", around.alias("around"), F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal")
     near = held.select("row", F.explode(F.arrays_zip("spans", "around")).alias("m")).select(
-        "row", F.col("m.spans").alias("span"), F.col("m.around").alias("around")).distinct()
-    terms = near.select("row", "span", "around", F.explode(matches(F.col("around"), TERM)).alias("term")).select(
-        "row", F.concat_ws(":", "span.kind", "span.value").alias("protected"), F.lower("term.value").alias("term"), "around",
-        (from_ + F.col("term.start")).alias("start"), (from_ + F.col("term.end")).alias("end"), "span").where(
-        (F.col("end") <= F.col("span.start")) | (F.col("start") >= F.col("span.end")))
-    together = terms.groupBy("protected", "term").agg(
-        F.countDistinct("row").alias("both"), F.countDistinct("around").alias("surroundings")).where(F.col("surroundings") >= support)
-    everywhere = rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy(
+        "row", F.concat_ws(":", "m.spans.kind", "m.spans.value").alias("protected"), F.col("m.around").alias("around"))
+    # A value seen fewer than ``support`` times has no evidence for any term.
+    often = near.groupBy("protected").agg(F.count("*").alias("n")).where(F.col("n") >= support).select("protected")
+    near = stage(near.join(often, "protected"), "values")
+    values = near.groupBy("row", "protected").agg(F.min(F.xxhash64("around")).alias("beside"))
+    beside = near.select("protected", "around", F.explode(F.array_distinct(F.transform(terms_of(F.col("around")), F.lower))).alias("term")).groupBy(
+        "protected", "term").agg(F.countDistinct("around").alias("surroundings"))
+    texts = held.where("text is not null").dropDuplicates(["row"]).join(values.select("row").distinct(), "row", "left_semi").select(
+        "row", F.transform(terms_of(F.col("text")), F.lower).alias("terms"))
+    # Each term with the terms around it: copies of a passage are no further evidence.
+    placed = texts.select("row", F.explode(F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), F.xxhash64(F.slice("terms", F.greatest(i - BESIDE + 1, F.lit(1)), 2 * BESIDE + 1)).alias("place")))).alias("t"))
+    terms = placed.groupBy("row", F.col("t.term").alias("term")).agg(F.min("t.place").alias("place"))
+    together = terms.join(values, "row").groupBy("protected", "term").agg(
+        F.count("*").alias("both"), F.countDistinct("beside", "place").alias("places")).join(beside, ["protected", "term"], "left").where(
+        F.greatest("places", "surroundings") >= support)
+    everywhere = rows.select(F.explode(F.array_distinct(F.transform(terms_of(F.col("text")), F.lower))).alias("term")).groupBy(
         "term").agg(F.count("*").alias("documents"))
-    revealing = together.join(everywhere, "term").where(-F.log2(F.col("both") / F.col("documents")) < bits).select("protected", "term")
-    extra = terms.join(revealing, ["protected", "term"]).select("row", "start", "end", "term").distinct().groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "term"))).alias("terms"))
-    added = F.transform("terms", lambda t: F.struct(F.lit("term").alias("kind"), t["start"].alias("start"), t["end"].alias("end"), t["term"].alias("value")))
+    revealing = together.join(everywhere, "term").where(-F.log2(F.col("both") / F.col("documents")) < bits).groupBy(
+        "protected").agg(F.collect_set("term").alias("terms"))
+    extra = values.join(revealing, "protected").groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    added = F.when(F.col("terms").isNotNull(), _places(F.col("text"), F.col("terms"), F.col("spans")))
     return held.join(extra, "row", "left").select(
         "doc_id", F.concat("spans", F.coalesce(added, F.array().cast(f"array<{SPAN}>"))).alias("spans"))
 

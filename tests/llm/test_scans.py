@@ -56,6 +56,18 @@ def test_terms_that_reveal_a_value_are_reported(spark):
     assert row.t == "note first [term] writes [email] about it"
 
 
+def test_revealing_terms_are_found_in_the_whole_document(spark):
+    # The people and addresses are made up for this test.
+    far = " and so on" * 20
+    rows = [(i, f"{w} Kim said{far} to ask@x.org{far} with KIM {w}") for i, w in enumerate(["first", "second", "third", "fourth"])]
+    rows += [(10 + i, f"{w}王小明说{far} a@y.org") for i, w in enumerate(["一", "二", "三", "四"])]
+    rows += [(20 + i, f"someone said{far} to ask with first second third fourth 说") for i in range(20)]
+    found = {r.doc_id: [(s.value, s.start) for s in r.spans if s.kind == "term"] for r in find_personal_data(spark.createDataFrame(rows, SHAPE)).collect()}
+    assert found[0] == [("kim", 6), ("kim", rows[0][1].index("KIM"))]
+    assert found[10] == [("王小明说", 1)]
+    assert not any(found[20 + i] for i in range(20))
+
+
 def test_quality_votes_separate_junk_from_prose(spark):
     rng = random.Random(2)
     prose = [(i, " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(120))) for i in range(60)]
