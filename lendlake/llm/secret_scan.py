@@ -4,8 +4,10 @@ Three known forms are found by pattern: assignments to names such as
 ``password`` or ``api_key``, cloud access keys, and long hexadecimal runs.
 Other secrets are told from ordinary identifiers by two character Markov
 models.  One is trained on the strings that the patterns label as secret, the
-other on all remaining identifiers of the corpus.  A long identifier is
-reported when its log-likelihood ratio, per character, passes ``threshold``.
+other on all remaining identifiers of the corpus.  An identifier is reported
+when its log-likelihood ratio, per character, passes ``threshold``.  One of
+fewer than ``LONG`` characters needs as much evidence in total as one of that
+length, so the ratio asked for grows as strings get shorter.
 
 Spans are in code points with an exclusive end.  Nulls and empty texts have
 no spans; repeated rows are scanned one by one.
@@ -22,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.text_arrays import byte_class, find_words, pieces, utf8
-from lendlake.session import stage
 
 #: Kinds of spans, in the order in which those with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LONG = 20
 _ALPHABET = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _SIZE = len(_ALPHABET)
 _CODE = np.zeros(256, np.int64)
@@ -75,43 +76,51 @@ def log_ratio(secret: np.ndarray, every: np.ndarray) -> np.ndarray:
     return rates(secret.reshape(_SIZE, _SIZE), 50.0) - rates(ordinary, 1000.0 * single / single.sum())
 
 
+def random_strings(texts: pa.Array, ratio: np.ndarray, threshold: float) -> list[tuple[int, int, int]]:
+    """Text, start and end of every identifier that is more likely random than ordinary."""
+    data, bounds = utf8(texts)
+    words = find_words(data, bounds, _MEMBERS)
+    if not len(words.starts):
+        return []
+    code = _CODE[data]
+    total = np.append(0.0, np.cumsum(ratio[code[:-1], code[1:]]))
+    pairs = words.ends - words.starts - 1
+    chosen = np.flatnonzero((pairs > 0) & (total[words.ends - 1] - total[words.starts] >= threshold * np.maximum(pairs, LONG - 1)))
+    found = []
+    for i in chosen:
+        text = int(words.owner[i])
+        start = len(data[bounds[text] : words.starts[i]].tobytes().decode())
+        found.append((text, start, start + int(pairs[i]) + 1))
+    return found
+
+
 def find_secrets(docs: DataFrame, *, threshold: float = 1.0) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: an array of kind, start and end, by start, then kind."""
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * _SIZE * _SIZE, np.int64)
         for piece in pieces(batches):
-            spans, doubts, secrets = [], [], []
-            for text in piece.column("text").to_pylist():
-                text = text or ""
-                found = known_forms(text)
-                secrets += [text[a:b] for _, a, b in found]
-                spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                doubts.append([{"start": m.start(), "word": m[0]} for m in LONG.finditer(text)
-                               if not any(a < m.end() and m.start() < b for _, a, b in found)])
-            counts = np.concatenate([pair_counts(*utf8(pa.array(secrets, pa.string()))), pair_counts(*utf8(piece.column("text")))])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": piece.column("doc_id"),
-                "spans": pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
-                "doubts": pa.array(doubts, pa.list_(pa.struct([("start", pa.int64()), ("word", pa.string())]))),
-                "pairs": pa.array([counts] + [None] * (piece.num_rows - 1), pa.list_(pa.int64()))})
+            secrets = [text[a:b] for text in piece.column("text").to_pylist() if text for _, a, b in known_forms(text)]
+            counts += np.concatenate([pair_counts(*utf8(pa.array(secrets, pa.string()))), pair_counts(*utf8(piece.column("text")))])
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"pair": pa.array(held, pa.int64()), "n": pa.array(counts[held], pa.int64())})
 
-    labelled = stage(docs.select("doc_id", "text").mapInArrow(
-        label, f"doc_id {doc_id}, spans array<{SPAN}>, doubts array<struct<start:long,word:string>>, pairs array<long>"), "labelled")
     counts = np.zeros(2 * _SIZE * _SIZE)
-    for pair, n in labelled.select(F.posexplode("pairs")).where("col > 0").groupBy("pos").agg(F.sum("col")).collect():
+    for pair, n in docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         counts[pair] = n
     ratio = log_ratio(counts[: _SIZE * _SIZE], counts[_SIZE * _SIZE :])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column("spans").to_pylist()
-            for found, doubts in zip(spans, batch.column("doubts").to_pylist(), strict=True):
-                for doubt in doubts:
-                    code = _CODE[np.frombuffer(doubt["word"].encode(), np.uint8)]
-                    if ratio[code[:-1], code[1:]].mean() >= threshold:
-                        found.append({"kind": "random", "start": doubt["start"], "end": doubt["start"] + len(code)})
-                found.sort(key=lambda s: (s["start"], KINDS.index(s["kind"])))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "spans": pa.array(spans, batch.schema.field("spans").type)})
-
-    return labelled.select("doc_id", "spans", "doubts").mapInArrow(judge, f"doc_id {doc_id}, spans array<{SPAN}>")
+        for piece in pieces(batches):
+            spans = [known_forms(text or "") for text in piece.column("text").to_pylist()]
+            known = [list(found) for found in spans]
+            for i, start, end in random_strings(piece.column("text"), ratio, threshold):
+                if not any(a < end and start < b for _, a, b in known[i]):
+                    spans[i].append(("random", start, end))
+            rows = [[{"kind": k, "start": a, "end": b} for k, a, b in sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))] for found in spans]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": piece.column("doc_id"),
+                "spans": pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))})
+
+    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {doc_id}, spans array<{SPAN}>")

@@ -35,6 +35,17 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert not any(found[i] for i in (2, 5, 6, 8, *range(100, 150)))
 
 
+def test_short_random_strings_are_secrets_too(spark):
+    # The passwords are made up for this test.
+    rng = random.Random(3)
+    rows = [(i, f"é log in with {''.join(rng.choices(string.ascii_letters + string.digits, k=15 + i % 5))} today") for i in range(40)]
+    rows += [(100 + i, PROSE) for i in range(2_000)]
+    found = spans(find_secrets(spark.createDataFrame(rows, SHAPE)))
+    # Some strings consist mostly of frequent letters by chance.
+    assert sum(found[i] == [("random", 14, 29 + i % 5)] for i in range(40)) >= 36
+    assert not any(found[100 + i] for i in range(2_000))
+
+
 def test_personal_data_by_form(spark):
     # Addresses and numbers are made up for this test.
     rows = [(1, "😀 a@b.c_d@e.f 1.2.3.4.5.0.0.0"), (2, "+1 (234) 567-8901, 4111 1111 1111 1111 or 4111-1111-1111-1112"),
