@@ -5,7 +5,8 @@ A document with seeds is tiled against the item: the longest match that no
 tile covers yet is marked, again and again, until none of ``SEED`` words is
 left.  Matches come from rolling hashes of word runs (Karp-Rabin).  An item
 leaks if tiles cover ``coverage`` of its words, in whatever order its parts
-appear in the document.
+appear in the document, or if a single tile has ``passage`` words: so many in a
+row are a copy, however long the item is.
 
 Words are runs of letters, digits and multi-byte characters, with A-Z in
 lower case, so case, punctuation and line breaks do not hide a passage.  Items
@@ -59,14 +60,15 @@ def index_items(items: list, texts: list[str | None]) -> BenchmarkBlock:
     return BenchmarkBlock(items, words.counts, hashes[order], item[order], (at - words.first[item])[order], likely)
 
 
-def tiled_words(place: np.ndarray, match: np.ndarray) -> int:
-    """Item words that greedy tiling covers, from seeds at ``place`` of the document and ``match`` of the item."""
+def tiled_words(place: np.ndarray, match: np.ndarray) -> tuple[int, int]:
+    """Item words that greedy tiling covers, and those of the longest tile, from seeds at ``place`` of the document and ``match`` of the item."""
     order = np.lexsort((place, place - match))
     place, match = place[order], match[order]
     breaks = np.flatnonzero((np.diff(place) != 1) | (np.diff(match) != 1)) + 1
     firsts, lasts = np.append(0, breaks), np.append(breaks, len(place)) - 1
     heap = [(-(int(place[b] - place[a]) + SEED), int(place[a]), int(match[a])) for a, b in zip(firsts, lasts, strict=True)]
     heapq.heapify(heap)
+    longest = -heap[0][0]
     used_text, used_item, total = set(), set(), 0
     while heap:
         length, p, q = heapq.heappop(heap)
@@ -84,10 +86,10 @@ def tiled_words(place: np.ndarray, match: np.ndarray) -> int:
                 if i - start >= SEED:
                     heapq.heappush(heap, (start - i, p + start, q + start))
                 start = None
-    return total
+    return total, longest
 
 
-def leaks(texts: pa.Array, block: BenchmarkBlock, coverage: float) -> list[tuple[int, int, float]]:
+def leaks(texts: pa.Array, block: BenchmarkBlock, coverage: float, passage: int) -> list[tuple[int, int, float]]:
     """Text, item and covered share for every item of the block that leaks into one of the texts."""
     data, bounds = utf8(texts)
     words = find_words(LOWER[data], bounds, _TEXT)
@@ -107,8 +109,10 @@ def leaks(texts: pa.Array, block: BenchmarkBlock, coverage: float) -> list[tuple
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         place, length = block.place[seeds[a:b]], int(block.lengths[item[a]])
         most = len(np.unique(place[:, None] + np.arange(SEED)))
-        if most >= coverage * length and (share := tiled_words(at[a:b], place) / length) >= coverage:
-            found.append((int(text[a]), int(item[a]), share))
+        if most >= min(coverage * length, passage):
+            total, longest = tiled_words(at[a:b], place)
+            if total >= coverage * length or longest >= passage:
+                found.append((int(text[a]), int(item[a]), total / length))
     return found
 
 
@@ -121,7 +125,7 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkBlock]:
         yield index_items([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8, passage: int = 50) -> DataFrame:
     """``doc_id``, ``item_id`` and ``coverage`` of every benchmark item that a document holds."""
     names = [docs.schema["doc_id"], benchmark.schema["item_id"]]
     shape = f"doc_id {names[0].dataType.simpleString()}, item_id {names[1].dataType.simpleString()}, coverage double"
@@ -131,7 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
-                found = leaks(piece.column("text"), held.value, coverage)
+                found = leaks(piece.column("text"), held.value, coverage, passage)
                 ids = piece.column("doc_id").take(pa.array([t for t, _, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "item_id": pa.array([held.value.items[i] for _, i, _ in found]).cast(item_type),
@@ -143,7 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8)
     return out
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.8, passage: int = 50) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
     for block in benchmark_blocks(benchmark):
         held = docs.sparkSession.sparkContext.broadcast(block)
@@ -151,7 +155,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, *, coverage: float = 0.
         def keep(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
                 clean = np.ones(piece.num_rows, bool)
-                clean[[t for t, _, _ in leaks(piece.column("text"), held.value, coverage)]] = False
+                clean[[t for t, _, _ in leaks(piece.column("text"), held.value, coverage, passage)]] = False
                 yield piece.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

@@ -88,7 +88,7 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark items of which a document holds four fifths or more, in any order."""
+    """Benchmark items of which a document holds four fifths or more, in any order, or 50 words in a row."""
     return find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 

@@ -106,3 +106,11 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in find_leaks(docs, items).collect()) == [(1, 1, 1.0), (5, 1, 1.0), (5, 1, 1.0)]
     assert sorted(r.doc_id for r in without_leaks(docs, items).collect()) == [2, 3, 4]
     assert without_leaks(docs, items.limit(0)).count() == len(rows)
+
+
+def test_long_passages_of_longer_items_are_found(spark):
+    words = [f"q{i}" for i in range(500)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Lead. " + " ".join(words[100:450])), (2, " ".join(words[:49])), (3, " ".join(words[:50]))], SHAPE)
+    assert sorted((r.doc_id, r.coverage) for r in find_leaks(docs, items).collect()) == [(1, 0.7), (3, 0.1)]
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [2]
