@@ -1,7 +1,7 @@
 """Language identification by n-gram filters that hold a set of languages.
 
 All languages share one Bloom filter whose slots are bit masks, one bit for
-each language.  The masks found for an n-gram, taken together, name every
+each language, in as many words as the languages need.  The masks found for an n-gram, taken together, name every
 language that has it.  A text's language is the one that has most of its
 n-grams, after the share expected from false positives is taken off.
 
@@ -31,6 +31,8 @@ UNKNOWN = "und"
 GRAM = 5
 SLOT_BITS = 20
 SLOTS_PER_GRAM = 2
+#: Languages in one word of a slot; the sign bit stays free.
+WORD_BITS = 63
 #: Letters in lower case, all else but multi-byte characters as blanks.
 _LETTERS = LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -51,13 +53,11 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def learn_filter(labelled: DataFrame, *, sample: int = 1500, seen: int = 3) -> tuple[list[str], np.ndarray]:
-    """The languages by name, and the filter's slots, from rows of ``text`` and ``lang``."""
+    """The languages by name, and the filter's slots by word, from rows of ``text`` and ``lang``."""
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     names = sorted(sizes)
-    if len(names) > 63:
-        raise ValueError("one filter holds at most 63 languages")
-    masks = np.zeros(1 << SLOT_BITS, np.int64)
+    masks = np.zeros((-(-len(names) // WORD_BITS), 1 << SLOT_BITS), np.int64)
     if not names:
         return names, masks
     share = F.element_at(F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, sample / sizes[name]))]), F.col("lang"))
@@ -74,38 +74,41 @@ def learn_filter(labelled: DataFrame, *, sample: int = 1500, seen: int = 3) -> t
                     "lang": pa.array([str(lang)] * len(grams)), "gram": pa.array(grams.view(np.int64)), "n": pa.array(times, pa.int64())})
 
     grams = drawn.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    bit = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, 1 << i)]), F.col("lang")).cast("long")
+    place = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)]), F.col("lang"))
     size = 1 << SLOT_BITS
     slots = F.array(*[F.shiftrightunsigned("gram", SLOT_BITS * i + 4).bitwiseAND(F.lit(size - 1)) for i in range(SLOTS_PER_GRAM)])
-    table = grams.where(F.col("n") >= seen).select(bit.alias("bit"), F.explode(slots).alias("slot")).groupBy("slot").agg(F.bit_or("bit").alias("mask"))
-    for slot, mask in table.toPandas().itertuples(index=False):
-        masks[slot] = mask
+    table = grams.where(F.col("n") >= seen).select(place.alias("place"), F.explode(slots).alias("slot")).groupBy(
+        F.floor(F.col("place") / WORD_BITS).alias("word"), "slot").agg(F.bit_or(F.expr(f"shiftleft(1L, place % {WORD_BITS})")).alias("mask"))
+    found = table.toPandas()
+    masks[found["word"].to_numpy(np.int64), found["slot"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)
     return names, masks
 
 
 def language_scores(texts: pa.Array, names: list[str], masks: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The language of each text and its corrected share of known n-grams."""
-    scores = np.zeros((len(names), len(texts)))
+    best, scores = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf)
     if names and len(texts):
         hashes, bounds = gram_hashes(texts)
-        held = np.bitwise_and.reduce([masks[slots] for slots in _slots(hashes)])
-        total = np.diff(bounds)
+        slots, total = _slots(hashes), np.diff(bounds)
         for i in range(len(names)):
-            bit = masks.dtype.type(1 << i)
-            by_chance = np.mean((masks & bit) != 0) ** SLOTS_PER_GRAM
+            word, bit = masks[i // WORD_BITS], masks.dtype.type(1 << i % WORD_BITS)
+            if i % WORD_BITS == 0:
+                held = np.bitwise_and.reduce([word[s] for s in slots])
+            by_chance = np.mean((word & bit) != 0) ** SLOTS_PER_GRAM
             hits = np.add.reduceat(((held & bit) != 0).astype(np.int32), bounds[:-1])
-            scores[i] = (hits / total - by_chance) / (1 - by_chance)
+            score = (hits / total - by_chance) / (1 - by_chance)
+            better = score > scores
+            best[better], scores[better] = i, score[better]
     lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-    best = scores.argmax(axis=0) if names else np.zeros(len(texts), int)
     known = lettered & bool(names)
     found = [names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-    return found, np.where(known, np.clip(scores[best, np.arange(len(texts))], 0, 1), 0.0) if names else np.zeros(len(texts))
+    return found, np.where(known, np.clip(scores, 0, 1), 0.0)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, **training) -> DataFrame:
     """The rows of ``docs`` with ``lang_pred`` and ``score`` (0 to 1); only their text is looked at."""
     names, masks = learn_filter(labelled, **training)
-    masks = masks.astype(np.min_scalar_type(1 << len(names)))
+    masks = masks.astype(np.min_scalar_type(1 << min(len(names), WORD_BITS)))
     held = docs.sparkSession.sparkContext.broadcast((names, masks))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

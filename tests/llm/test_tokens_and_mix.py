@@ -90,3 +90,12 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert sorted((r.key, r.copies) for r in found) == sorted((r.key, r.copies) for r in again)
     assert take_mix(docs).count() == sum(r.copies for r in found)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_more_languages_than_one_word_has_bits(spark):
+    # The languages are made up for this test: each has words of its own.
+    rng = random.Random(5)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)] for i in range(130)}
+    known = spark.createDataFrame([(" ".join(rng.choices(own, k=100)), lang) for lang, own in words.items()], "text string, lang string")
+    docs = spark.createDataFrame([(lang, " ".join(rng.choices(own, k=30))) for lang, own in words.items()], "doc_id string, text string")
+    assert all(r.lang_pred == r.doc_id and r.score > 0.3 for r in identify_languages(docs, known).collect())
