@@ -8,7 +8,8 @@ n-grams, after the share expected from false positives is taken off.
 The filter learns from labelled texts.  It takes about ``sample`` of them for
 each language, drawn by a hash of the text, which bounds the training; all
 texts are then classified as a whole.  An n-gram belongs to a language if the
-sample holds it ``seen`` times or more.
+sample holds it ``seen`` times or more.  A language with little text needs
+fewer: one occurrence, and one more for every ``SEEN_BYTES`` of its sample.
 
 Texts that are null or have no letter get ``und`` and the score 0, as do all
 texts if nothing was labelled.  Ties go to the first language by name.
@@ -31,6 +32,7 @@ UNKNOWN = "und"
 GRAM = 5
 SLOT_BITS = 20
 SLOTS_PER_GRAM = 2
+SEEN_BYTES = 100_000
 #: Languages in one word of a slot; the sign bit stays free.
 WORD_BITS = 63
 #: Letters in lower case, all else but multi-byte characters as blanks.
@@ -55,12 +57,14 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 def learn_filter(labelled: DataFrame, *, sample: int = 1500, seen: int = 3) -> tuple[list[str], np.ndarray]:
     """The languages by name, and the filter's slots by word, from rows of ``text`` and ``lang``."""
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r for r in labelled.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).collect()}
     names = sorted(sizes)
+    shares = {name: min(1.0, sample / sizes[name]["n"]) for name in names}
+    needs = {name: min(seen, 1 + int(shares[name] * sizes[name]["bytes"]) // SEEN_BYTES) for name in names}
     masks = np.zeros((-(-len(names) // WORD_BITS), 1 << SLOT_BITS), np.int64)
     if not names:
         return names, masks
-    share = F.element_at(F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, sample / sizes[name]))]), F.col("lang"))
+    share, least = (F.element_at(F.create_map(*[F.lit(x) for item in table.items() for x in item]), F.col("lang")) for table in (shares, needs))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +81,7 @@ def learn_filter(labelled: DataFrame, *, sample: int = 1500, seen: int = 3) -> t
     place = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(names) for x in (name, i)]), F.col("lang"))
     size = 1 << SLOT_BITS
     slots = F.array(*[F.shiftrightunsigned("gram", SLOT_BITS * i + 4).bitwiseAND(F.lit(size - 1)) for i in range(SLOTS_PER_GRAM)])
-    table = grams.where(F.col("n") >= seen).select(place.alias("place"), F.explode(slots).alias("slot")).groupBy(
+    table = grams.where(F.col("n") >= least).select(place.alias("place"), F.explode(slots).alias("slot")).groupBy(
         F.floor(F.col("place") / WORD_BITS).alias("word"), "slot").agg(F.bit_or(F.expr(f"shiftleft(1L, place % {WORD_BITS})")).alias("mask"))
     found = table.toPandas()
     masks[found["word"].to_numpy(np.int64), found["slot"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)

@@ -99,3 +99,12 @@ def test_more_languages_than_one_word_has_bits(spark):
     known = spark.createDataFrame([(" ".join(rng.choices(own, k=100)), lang) for lang, own in words.items()], "text string, lang string")
     docs = spark.createDataFrame([(lang, " ".join(rng.choices(own, k=30))) for lang, own in words.items()], "doc_id string, text string")
     assert all(r.lang_pred == r.doc_id and r.score > 0.3 for r in identify_languages(docs, known).collect())
+
+
+def test_one_labelled_text_is_enough_for_a_rare_language(spark):
+    # The languages are made up for this test: each has words of its own, which its one text holds once.
+    rng = random.Random(6)
+    words = {lang: ["".join(rng.choices(letters, k=7)) for _ in range(60)] for lang, letters in (("aa", "abcdefghijkl"), ("bb", "cdefghijklmn"))}
+    known = spark.createDataFrame([(" ".join(words["aa"]), "aa")] + [(" ".join(words["bb"]), "bb")] * 50, "text string, lang string")
+    docs = spark.createDataFrame([("aa", " ".join(rng.sample(words["aa"], 30))) for _ in range(20)], "doc_id string, text string")
+    assert all(r.lang_pred == "aa" and r.score > 0.3 for r in identify_languages(docs, known).collect())
