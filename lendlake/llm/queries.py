@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in each document, and words near it that give it away."""
+    """Personal data in each document, and words of the document that give it away."""
     base = F.filter("spans", lambda s: s["kind"] != "term")
     counts = [count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     found = find_personal_data(documents(spark, tables_dir)).withColumn("base", base)
