@@ -541,8 +541,7 @@ def late_return_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the late-return model, save it with its holdout AUC, score open loans."""
     lib = load_library(spark, tables_dir)
     out = _out(spark, "late_return_risk_scores")
-    trained = risk.train_late_return_model(lib)
-    trained.model.write().save(f"{out}/model")
+    trained = risk.train_late_return_model(lib, save_to=f"{out}/model")
     spark.createDataFrame(
         [(trained.holdout_auc, trained.holdout_loans)], "holdout_auc double, holdout_loans bigint"
     ).write.parquet(f"{out}/metrics")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import LOAN_DAYS, as_date
 from lendlake.operators.analytics import first_returns, single_row_lookup
-from lendlake.session import stage
+from lendlake.session import new_output_dir, stage
 from lendlake.sources.tables import Library
 
 KIOSK = "E00000000"
@@ -80,9 +80,16 @@ def train_late_return_model(
     lib: Library,
     train_before: dt.date | str = dt.date(2024, 1, 1),
     holdout_until: dt.date | str = dt.date(2024, 3, 31),
+    *,
+    save_to: str | None = None,
 ) -> RiskModel:
     """Fit the model on loans issued before ``train_before``; measure it on the
-    holdout quarter."""
+    holdout quarter.
+
+    The model is saved to the new folder ``save_to`` and used as read back from
+    there: a freshly fitted one keeps its training summary, which holds the
+    session and can't be sent to executors once a DataFrame was observed.
+    """
     start, end = F.lit(as_date(train_before)), F.lit(as_date(holdout_until))
     in_train = F.col("issued_date") < start
     in_holdout = (F.col("issued_date") >= start) & (F.col("issued_date") <= end)
@@ -110,7 +117,9 @@ def train_late_return_model(
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
-    model = pipeline.fit(_features(train, history, prices, prior, leave_out=True))
+    path = save_to or new_output_dir(labelled.sparkSession, "late_return_model")
+    pipeline.fit(_features(train, history, prices, prior, leave_out=True)).write().save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(_features(holdout, history, prices, prior, leave_out=False))
     auc = None
     if holdout_n > 0 and holdout_classes == 2:

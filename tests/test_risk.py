@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from lendlake import jobs
 from lendlake.operators import risk
 from lendlake.sources.tables import load_library
 
 
 def test_holdout_auc_and_open_loan_scores(spark, sf001):
+    # An observed DataFrame leaves something in the session that can't be sent to executors.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+
     lib = load_library(spark, sf001)
     trained = risk.train_late_return_model(lib)
     assert trained.holdout_loans >= 1000
