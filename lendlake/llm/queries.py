@@ -15,6 +15,7 @@ from lendlake.llm.decontaminate import find_leaks
 from lendlake.llm.language_id import identify_languages
 from lendlake.llm.near_dedup import near_duplicate_groups
 from lendlake.llm.personal_data import find_personal_data
+from lendlake.llm.phrases import mine_phrases
 from lendlake.llm.quality_rules import FEATURES, judge_quality
 from lendlake.llm.secret_scan import find_secrets
 from lendlake.llm.source_mix import mix_sources
@@ -105,3 +106,8 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_output_dir(spark, "tokens")
     write_token_files(documents(spark, tables_dir), path, tokenizer_file())
     return read_token_files(spark, path, checksums=True)
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most of all."""
+    return mine_phrases(documents(spark, tables_dir))
