@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,16 @@ _WORDS = ~(_BREAKS | byte_class(b" \t"))
 _INDEX = "langs array<string>, words array<string>, ids binary, times binary, left binary, right binary"
 
 
-def _sorted_by_two(text: np.ndarray, size: int) -> np.ndarray:
-    """The places of ``text`` in the order of the two symbols that begin there."""
-    return np.argsort(text * size + np.roll(text, -1), kind="stable")
+def transform(text: np.ndarray, size: int) -> np.ndarray:
+    """The symbol before each place of ``text``, places in the order of the two symbols that begin there.
+
+    All symbols are below ``size``.
+    """
+    two, before = text * size + np.roll(text, -1), np.roll(text, 1)
+    bits = size.bit_length()
+    if 3 * bits < 64:  # all three fit into one number, which sorts faster
+        return np.sort(two << bits | before) & (1 << bits) - 1
+    return before[np.argsort(two)]
 
 
 def build_index(texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray | pa.Array]:
@@ -62,8 +70,8 @@ def build_index(texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray | pa.A
     names = coded.dictionary
     salts = np.array([hash_of(name) for name in names.to_pylist()], np.uint64)
     lang = coded.indices.to_numpy()[words.owner]
-    ids, first, symbols, times = np.unique(
-        mix(words.hashes, salts[lang] if len(lang) else words.hashes), return_index=True, return_inverse=True, return_counts=True)
+    symbols, ids = pd.factorize(mix(words.hashes, salts[lang] if len(lang) else words.hashes))
+    times, first = np.bincount(symbols, minlength=len(ids)), np.flatnonzero(np.diff(np.maximum.accumulate(symbols), prepend=-1))
     marks = np.concatenate([[0], np.cumsum(_BREAKS[data])])
     new = np.ones(len(words.starts), bool)
     new[1:] = (marks[words.starts[1:]] != marks[words.ends[:-1]]) | (np.diff(words.owner) != 0)
@@ -72,11 +80,9 @@ def build_index(texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray | pa.A
     spelt = pa.LargeStringArray.from_buffers(
         len(first), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)), pa.py_buffer(data[spread(words.starts[first], lengths)]))
     size = len(ids) + 1
-    back = text[::-1]
     return {
         "langs": names.take(pa.array(lang[first])), "words": spelt.cast(pa.string()), "ids": ids.view(np.int64),
-        "times": np.append(len(text) - len(symbols), times), "left": np.roll(text, 1)[_sorted_by_two(text, size)],
-        "right": np.roll(back, 1)[_sorted_by_two(back, size)]}
+        "times": np.append(len(text) - len(symbols), times), "left": transform(text, size), "right": transform(text[::-1], size)}
 
 
 def hash_of(name: str) -> int:
@@ -110,7 +116,7 @@ def _index_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         index = build_index(piece.column("text"), piece.column("lang"))
         if len(index["ids"]):
             columns = [
-                pa.array([x.to_pylist()], pa.list_(pa.string())) if isinstance(x, pa.Array)
+                pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) if isinstance(x, pa.Array)
                 else pa.array([x.astype("<i8" if name == "ids" else "<i4").tobytes()], pa.binary()) for name, x in index.items()]
             yield pa.RecordBatch.from_arrays(columns, names=list(index))
 

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from lendlake.llm.phrases import mine_phrases
+from lendlake.llm.phrases import mine_phrases, transform
 
 
 def plain_phrases(rows, least, inside, top):
@@ -55,6 +56,11 @@ def test_phrases_equal_a_plain_count(spark, shard):
         assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 4, 50, top)
 
 
+def test_the_transform_does_not_depend_on_how_large_symbols_are():
+    text = np.append(0, np.random.default_rng(1).permutation(900) + 1)
+    assert list(transform(text, 901)) == list(transform(text, 1 << 22)) == list(np.roll(text, 1)[np.argsort(text)])
+
+
 def test_no_texts_have_no_phrases(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert mine_phrases(empty).collect() == []
