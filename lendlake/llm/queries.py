@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from lendlake.llm.decontaminate import find_leaks
 from lendlake.llm.language_id import identify_languages
 from lendlake.llm.near_dedup import near_duplicate_groups
+from lendlake.llm.nearest import top_matches
 from lendlake.llm.personal_data import find_personal_data
 from lendlake.llm.phrases import mine_phrases
 from lendlake.llm.quality_rules import FEATURES, judge_quality
 from lendlake.llm.secret_scan import find_secrets
 from lendlake.llm.source_mix import mix_sources
+from lendlake.llm.spelling import group_spellings
 from lendlake.llm.substring_dedup import remove_repeated_passages
 from lendlake.llm.token_counts import section_tokens
 from lendlake.llm.token_files import read_token_files, write_token_files
@@ -111,3 +113,13 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most of all."""
     return mine_phrases(documents(spark, tables_dir))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others of highest inner product."""
+    return top_matches(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long words that are probably misspelt, with the more frequent word that they stand for."""
+    return group_spellings(documents(spark, tables_dir))
