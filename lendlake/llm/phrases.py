@@ -38,7 +38,7 @@ from lendlake.session import stage
 
 UNKNOWN = "und"
 #: Bytes of text in one shard; a longer text has a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 _BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 _WORDS = ~(_BREAKS | byte_class(b" \t"))
 _INDEX = "langs array<string>, words array<string>, ids binary, times binary, left binary, right binary"
@@ -72,9 +72,8 @@ def build_index(texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray | pa.A
     lang = coded.indices.to_numpy()[words.owner]
     symbols, ids = pd.factorize(mix(words.hashes, salts[lang] if len(lang) else words.hashes))
     times, first = np.bincount(symbols, minlength=len(ids)), np.flatnonzero(np.diff(np.maximum.accumulate(symbols), prepend=-1))
-    marks = np.concatenate([[0], np.cumsum(_BREAKS[data])])
-    new = np.ones(len(words.starts), bool)
-    new[1:] = (marks[words.starts[1:]] != marks[words.ends[:-1]]) | (np.diff(words.owner) != 0)
+    breaks_before = np.searchsorted(np.flatnonzero(_BREAKS[data]), words.starts)
+    new = (np.diff(breaks_before, prepend=-1) != 0) | (np.diff(words.owner, prepend=-1) != 0)
     text = np.append(np.insert(symbols.astype(np.int64) + 1, np.flatnonzero(new), 0), 0)
     lengths = words.ends[first] - words.starts[first]
     spelt = pa.LargeStringArray.from_buffers(
