@@ -19,9 +19,9 @@ def build_filter(keys: DataFrame, key: Column, *, bits: int = FILTER_BITS) -> Br
     slot = F.pmod(key.cast("long"), F.lit(1 << bits))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     words = keys.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    found = words.toPandas()
+    found = words.toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return keys.sparkSession.sparkContext.broadcast(table)
 
 

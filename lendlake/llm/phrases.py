@@ -41,6 +41,8 @@ UNKNOWN = "und"
 SHARD_BYTES = 4 << 20
 _BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 _WORDS = ~(_BREAKS | byte_class(b" \t"))
+#: Parquet settings that put few shards into a row group, so that tasks read few at once.
+_FEW_ROWS = {"parquet.block.size": SHARD_BYTES, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 _INDEX = "langs array<string>, words array<string>, ids binary, times binary, left binary, right binary"
 
 
@@ -168,7 +170,7 @@ def count_phrases(docs: DataFrame, *, least: int = 10, shard_bytes: int = SHARD_
     their words ``w1`` to ``w3`` (the last one null for a pair) and their count ``a``.
     """
     lang = F.coalesce("lang", F.lit(UNKNOWN)).cast("string").alias("lang")
-    index = stage(docs.where("text is not null").select("text", lang).mapInArrow(partial(_index_shards, size=shard_bytes), _INDEX), "phrase_index")
+    index = stage(docs.where("text is not null").select("text", lang).mapInArrow(partial(_index_shards, size=shard_bytes), _INDEX), "phrase_index", **_FEW_ROWS)
     words = stage(
         index.select("langs", "words", "ids", "times").mapInArrow(_count_words, "lang string, word string, id long, n long")
         .groupBy("lang", "word").agg(F.first("id").alias("id"), F.sum("n").alias("n")), "words")
