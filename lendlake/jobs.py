@@ -9,6 +9,8 @@ result DataFrame without collecting it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from lendlake.operators import (
 from lendlake.plans import circulation
 from lendlake.streaming import desk_feed
 from lendlake.session import new_output_dir
-from lendlake.sources import csv_export, csv_lines, tables
-from lendlake.sources.sinks import save_table, save_tables
-from lendlake.sources.tables import CSV_LAYOUTS, DESK_REQUESTS, LIBRARY_SCHEMAS, load_library, read_table
+from lendlake.sources import csv_export, csv_files, csv_lines, tables
+from lendlake.sources.sinks import replace_table, save_table, save_tables, table_changes
+from lendlake.sources.tables import CSV_LAYOUTS, DESK_REQUESTS, LIBRARY_SCHEMAS, Library, load_library, read_table
 
 
 def _out(spark: SparkSession, label: str) -> str:
@@ -63,6 +65,33 @@ def active_members(spark: SparkSession, tables_dir: str, out: str | None = None)
     return save_table(reports.active_members(lib), out or _out(spark, "active_members"), "active_members")
 
 
+def saved_reports(lib: Library, as_of: str) -> dict[str, DataFrame]:
+    """The five reports that are kept as tables, by table name."""
+    return {
+        "book_issued_cnt": reports.book_issue_counts(lib),
+        "expensive_books": reports.expensive_books(lib),
+        "branch_reports": reports.branch_report(lib),
+        "active_members": reports.active_members(lib, as_of),
+        "overdue_books_summary": fines.overdue_fines(lib, as_of),
+    }
+
+
+def refresh_saved_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Save the five reports as of 2024-07-01, apply the desk log, and replace them by their state a month later.
+
+    Returns every row that changed, with the report's name.
+    """
+    out = out or _out(spark, "refresh_saved_reports")
+    lib = load_library(spark, tables_dir)
+    _, _, after = _apply_and_save(spark, tables_dir, "refresh_saved_reports_state", circulation.apply_desk_requests)
+    old = {name: replace_table(df, out, name) for name, df in saved_reports(lib, "2024-07-01").items()}
+    new = {name: replace_table(df, out, name) for name, df in saved_reports(lib.replace(**after), "2024-08-01").items()}
+    changes = [
+        table_changes(old[name], new[name]).select(F.lit(name).alias("table_name"), F.col(old[name].columns[0]).cast("string").alias("key_value"), "change")
+        for name in old]
+    return reduce(DataFrame.unionByName, changes)
+
+
 # --- reports ----------------------------------------------------------------
 
 
@@ -491,6 +520,16 @@ def insert_library_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes
 
 
+def load_library_csv(spark: SparkSession, files_dir: str, out: str | None = None) -> DataFrame:
+    """Load the CSV files of the six layouts, one folder or file for each table, and write them as typed tables.
+
+    Returns what was loaded: every column's type, rows, nulls and distinct values.
+    """
+    out = out or _out(spark, "load_library_csv")
+    loaded = {name: csv_files.load_stored_columns(spark, f"{files_dir}/{name}", name) for name in LIBRARY_SCHEMAS}
+    return tables.profile_columns(spark, save_tables(loaded, out))
+
+
 def export_library_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six library tables as CSV folders; returns records per table."""
     lib = load_library(spark, tables_dir)

@@ -71,14 +71,15 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lendlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+def stage(df: DataFrame, label: str = "stage", **options: object) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Used where a plan is consumed several times or must be cut short: the
     data is computed once (a reliable ``checkpoint`` of an uncached plan
-    computes it twice) and survives the loss of any executor.
+    computes it twice) and survives the loss of any executor.  ``options`` go
+    to the Parquet writer.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/lendlake/stage/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

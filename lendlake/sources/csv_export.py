@@ -4,14 +4,17 @@ Layout: a header line of double-quoted column names; every non-null value
 double-quoted with inner quotes doubled; null as the bare word ``NULL``;
 dates ``YYYY-MM-DD``; money with two decimals; lines ending in CR LF.
 
-Each record is formatted on the JVM into one text column, and Spark's CSV
-writer (with a delimiter and quote character that never occur, so it adds
-nothing of its own) writes that column with the header line at the top of
-every part file.  The table is never gathered into one task.
+Each record is formatted on the JVM into one text column.  Every part file
+begins with the header line.  Spark's text writer adds nothing of its own, so values may hold
+any character, line breaks included (its CSV writer would quote such
+records once more).  The table is never gathered into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,24 +38,21 @@ def header_line(columns: list[str]) -> str:
 
 
 def format_records(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """One column, named after the header line, holding each record's text."""
+    """One column ``record`` with each row's text."""
     fields = [
         F.when(F.col(f.name).isNull(), F.lit("NULL")).otherwise(_quoted(_text(f.name, f.dataType)))
         for f in schema.fields
     ]
-    return df.select(F.concat_ws(",", *fields).alias(header_line(schema.fieldNames())))
+    return df.select(F.concat_ws(",", *fields).alias("record"))
 
 
 def write_csv(df: DataFrame, schema: T.StructType, path: str) -> None:
     """Write ``df`` (with the columns of ``schema``) as CSV files under ``path``."""
-    (
-        format_records(df, schema)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", "\u0001")
-        .option("quote", "\u0000")
-        .option("escapeQuotes", False)
-        .option("quoteAll", False)
-        .option("lineSep", "\r\n")
-        .csv(path)
-    )
+    header = header_line(schema.fieldNames())
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"record": [header]})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, names=["record"])
+
+    format_records(df, schema).mapInArrow(with_header, "record string").write.mode("errorifexists").option("lineSep", "\r\n").text(path)

@@ -1,72 +1,72 @@
-"""Reading CSV files in the source system's layout with Spark's CSV reader.
+"""Reading CSV files in the source system's layout as typed tables.
 
-Every value is double-quoted with inner quotes doubled, ``NULL`` is a bare
-word and lines may end in CR LF.  Records are read with the layout's declared
-schema (no inference: inference would turn ``+1555...`` phone numbers into
-numbers).  Records that do not fit the schema are not dropped: they come
-back in the ``_corrupt_record`` column of :func:`load_csv_with_rejects`.
+Every value is double-quoted with inner quotes doubled, and may hold commas,
+backslashes and line breaks.  A bare ``NULL`` is null, while a quoted one is text, which
+Spark's own CSV reader can't tell apart.  Records may end in CR LF or LF.
 
-Spark's ``nullValue`` also turns a quoted ``"NULL"`` into a null; uploads
-that must keep the text ``NULL`` go through
-:func:`lendlake.sources.csv_lines.parse_lines`, which tells the two apart.
+Types come from the layout, never from the values: phone numbers keep their
+``+``.  Each file begins with a header, which must name the layout's columns.
+Large files are read in blocks side by side (see ``csv_records``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.session import stage
+from lendlake.sources.csv_lines import split_fields, values_fit
+from lendlake.sources.csv_records import read_records
 from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS
 
-CORRUPT = "_corrupt_record"
 
+def stored_layout(records: DataFrame, table: str) -> T.StructType:
+    """The layout that the files' headers name: the table's own, or the original one with fewer columns."""
+    fields, _ = split_fields(F.col("text"))
+    headers = records.where("first").groupBy(fields.alias("header")).agg(F.min("file").alias("file")).limit(2).collect()
+    for layout in (LIBRARY_SCHEMAS[table], CSV_LAYOUTS[table]):
+        if headers and all(h.header == layout.fieldNames() for h in headers):
+            return layout
+    found = "; ".join(f"{h.file}: {h.header}" for h in headers) or "no file with a header"
+    raise ValueError(f"the header fits no layout of {table}: {found}")
 
-def _reader(spark: SparkSession, schema: T.StructType):
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "NULL")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("multiLine", False)
-    )
 
+def _fit(layout: T.StructType) -> Column:
+    whole = F.col("well_formed") & (F.size("fields") == len(layout.fields))
+    return F.coalesce(F.when(whole, values_fit(layout, F.col("fields"))), F.lit(False))
 
-def stored_layout(spark: SparkSession, path: str, table: str) -> T.StructType:
-    """The layout that the files' header names: the table's own, or the original one with fewer columns."""
-    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
-    for layout in (LIBRARY_SCHEMAS[table], CSV_LAYOUTS[table]):
-        if layout.fieldNames() == header:
-            return layout
-    raise ValueError(f"the header of {path} fits no layout of {table}: {header}")
+
+def _parsed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, T.StructType]:
+    records = read_records(spark, path)
+    layout = stored_layout(records, table)
+    fields, well_formed = split_fields(F.col("text"))
+    return records.where("not first").select("file", "text", fields.alias("fields"), well_formed.alias("well_formed")), layout
+
+
+def load_stored_columns(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Typed rows with the columns that the files have; fails on a record that doesn't fit them."""
+    parsed, layout = _parsed(spark, path, table)
+    broken = F.raise_error(F.concat(F.lit(f"a record doesn't fit the layout of {table}: "), F.substring("text", 1, 200), F.lit(" in "), "file"))
+    checked = parsed.select(F.when(_fit(layout), F.col("fields")).otherwise(broken.cast("array<string>")).alias("fields"))
+    return checked.select(*[F.col("fields")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(layout.fields)])
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed rows of a library table's CSV files; fails on a malformed record.
+    """Typed rows of a library table's CSV files; fails on a record that doesn't fit.
 
     Columns that the original layout lacks are null.
     """
-    schema = LIBRARY_SCHEMAS[table]
-    rows = _reader(spark, stored_layout(spark, path, table)).option("mode", "FAILFAST").csv(path)
+    rows = load_stored_columns(spark, path, table)
     return rows.select(*[
-        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LIBRARY_SCHEMAS[table].fields])
 
 
 def load_csv_with_rejects(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """``(rows, rejects)``: typed rows, and the raw text of records that do not
-    fit the layout (wrong field count, bad date or number)."""
-    schema = T.StructType(LIBRARY_SCHEMAS[table].fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    # Spark parses the corrupt-record column lazily per query; staging the
-    # parsed rows once lets both outputs be queried independently.
-    df = stage(
-        _reader(spark, schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path),
-        "csv_read",
-    )
-    return (
-        df.where(F.col(CORRUPT).isNull()).drop(CORRUPT),
-        df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record")),
-    )
+    """``(rows, rejects)``: typed rows, and the text of records that don't fit
+    the layout (wrong field count, bad date or number)."""
+    parsed, layout = _parsed(spark, path, table)
+    checked = stage(parsed.withColumn("fits", _fit(layout)), "csv_read")
+    columns = [F.col("fields")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(layout.fields)]
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in LIBRARY_SCHEMAS[table].fields[len(columns):]]
+    return checked.where("fits").select(*columns, *missing), checked.where("not fits").select(F.col("text").alias("record"))

@@ -66,6 +66,20 @@ def _typed_checks(schema: T.StructType, fields: Column) -> tuple[Column, Column]
     return dates, money
 
 
+def values_fit(schema: T.StructType, fields: Column) -> Column:
+    """Whether all dates and amounts of a record are valid."""
+    dates, money = _typed_checks(schema, fields)
+    return dates & money
+
+
+def split_fields(text: Column) -> tuple[Column, Column]:
+    """A record's unquoted values (null for a bare NULL), and whether it is well formed."""
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+    # A record is well formed if its fields and their commas are all there is.
+    covered = F.length(F.array_join(tokens, ",")) + F.when(F.size(tokens) > 0, 0).otherwise(-1)
+    return F.transform(tokens, _unquote), covered == F.length(text)
+
+
 def parse_lines(lines: DataFrame, layouts: dict[str, T.StructType] = CSV_LAYOUTS) -> DataFrame:
     """Parse uploaded lines against ``layouts`` (layout name -> schema).
 

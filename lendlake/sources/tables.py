@@ -226,6 +226,29 @@ def scan_tables(spark: SparkSession, tables_dir: str, names: list[str] | None =
     return reduce(DataFrame.unionByName, frames)
 
 
+def profile_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """For every column its type, rows, nulls and distinct non-null values, compared exactly.
+
+    Equal values are counted before columns are, so a value that fills most
+    rows is folded where it is read.  Empty tables have a row for each column too.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    names, values = [], []
+    for name, table in tables.items():
+        names += [(name, column, kind) for column, kind in table.dtypes]
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns]))
+        values.append(table.select(F.lit(name).alias("table_name"), cells.alias("cell")).select("table_name", "cell.*"))
+    each = reduce(DataFrame.unionByName, values).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = each.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"))
+    columns = spark.createDataFrame(names, "table_name string, column_name string, column_type string")
+    counts = [F.coalesce(x, F.lit(0).cast("long")).alias(x) for x in ("rows", "nulls", "distinct_values")]
+    return columns.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", "column_type", *counts)
+
+
 def _scan_sql(names: list[str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{n}' AS table_name, COUNT(*) AS rows, CAST({len(DECLARED_SCHEMAS[n].fields)} AS INT) AS columns "
