@@ -10,7 +10,8 @@ all phrases of three.  Counts of the shards add up to those of the corpus.
 
 A phrase can only be frequent if every pair in it is.  The shards therefore
 first count pairs by hash.  Those that may be frequent go into a filter of
-fixed size, and only they are listed and extended to the right.  Word ids are
+fixed size, and only they are extended to the right.  Phrases of three are counted
+and filtered likewise, so that words are listed only for what may be frequent.  Word ids are
 hashes of language and word; two frequent words of a corpus would have to share
 all 64 bits to be taken for one.
 
@@ -28,6 +29,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ from lendlake.session import stage
 
 UNKNOWN = "und"
 #: Bytes of text in one shard; a longer text has a shard of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 _BREAKS = byte_class(b".,;:!?\n\x0b\x0c\r")
 _WORDS = ~(_BREAKS | byte_class(b" \t"))
 #: Parquet settings that put few shards into a row group, so that tasks read few at once.
@@ -137,30 +139,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids), pa.array(times[1:].astype(np.int64))], names=["lang", "word", "id", "n"])
 
 
-def _pair_hashes(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    hashed = mix(ids.view(np.uint64)[first - 1], ids.view(np.uint64)[second - 1])
+def _hashes(ids: np.ndarray, *symbols: np.ndarray) -> np.ndarray:
+    """32 bits for each phrase, given by its first words, its second words and so on."""
+    known = ids.view(np.uint64)
+    hashed = known[symbols[0] - 1]
+    for more in symbols[1:]:
+        hashed = mix(hashed, known[more - 1])
     return (hashed >> np.uint64(32)).astype(np.int64)
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent_phrases(shard: dict[str, np.ndarray], pairs: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Pairs that may be frequent, and phrases of three made of such pairs: their words, then how often they occur."""
+    ids = shard["ids"]
+    first, second, begins, ends = extend_left(shard["times"], shard["left"])
+    held = may_hold(pairs, _hashes(ids, first, second))
+    first, second, begins, ends = first[held], second[held], begins[held], ends[held]
+    at, third, times = extend_right(shard["right"], begins, ends, len(shard["times"]))
+    held = may_hold(pairs, _hashes(ids, second[at], third))
+    at, third, times = at[held], third[held], times[held]
+    return (first, second, ends - begins), (first[at], second[at], third, times)
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], pairs: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs by hash or, once the pairs that may be frequent are known, those of phrases of three."""
     for shard in _shards(batches):
-        first, second, begins, ends = extend_left(shard["times"], shard["left"])
-        yield pa.RecordBatch.from_pydict({
-            "pair": pa.array(_pair_hashes(shard["ids"], first, second).astype(np.uint32).view(np.int32)), "n": pa.array((ends - begins).astype(np.int32))})
+        if pairs is None:
+            first, second, begins, ends = extend_left(shard["times"], shard["left"])
+            symbols, times = (first, second), ends - begins
+        else:
+            *symbols, times = _frequent_phrases(shard, pairs.value)[1]
+        hashed = _hashes(shard["ids"], *symbols).astype(np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_pydict({"phrase": pa.array(hashed), "n": pa.array(times.astype(np.int32))})
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
+def _count_phrases(batches: Iterator[pa.RecordBatch], pairs: Broadcast, triples: Broadcast) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
-        ids, size = shard["ids"], len(shard["times"])
-        first, second, begins, ends = extend_left(shard["times"], shard["left"])
-        held = may_hold(frequent.value, _pair_hashes(ids, first, second))
-        first, second, begins, ends = first[held], second[held], begins[held], ends[held]
-        at, third, times = extend_right(shard["right"], begins, ends, size)
-        held = may_hold(frequent.value, _pair_hashes(ids, second[at], third))
-        at, third, times = at[held], third[held], times[held]
-        columns = [np.append(ids[first - 1], ids[first[at] - 1]), np.append(ids[second - 1], ids[second[at] - 1])]
-        last = pa.array(np.append(np.zeros(len(first), np.int64), ids[third - 1]), mask=np.arange(len(first) + len(at)) < len(first))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), last, pa.array(np.append(ends - begins, times))], names=["w1", "w2", "w3", "a"])
+        ids = shard["ids"]
+        two, three = _frequent_phrases(shard, pairs.value)
+        held = may_hold(triples.value, _hashes(ids, *three[:3]))
+        w1, w2, w3, times = (x[held] for x in three)
+        last = pa.array(np.append(np.zeros(len(two[0]), np.int64), ids[w3 - 1]), mask=np.arange(len(two[0]) + len(w1)) < len(two[0]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(ids[two[0] - 1], ids[w1 - 1])), pa.array(np.append(ids[two[1] - 1], ids[w2 - 1])), last, pa.array(np.append(two[2], times))],
+            names=["w1", "w2", "w3", "a"])
 
 
 def count_phrases(docs: DataFrame, *, least: int = 10, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -174,10 +195,15 @@ def count_phrases(docs: DataFrame, *, least: int = 10, shard_bytes: int = SHARD_
     words = stage(
         index.select("langs", "words", "ids", "times").mapInArrow(_count_words, "lang string, word string, id long, n long")
         .groupBy("lang", "word").agg(F.first("id").alias("id"), F.sum("n").alias("n")), "words")
-    pairs = index.select("ids", "times", "left").mapInArrow(_count_hashes, "pair int, n int").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent = build_filter(pairs.where(F.col("n") >= least), F.col("pair"))
+
+    def filter_of(counted: DataFrame) -> Broadcast:
+        return build_filter(counted.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), F.col("phrase"))
+
+    pairs = filter_of(index.select("ids", "times", "left").mapInArrow(_count_hashes, "phrase int, n int"))
+    both = index.select("ids", "times", "left", "right")
+    triples = filter_of(both.mapInArrow(partial(_count_hashes, pairs=pairs), "phrase int, n int"))
     found = (
-        index.select("ids", "times", "left", "right").mapInArrow(partial(_count_phrases, frequent=frequent), "w1 long, w2 long, w3 long, a long")
+        both.mapInArrow(partial(_count_phrases, pairs=pairs, triples=triples), "w1 long, w2 long, w3 long, a long")
         .groupBy("w1", "w2", "w3").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
     return words, stage(found, "phrases")
 
