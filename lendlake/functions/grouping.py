@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Number of parts a group is split into before its top rows are merged.
 DEFAULT_SPREAD = 64
+#: Places of a key filter, which bound what is broadcast for it (16 MB).
+KEY_SLOTS = 1 << 20
 
 
 def top_k_per_group(
@@ -48,6 +50,23 @@ def top_k_per_group(
     return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
 
 
+def likely_matches(rows: DataFrame, column: str, keys: DataFrame, key: str | None = None, *, slots: int = KEY_SLOTS) -> DataFrame:
+    """The ``rows`` whose ``column`` may be one of ``keys``, picked out while they are scanned.
+
+    Keys are hashed to ``slots`` places, as in a Bloom filter with one hash.
+    The places that are taken are broadcast; there are never more than ``slots``,
+    however many keys there are.  No match is lost, few others pass, and only
+    what passes is shuffled later on.  Null keys match nothing.
+    """
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(slots))
+
+    key = key or column
+    taken = keys.where(F.col(key).isNotNull()).select(slot(key).alias("_slot")).distinct()
+    return rows.where(F.col(column).isNotNull()).withColumn("_own", slot(column)).join(
+        F.broadcast(taken), F.col("_own") == F.col("_slot"), "left_semi").drop("_own")
+
+
 def with_next_in_sequence(
     df: DataFrame,
     key: str,

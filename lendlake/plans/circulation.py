@@ -32,8 +32,11 @@ since the previous valid issue of the same ISBN.  Each request's gap is the
 (ISBN, seq range) and merged over range summaries, so a best-selling book
 never lands whole in one task.  The one true chain is a return of a loan
 issued earlier in the same log: it is effective only if that issue was
-accepted.  Those return -> issue links are few; a frontier-based fixpoint
-over them (checkpointed every round) settles every issue's acceptance.
+accepted.  Those return -> issue links are few; pointer doubling over them
+(written to the shared folder every round) settles every issue's acceptance.
+
+Loans and returns are far more than a log names.  A filter of the log's ids is
+applied while they are scanned, so that only rows that may match are shuffled.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import utc_date
+from lendlake.functions.grouping import likely_matches
 from lendlake.functions.text import normal_op, too_long
 from lendlake.operators.requests import dedupe_requests
 from lendlake.session import shared_root, stage
@@ -67,13 +71,17 @@ OUTCOME_COLUMNS = ["seq", "op", "issued_id", "isbn", "outcome", "message", "requ
 
 @dataclass(frozen=True)
 class AppliedRequests:
-    """Outcome of applying a request log: one outcome row per distinct seq and
-    the library's next loans, returns and books."""
+    """Outcome of applying a request log: one outcome row per distinct seq,
+    the library's next loans, returns and books, and what is new in them
+    (``new_status`` has the last status given to each ISBN that changed)."""
 
     outcomes: DataFrame
     issued_status: DataFrame
     return_status: DataFrame
     books: DataFrame
+    new_loans: DataFrame
+    new_returns: DataFrame
+    new_status: DataFrame
 
     def library(self, lib: Library) -> Library:
         return lib.replace(
@@ -119,26 +127,31 @@ def _accepted_through_returns(
     gap holds an unconditional return (or the stored ``yes``).  ``edges`` has
     (isbn, src, tgt): a return of the loan issued by ``src`` lies in the gap
     of issue ``tgt``.  An issue is accepted when its base holds or some
-    incoming edge comes from an accepted issue; the least fixpoint is found
-    by expanding a frontier until nothing new is reached.
+    incoming edge comes from an accepted issue.
+
+    Each round looks at where the edges come from.  An accepted source settles its
+    target, and a refused one drops out.  A source that waits for a single
+    other issue is replaced by that one, so edges reach twice as far every
+    time and the rounds grow with the logarithm of the longest chain.
     """
-    base_true = valid_issues.where(F.col("base")).select("isbn", F.col("seq").alias("src"))
-    open_edges = stage(edges.join(
-        valid_issues.where(F.col("base")).select("isbn", F.col("seq").alias("tgt")), ["isbn", "tgt"], "left_anti"
-    ), "edges")
-    frontier = stage(open_edges.join(base_true, ["isbn", "src"], "left_semi").select(
-        "isbn", F.col("tgt").alias("seq")
-    ).distinct(), "frontier")
-    reached = frontier
-    while not frontier.isEmpty():  # links only run forward in ``seq``, so this ends
-        step = stage(
-            open_edges.join(frontier.select("isbn", F.col("seq").alias("src")), ["isbn", "src"], "left_semi")
-            .select("isbn", F.col("tgt").alias("seq")).distinct()
-            .join(reached, ["isbn", "seq"], "left_anti"),
-            "frontier",
+    accepted = valid_issues.where(F.col("base")).select("isbn", "seq")
+    waiting = edges.select("isbn", "tgt", "src").distinct().join(
+        accepted.withColumnRenamed("seq", "tgt"), ["isbn", "tgt"], "left_anti")
+    reached = accepted.limit(0)
+    waiting = stage(waiting, "edges")
+    while not waiting.isEmpty():  # edges only run forward in ``seq``, so the first ones settle each time
+        sources = waiting.groupBy("isbn", F.col("tgt").alias("src")).agg(
+            F.lit(True).alias("waits"), F.when(F.count(F.lit(1)) == 1, F.min("src")).alias("only"))
+        settled = accepted.unionByName(reached).select("isbn", F.col("seq").alias("src"), F.lit(True).alias("settled"))
+        moved = stage(
+            waiting.join(settled, ["isbn", "src"], "left").join(sources, ["isbn", "src"], "left")
+            .where(F.col("settled") | F.col("waits"))
+            .select("isbn", "tgt", F.when(F.col("settled").isNull(), F.coalesce("only", "src")).alias("src")).distinct(),
+            "edges",
         )
-        reached = stage(reached.unionByName(step), "reached")
-        frontier = step
+        new = moved.where(F.col("src").isNull()).select("isbn", F.col("tgt").alias("seq"))
+        reached = reached.unionByName(new)
+        waiting = moved.where(F.col("src").isNotNull()).join(new.withColumnRenamed("seq", "tgt"), ["isbn", "tgt"], "left_anti")
     return reached
 
 
@@ -247,7 +260,7 @@ def apply_requests(
     book_state = lib.books.groupBy("isbn").agg(
         (F.count(F.lit(1)) == F.count(F.when(F.col("status") == F.lit("yes"), F.lit(1)))).alias("all_yes")
     )
-    loans = lib.issued_status.select(
+    loans = likely_matches(lib.issued_status, "issued_id", requests).select(
         "issued_id", F.col("issued_book_isbn").alias("loan_isbn"), F.col("issued_book_name").alias("loan_name")
     ).distinct().withColumn("loan_exists", F.lit(True))
 
@@ -291,7 +304,7 @@ def apply_requests(
     )
     rets = (
         rets.join(first_return, "return_id", "left")
-        .join(_flag(lib.return_status, "return_id", "return_exists"), "return_id", "left")
+        .join(_flag(likely_matches(lib.return_status, "return_id", requests), "return_id", "return_exists"), "return_id", "left")
         .join(_flag(prior_return, "return_id", "prior_return"), "return_id", "left")
         .join(loans, "issued_id", "left")
         .join(candidates, "issued_id", "left")
@@ -404,6 +417,9 @@ def apply_requests(
         issued_status=lib.issued_status.select(*ISSUED_STATUS.fieldNames()).unionByName(new_loans),
         return_status=lib.return_status.select(*RETURN_STATUS.fieldNames()).unionByName(new_returns),
         books=books,
+        new_loans=new_loans,
+        new_returns=new_returns,
+        new_status=changes,
     )
 
 

@@ -31,10 +31,10 @@ import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import utc_hour_start
+from lendlake.functions.grouping import likely_matches
 from lendlake.functions.text import normal_op
 from lendlake.operators.requests import dedupe_requests
 from lendlake.plans import circulation
@@ -212,7 +212,7 @@ _OUTCOMES = (
     "seq bigint, op string, issued_id string, return_id string, isbn string, outcome string, "
     "message string, received_at timestamp"
 )
-_CHANGES = "isbn string, new_status string, ord bigint"
+_STATUS = "isbn string, new_status string"
 
 
 #: Batches between two compactions of the feed state.
@@ -225,64 +225,55 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> int | None:
     return index.agg(F.max("batch_id")).first()[0]
 
 
+#: What a batch adds, by name: new rows of the tables, and the last status of each book that changed.
+_DELTAS = {"new_loans": _ddl(ISSUED_STATUS), "new_returns": _ddl(RETURN_STATUS), "new_status": _STATUS, "outcomes": _OUTCOMES}
+
+
+def _added(spark: SparkSession, root: str, before: int) -> dict[str, DataFrame]:
+    """All that the batches before ``before`` have added to the base tables.
+
+    The newest snapshot holds what was added up to its own batch, merged; only the
+    deltas written after it are read one by one.  Of outcomes it keeps ids alone.
+    """
+    snap = _latest_snapshot(spark, root, before)
+    found = {name: _read_deltas(spark, root, name, schema, before, snap) for name, schema in _DELTAS.items()}
+    done = found.pop("outcomes").select("seq", "op", "issued_id", "return_id", "batch_id")
+    found["requests"] = done
+    if snap is not None:
+        for name, df in found.items():
+            found[name] = spark.read.schema(df.schema).parquet(f"{root}/snapshot/batch_id={snap}/{name}").unionByName(df)
+    found["new_status"] = found["new_status"].groupBy("isbn").agg(
+        F.max_by("new_status", "batch_id").alias("new_status"), F.max("batch_id").alias("batch_id"))
+    return found
+
+
 def _state(base: Library, root: str, before: int) -> tuple[Library, DataFrame, DataFrame, DataFrame]:
     """Library state after the batches before ``before``: tables, seen seqs,
     and issue / return ids already carried.
 
-    Starts from the newest snapshot before ``before`` (or the base tables)
-    and adds only the deltas written after it, so the work per batch does
-    not grow with the age of the feed.
+    The base tables are only read, never written again: what the feed added
+    lies beside them.
     """
-    spark = base.books.sparkSession
-    snap = _latest_snapshot(spark, root, before)
-    if snap is None:
-        start, after = base, None
-        seen = spark.createDataFrame([], "seq bigint")
-        issue_ids = spark.createDataFrame([], "issued_id string")
-        return_ids = spark.createDataFrame([], "return_id string")
-    else:
-        folder = f"{root}/snapshot/batch_id={snap}"
-        start = base.replace(**{
-            name: spark.read.schema(schema).parquet(f"{folder}/{name}")
-            for name, schema in (("issued_status", ISSUED_STATUS), ("return_status", RETURN_STATUS), ("books", BOOKS))
-        })
-        seen = spark.read.schema("seq bigint").parquet(f"{folder}/seen")
-        issue_ids = spark.read.schema("issued_id string").parquet(f"{folder}/issue_ids")
-        return_ids = spark.read.schema("return_id string").parquet(f"{folder}/return_ids")
-        after = snap
-    loans = _read_deltas(spark, root, "new_loans", _ddl(ISSUED_STATUS), before, after).drop("batch_id")
-    returns = _read_deltas(spark, root, "new_returns", _ddl(RETURN_STATUS), before, after).drop("batch_id")
-    changes = _read_deltas(spark, root, "status_changes", _CHANGES, before, after)
-    latest = changes.groupBy("isbn").agg(F.max_by("new_status", F.struct("batch_id", "ord")).alias("new_status"))
-    books = start.books.join(latest, "isbn", "left").withColumn(
+    added = _added(base.books.sparkSession, root, before)
+    books = base.books.join(added["new_status"].drop("batch_id"), "isbn", "left").withColumn(
         "status", F.coalesce("new_status", "status")
     ).select(*BOOKS.fieldNames())
-    done = _read_deltas(spark, root, "outcomes", _OUTCOMES, before, after)
-    lib = start.replace(
-        issued_status=start.issued_status.unionByName(loans),
-        return_status=start.return_status.unionByName(returns),
+    lib = base.replace(
+        issued_status=base.issued_status.unionByName(added["new_loans"].drop("batch_id")),
+        return_status=base.return_status.unionByName(added["new_returns"].drop("batch_id")),
         books=books,
     )
-    issue_ids = issue_ids.unionByName(
-        done.where(F.col("op") == F.lit("issue")).select("issued_id").where(F.col("issued_id").isNotNull())
-    )
-    return_ids = return_ids.unionByName(
-        done.where(F.col("op") == F.lit("return")).select("return_id").where(F.col("return_id").isNotNull())
-    )
-    return lib, seen.unionByName(done.select("seq")), issue_ids, return_ids
+    done = added["requests"]
+    issue_ids = done.where((F.col("op") == F.lit("issue")) & F.col("issued_id").isNotNull()).select("issued_id")
+    return_ids = done.where((F.col("op") == F.lit("return")) & F.col("return_id").isNotNull()).select("return_id")
+    return lib, done.select("seq"), issue_ids, return_ids
 
 
-def _compact(base: Library, root: str, batch_id: int) -> None:
-    """Write the state after ``batch_id`` as a snapshot; the index row is
+def _compact(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Merge all additions up to ``batch_id`` into a snapshot; the index row is
     written last, so a half-written snapshot is never used."""
-    lib, seen, issue_ids, return_ids = _state(base, root, batch_id + 1)
-    folder = f"{root}/snapshot/batch_id={batch_id}"
-    for name, df in (
-        ("issued_status", lib.issued_status), ("return_status", lib.return_status), ("books", lib.books),
-        ("seen", seen), ("issue_ids", issue_ids.distinct()), ("return_ids", return_ids.distinct()),
-    ):
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    spark = base.books.sparkSession
+    for name, df in _added(spark, root, batch_id + 1).items():
+        df.write.mode("overwrite").parquet(f"{root}/snapshot/batch_id={batch_id}/{name}")
     spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(
         _batch_path(root, "snapshot_index", batch_id)
     )
@@ -291,7 +282,7 @@ def _compact(base: Library, root: str, batch_id: int) -> None:
 def apply_feed_batch(base: Library, batch: DataFrame, batch_id: int, root: str) -> None:
     """Apply one micro-batch of requests and write its deltas under ``root``."""
     lib, seen, issue_ids, return_ids = _state(base, root, batch_id)
-    fresh = dedupe_requests(batch).join(seen, "seq", "left_anti")
+    fresh = dedupe_requests(batch).join(likely_matches(seen, "seq", batch), "seq", "left_anti")
     # Arrival order inside the batch: a global sort, then ids that increase
     # with it (partition index in the high bits); staged once so every use
     # below sees the same numbering.
@@ -301,29 +292,17 @@ def apply_feed_batch(base: Library, batch: DataFrame, batch_id: int, root: str)
     by_order = ordered.withColumn("request_seq", F.col("seq")).withColumn("seq", F.col("ord"))
     applied = circulation.apply_requests(
         lib, by_order.select(*DESK_REQUESTS.fieldNames()), deduplicate=False,
-        prior_issue_ids=issue_ids, prior_return_ids=return_ids,
+        prior_issue_ids=likely_matches(issue_ids, "issued_id", ordered),
+        prior_return_ids=likely_matches(return_ids, "return_id", ordered),
     )
     keys = ordered.select(F.col("ord").alias("seq"), F.col("seq").alias("request_seq"), "return_id")
     outcomes = applied.outcomes.join(keys, "seq").select(
         F.col("request_seq").alias("seq"), "op", "issued_id", "return_id", "isbn", "outcome", "message", "received_at"
     )
-    outcomes.write.mode("overwrite").parquet(_batch_path(root, "outcomes", batch_id))
-    new_loans = applied.issued_status.join(lib.issued_status.select("issued_id"), "issued_id", "left_anti")
-    new_loans.select(*ISSUED_STATUS.fieldNames()).write.mode("overwrite").parquet(
-        _batch_path(root, "new_loans", batch_id)
-    )
-    new_returns = applied.return_status.join(lib.return_status.select("return_id"), "return_id", "left_anti")
-    new_returns.select(*RETURN_STATUS.fieldNames()).write.mode("overwrite").parquet(
-        _batch_path(root, "new_returns", batch_id)
-    )
-    changed = outcomes.where(F.col("outcome").isin("issued", "returned") & F.col("isbn").isNotNull()).join(
-        keys.select(F.col("request_seq").alias("seq"), F.col("seq").alias("ord")), "seq"
-    )
-    changed.select(
-        "isbn",
-        F.when(F.col("outcome") == F.lit("issued"), F.lit("no")).otherwise(F.lit("yes")).alias("new_status"),
-        "ord",
-    ).write.mode("overwrite").parquet(_batch_path(root, "status_changes", batch_id))
+    added = {
+        "outcomes": outcomes, "new_loans": applied.new_loans, "new_returns": applied.new_returns, "new_status": applied.new_status}
+    for name, df in added.items():
+        df.write.mode("overwrite").parquet(_batch_path(root, name, batch_id))
 
 
 def apply_desk_feed(
@@ -339,7 +318,7 @@ def apply_desk_feed(
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_feed_batch(base, batch, batch_id, root)
         if (batch_id + 1) % compact_every == 0:
-            _compact(base, root, batch_id)
+            _compact(base.books.sparkSession, root, batch_id)
 
     _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoint")
     return feed_outcomes(base.books.sparkSession, root)

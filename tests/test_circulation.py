@@ -10,7 +10,7 @@ import pytest
 
 from lendlake.functions.dates import as_date
 from lendlake.plans import circulation
-from lendlake.sources.tables import DESK_REQUESTS, Library, load_library
+from lendlake.sources.tables import DESK_REQUESTS, LIBRARY_SCHEMAS, Library, load_library
 
 ISSUED = "Book records added successfully for book isbn : "
 UNAVAILABLE = "Sorry to inform you the book you have requested is unavailable book_isbn: "
@@ -177,8 +177,6 @@ def test_chained_returns_of_loans_issued_in_the_log(spark):
         _req(14, "return", 15, issued_id=None, return_id="R5"),
         _req(15, "return", 16, issued_id="N1", return_id="R2"),  # return id reused
     ]
-    from lendlake.sources.tables import LIBRARY_SCHEMAS
-
     lib = Library(**{t: spark.createDataFrame([tuple(r.values()) for r in rows[t]], LIBRARY_SCHEMAS[t])
                      for t in TABLES})
     df = spark.createDataFrame([tuple(r.values()) for r in reqs], DESK_REQUESTS)
@@ -191,6 +189,28 @@ def test_chained_returns_of_loans_issued_in_the_log(spark):
     }
 
 
+def test_long_chains_settle_in_few_rounds(spark, monkeypatch):
+    # Two made-up books, each lent and returned over and over; the second one never was there at first.
+    steps = 600
+    books = [dict(isbn=isbn, book_title="T", category="C", rental_price=None, status=status, author=None, publisher=None)
+             for isbn, status in (("B1", "yes"), ("B2", "no"))]
+    rows = {"books": books} | {name: [] for name in TABLES[1:]}
+    reqs = []
+    for i in range(steps):
+        for isbn in ("B1", "B2"):
+            reqs.append(_req(len(reqs), "issue", 1, issued_id=f"{isbn}-{i}", issued_book_isbn=isbn))
+            reqs.append(_req(len(reqs), "return", 1, issued_id=f"{isbn}-{i}", return_id=f"R{len(reqs)}"))
+            if i % 7 == 3:  # an older loan comes back a second time: the next issue then has two ways to be accepted
+                reqs.append(_req(len(reqs), "return", 1, issued_id=f"{isbn}-{i - 2}", return_id=f"R{len(reqs)}"))
+    rounds = []
+    staged = circulation.stage
+    monkeypatch.setattr(circulation, "stage", lambda df, label: rounds.append(label) or staged(df, label))
+    lib = Library(**{t: spark.createDataFrame([tuple(r.values()) for r in rows[t]], LIBRARY_SCHEMAS[t]) for t in TABLES})
+    want = _check(spark, lib, rows, spark.createDataFrame([tuple(r.values()) for r in reqs], DESK_REQUESTS), reqs, ("issue", "return"))
+    assert Counter(o[4] for o in want)["issued"] == steps
+    assert rounds.count("edges") <= 16
+
+
 def test_book_copy_demand_matches_model(spark, sf001):
     import datetime as dt
     from collections import defaultdict
