@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import (
-    analytics, audits, dashboards, fines, imports, integrity, mutations, reports, requests, risk,
+    analytics, audits, dashboards, fines, forecast, imports, integrity, members, mutations, reports, requests, risk,
 )
 from lendlake.plans import circulation
 from lendlake.streaming import desk_feed
@@ -295,6 +295,15 @@ def sync_status_from_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(mutations.sync_status_from_returns(lib), _out(spark, "sync_status_from_returns"), "books")
 
 
+def merge_duplicate_members(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge members registered more than once; writes the next members and loans, returns each retired id."""
+    lib, out = load_library(spark, tables_dir), out or _out(spark, "merge_duplicate_members")
+    retired = save_table(members.retired_members(lib), out, "retired")
+    report, next_members, next_loans = members.merge_members(lib, retired)
+    save_tables({"members": next_members, "issued_status": next_loans}, out)
+    return report
+
+
 # --- analytics and audits -------------------------------------------------------
 
 
@@ -611,3 +620,12 @@ def branch_daily_desk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_overdue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each member's overdue episodes with days and fine, for fair-use reviews."""
     return fines.member_overdue_history(load_library(spark, tables_dir))
+
+
+def book_demand_forecast(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Expected loans of each book from July to September 2024; saves the errors of the same method a quarter earlier."""
+    lib, out = load_library(spark, tables_dir), out or _out(spark, "book_demand_forecast")
+    errors = forecast.forecast_errors(forecast.forecast_loans(lib, "2024-04-01"))
+    spark.createDataFrame(
+        [(errors.absolute, errors.total, errors.loans)], "absolute_error double, total_error double, loans long").write.parquet(f"{out}/errors")
+    return save_table(forecast.forecast_loans(lib, "2024-07-01").select("isbn", "expected_loans"), out, "forecast")

@@ -30,16 +30,6 @@ def category_revenue_share(lib: Library) -> DataFrame:
     )
 
 
-CATEGORY_REVENUE_SHARE_SQL = f"""
-WITH c AS ({reports.RENTAL_INCOME_BY_CATEGORY_SQL})
-SELECT category, total_rental_income AS revenue, loan_count,
-       CAST(total_rental_income AS DOUBLE) / NULLIF(loan_count, 0) AS revenue_per_loan,
-       100.0 * CAST(total_rental_income AS DOUBLE)
-         / NULLIF(CAST(SUM(total_rental_income) OVER () AS DOUBLE), 0) AS revenue_pct
-FROM c
-"""
-
-
 def branch_issue_return_series(lib: Library) -> DataFrame:
     """Loans issued and returns per branch, long form (series ``issued`` and
     ``returned``), from the active-branch report."""

@@ -33,7 +33,18 @@ ROWS = {
         ("R5", None, None, d(2024, 3, 1), None, None), ("R6", "L5", None, d(2024, 2, 1), None, None)],
 }
 
+#: Each loan once, and the two books.
+LOANS = {row[0]: row for row in ROWS["issued_status"]}
+RED, BLUE = ROWS["books"]
+
 EXPECTED = {
+    reports.book_issue_counts: [("I1", "Red", 3), ("I2", "Blue", 2), (None, None, 0)],
+    reports.rental_income_by_category: [("Art", D("15.00"), 5), (None, None, 1)],
+    dashboards.category_revenue_share: [("Art", D("15.00"), 5, 3.0, 100.0), (None, None, 1, None, None)],
+    reports.active_members: ROWS["members"],
+    reports.unreturned_loans: [(*LOANS[key], *[None] * 6) for key in ("L3", "L4", "L6")],
+    reports.loans_with_books: [
+        *[(*LOANS[key], *RED) for key in ("L1", "L2", "L3")], *[(*LOANS[key], *BLUE) for key in ("L4", "L6")], (*LOANS["L5"], *[None] * 7)],
     reports.employees_with_manager: [
         ("E1", "Ada", "Manager", D("50.00"), "B1", "E1", "1 Main St", "+1", "Ada"),
         ("E2", "Bo", "Clerk", None, "B1", "E1", "1 Main St", "+1", "Ada")],
@@ -61,6 +72,16 @@ def test_report_rows(spark, report):
     assert sorted(found, key=repr) == sorted(EXPECTED[report], key=repr)
 
 
+def test_keys_outside_their_bound_are_listed(spark):
+    long_id, edge = "K" * 51, "é" * 50
+    lib = small_library(
+        spark, books=[(key, "t", None, None, None, None, None) for key in (None, None, long_id, edge, "")],
+        issued_status=[("L1", long_id, None, d(2024, 1, 1), None, edge), ("L2", long_id, None, d(2024, 1, 1), long_id, None)])
+    assert sorted(map(tuple, integrity.conform_key_columns(lib).collect()), key=repr) == sorted([
+        ("books", "isbn", None, "null", 2), ("books", "isbn", long_id, "too_long", 1),
+        ("issued_status", "issued_member_id", long_id, "too_long", 2), ("issued_status", "issued_book_isbn", long_id, "too_long", 1)], key=repr)
+
+
 def test_no_row_is_lost_by_cleaning(spark):
     long_id, edge = "K" * 51, "é" * 50
     rows = dict(ROWS, books=[*ROWS["books"], ("I2", "Other", None, None, None, None, None), (None, "x", None, None, None, None, None),
