@@ -109,8 +109,12 @@ def language_scores(texts: pa.Array, names: list[str], masks: np.ndarray) -> tup
     return found, np.where(known, np.clip(scores, 0, 1), 0.0)
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, **training) -> DataFrame:
-    """The rows of ``docs`` with ``lang_pred`` and ``score`` (0 to 1); only their text is looked at."""
+def identify_languages(docs: DataFrame, labelled: DataFrame, *, columns: tuple[str, str] = ("lang_pred", "score"), **training) -> DataFrame:
+    """The rows of ``docs`` with their language and its score (0 to 1); only their text is looked at.
+
+    The two new columns are called ``columns`` and take the place of columns that are called so.
+    Repeated rows all stay.
+    """
     names, masks = learn_filter(labelled, **training)
     masks = masks.astype(np.min_scalar_type(1 << min(len(names), WORD_BITS)))
     held = docs.sparkSession.sparkContext.broadcast((names, masks))
@@ -119,7 +123,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, **training) -> Data
         for piece in pieces(batches):
             found, scores = language_scores(piece.column("text"), *held.value)
             yield pa.RecordBatch.from_arrays(
-                [*piece.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*piece.schema.names, "lang_pred", "score"])
+                [*piece.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*piece.schema.names, *columns])
 
-    own = docs.drop("lang_pred", "score")
-    return own.mapInArrow(classify, StructType([*own.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    own = docs.drop(*columns)
+    return own.mapInArrow(classify, StructType([*own.schema.fields, StructField(columns[0], StringType()), StructField(columns[1], DoubleType())]))

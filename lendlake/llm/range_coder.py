@@ -31,24 +31,29 @@ _WORD = np.uint64(32)
 
 @dataclass
 class Frequencies:
-    """How the range of order 0 is shared out: ``_BASE`` parts among the ids of a segment."""
+    """How the range of order 0 is shared out: ``base`` parts among the ids of a segment."""
 
     ids: np.ndarray
     counts: np.ndarray
 
     def __post_init__(self) -> None:
+        self.base = int(self.counts.sum())
         self.begins = np.cumsum(self.counts) - self.counts
         self.at_slot = np.repeat(np.arange(len(self.ids)), self.counts)
 
+    @staticmethod
+    def stored_as(n: int) -> str:
+        """The type that holds the counts of ``n`` ids."""
+        return "<u2" if 1 < n < _BASE else "<u4"
+
     @classmethod
     def of(cls, ids: np.ndarray) -> Frequencies:
         times = np.bincount(ids)
         names = np.flatnonzero(times)
         times = times[names]
-        if len(names) >= _BASE:
-            raise ValueError("a segment holds at most 65,535 different ids")
-        counts = 1 + times * (_BASE - len(names)) // len(ids)
-        counts[times.argmax()] += _BASE - counts.sum()
+        base = _BASE if len(names) < _BASE else 16 << len(names).bit_length()
+        counts = 1 + times * (base - len(names)) // len(ids)
+        counts[times.argmax()] += base - counts.sum()
         return cls(names.astype(np.int64), counts.astype(np.int64))
 
 
@@ -65,7 +70,7 @@ class _Model:
         self.wrong = np.full(lanes, 8, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of order 2 and 1, and the share each gets beside the ``_BASE`` parts of order 0."""
+        """The ids of order 2 and 1, and the share each gets beside the parts of order 0."""
         self.two = self.rows + ((self.last * 40503 + self.before * 30011 >> 3) & _TABLE - 1)
         self.one = self.rows + (self.last & _TABLE - 1)
         shares = np.minimum(self.right * _BASE // self.wrong, _MOST)
@@ -101,7 +106,7 @@ def encode(ids: np.ndarray, table: Frequencies) -> tuple[np.ndarray, np.ndarray,
         other = ~(two | one)
         begin = np.where(two, 0, np.where(one, share2, share2 + share1 + table.begins[now]))
         width = np.where(two, share2, np.where(one, share1, table.counts[now]))
-        part = size // (share2 + share1 + _BASE).astype(np.uint64)
+        part = size // (share2 + share1 + table.base).astype(np.uint64)
         add = part * begin.astype(np.uint64)
         low += add
         _carry(out, used, np.flatnonzero(low < add))
@@ -141,8 +146,8 @@ def decode(words: np.ndarray, used: np.ndarray, sums: np.ndarray, total: int, ta
     for step in range(steps):
         guess2, guess1, share2, share1 = model.predict()
         both = share2 + share1
-        part = size // (both + _BASE).astype(np.uint64)
-        slot = np.minimum((code // part).astype(np.int64), both + _BASE - 1)
+        part = size // (both + table.base).astype(np.uint64)
+        slot = np.minimum((code // part).astype(np.int64), both + table.base - 1)
         two = slot < share2
         one = (slot < both) & ~two
         now = table.at_slot[np.maximum(slot - both, 0)]

@@ -34,7 +34,7 @@ def _segment(part: int, number: int, docs: list[pa.Array], sizes: list[np.ndarra
     sizes, ids = np.concatenate(sizes), np.concatenate(ids)
     table = Frequencies.of(ids)
     words, used, sums = encode(ids, table)
-    coded = (table.ids.astype("<u4"), table.counts.astype("<u2" if len(table.ids) > 1 else "<u4"), words, used.astype("<u2"), sums)
+    coded = (table.ids.astype("<u4"), table.counts.astype(Frequencies.stored_as(len(table.ids))), words, used.astype("<u2"), sums)
     doc_ids = pa.concat_arrays(docs)
     return pa.RecordBatch.from_arrays(
         [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
@@ -82,7 +82,7 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np
     for i in range(batch.num_rows):
         coded = {name: batch.column(name)[i].as_py() for name in ("ids", "counts", "words", "used", "sums")}
         names = np.frombuffer(coded["ids"], "<u4").astype(np.int64)
-        counts = np.frombuffer(coded["counts"], "<u2" if len(names) > 1 else "<u4").astype(np.int64)
+        counts = np.frombuffer(coded["counts"], Frequencies.stored_as(len(names))).astype(np.int64)
         ids = decode(np.frombuffer(coded["words"], "<u4"), np.frombuffer(coded["used"], "<u2").astype(np.int64),
                      np.frombuffer(coded["sums"], "<u4"), batch.column("n_ids")[i].as_py(), Frequencies(names, counts))
         sizes = batch.column("sizes")[i].values.to_numpy()
