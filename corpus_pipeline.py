@@ -27,8 +27,10 @@ LEAST_OVERLAP = 0.8
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is known; the others are rejected."""
     labelled = documents(spark, sf_dir).select("text", "lang")
-    found = identify_languages(docs, labelled)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    own = "".join(docs.columns)  # no column of the documents has a longer name, so none is replaced
+    lang, score = f"lang_{own}", f"score_{own}"
+    found = identify_languages(docs, labelled, columns=(lang, score))
+    return found.where((F.col(f"`{lang}`") != UNKNOWN) & (F.col(f"`{score}`") >= LEAST_SCORE)).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
