@@ -47,7 +47,10 @@ def format_records(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, schema: T.StructType, path: str) -> None:
-    """Write ``df`` (with the columns of ``schema``) as CSV files under ``path``."""
+    """Write ``df`` (with the columns of ``schema``) as CSV files under the new folder ``path``.
+
+    The text writer calls its files ``.txt``, so they are renamed once all are written.
+    """
     header = header_line(schema.fieldNames())
 
     def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,3 +59,9 @@ def write_csv(df: DataFrame, schema: T.StructType, path: str) -> None:
             yield pa.RecordBatch.from_arrays(batch.columns, names=["record"])
 
     format_records(df, schema).mapInArrow(with_header, "record string").write.mode("errorifexists").option("lineSep", "\r\n").text(path)
+    written = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*.txt")
+    files = written.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf())
+    for status in files.globStatus(written) or []:
+        old = status.getPath()
+        if not files.rename(old, old.getParent().suffix("/" + old.getName().removesuffix(".txt") + ".csv")):
+            raise OSError(f"can't rename {old}")
