@@ -12,9 +12,13 @@ below 0.002 at any similarity.
 
 Texts with equal shingle sets are collapsed first.  Documents that meet in a
 table belong to one family.  Inside a family all links are then confirmed on
-the full sets, so no link depends on an estimate.  Families are handed out in
-tiles of at most ``TILE`` documents a side: a large one is spread over many
-tasks, and a tile returns a spanning forest of its links, not the pairs.
+the full sets, so no link depends on an estimate.  Large families are cut into
+parts of about ``TILE`` documents or ``TILE_BYTES`` of text.  Each part is compared in
+itself and with one document that all parts share, which joins most copies of
+one text to a single group.  Only documents outside the largest group of their
+family are then compared with the other parts, so the work on a family of
+copies grows with its size and not with its square.  A comparison returns a spanning
+forest of its links, not the pairs.
 
 Words are split at white space and compared with A-Z in lower case.  A text of
 fewer than five words counts as one shingle.  Nulls and texts without words
@@ -30,7 +34,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.components import connected_components
@@ -42,10 +46,11 @@ SHINGLE = 5
 SIDES = 14
 #: Least chance that two linked documents agree in one collection; it sets how many minhashes a collection has.
 AGREE = 0.4
-#: Documents of one family that are compared in one step, a side.
+#: Documents of one family, and bytes of their texts, in one part.
 TILE = 1024
-#: Documents whose families are handed to one task call.
-BIN = 200
+TILE_BYTES = 8 << 20
+#: Bytes of text that one call compares; it takes whole parts.
+BIN_BYTES = 1 << 20
 #: Bits of the filter that keeps texts outside all families from being shuffled; more documents only let more texts pass.
 FILTER_BITS = 26
 #: Shingle identities keep 48 bits, so that a document's number fits beside them in one sortable word.
@@ -105,6 +110,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Record
                 left[i], right[i] = a, b
         yield pa.RecordBatch.from_pydict({
             "doc_id": piece.column("doc_id"), "row": piece.column("row"), "n_shingles": pa.array(sizes, pa.int64()),
+            "size": pa.array(np.diff(utf8(piece.column("text"))[1]), pa.int64()),
             "node": pa.array(node, pa.int64(), mask=sizes == 0),
             "left": pa.array(left, pa.list_(pa.int64())), "right": pa.array(right, pa.list_(pa.int32()))})
 
@@ -173,6 +179,64 @@ def linked_sets(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndarr
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
+def _confirm(group: pa.Table, percent: int) -> pa.Table:
+    """Links that join the documents of each tile; those of a tile come from its texts alone."""
+    group = group.combine_chunks().sort_by([("tile", "ascending"), ("node", "ascending")])
+    tiles, nodes = group.column("tile").to_numpy(), group.column("node").to_numpy()
+    new = np.append(True, (np.diff(tiles) != 0) | (np.diff(nodes) != 0))
+    group, tiles, nodes = group.filter(pa.array(new)), tiles[new], nodes[new]
+    found: list[tuple[int, int]] = []
+    cuts = [*np.flatnonzero(np.diff(tiles, prepend=~tiles[:1])), len(tiles)]
+    texts = group.column("text").combine_chunks()
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if b - a > 1:
+            linked = linked_sets(*shingle_sets(texts.slice(a, b - a)), percent)
+            found += [(nodes[a + i], nodes[a + j]) for i, j in _forest(linked)]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+
+def _links(texts: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links inside ``tiles``, which name the ``row`` of each text that they compare."""
+    tiles = stage(tiles, "tiles")
+    bins = max(1, (tiles.agg(F.sum("size")).first()[0] or 0) // BIN_BYTES)
+
+    def confirm(group: pa.Table) -> pa.Table:
+        return _confirm(group, percent)
+
+    return stage(
+        _likely_members(texts, tiles).join(tiles.drop("size"), "row").select("tile", "node", "text")
+        .groupBy(F.pmod("tile", F.lit(bins)).alias("bin")).applyInArrow(confirm, "a long, b long"), "confirmed")
+
+
+def _parts(size: Column, count: Column) -> Column:
+    return F.greatest(F.ceil(count / TILE), F.ceil(size / TILE_BYTES)).cast("int")
+
+
+def _part_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+
+
+def _own_parts(placed: DataFrame) -> DataFrame:
+    """One tile for each part of a family; the family's first document is in all of them."""
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    part = F.explode(F.when(F.col("node") == F.col("component"), everywhere).otherwise(F.array(_part_of("parts"))))
+    return placed.withColumn("part", part).select(F.xxhash64("component", "part").alias("tile"), "node", "row", "size")
+
+
+def _other_parts(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tiles that compare all documents outside the largest group of a large family with the whole family."""
+    large = placed.where("parts > 1").join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    largest = large.groupBy("component", "group").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    large = stage(large.join(largest, "component").withColumn("rest", F.col("group") != F.col("largest")), "large")
+    rest = large.where("rest").groupBy("component").agg(_parts(F.sum("size"), F.count("*")).alias("rest_parts"))
+    large = large.join(rest, "component")
+    every, others = F.sequence(F.lit(0), F.col("parts") - 1), F.sequence(F.lit(0), F.col("rest_parts") - 1)
+    # Each part of the rest meets each part of the family, where the rest has its place too.
+    as_member = large.withColumn("part", _part_of("parts")).withColumn("other", F.explode(others))
+    as_rest = large.where("rest").withColumn("other", _part_of("rest_parts")).withColumn("part", F.explode(every))
+    return as_member.unionByName(as_rest).select(F.xxhash64("component", "part", "other").alias("tile"), "node", "row", "size").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group.
 
@@ -183,39 +247,21 @@ def near_duplicate_groups(docs: DataFrame, *, similarity: float = 0.85) -> DataF
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     sketches = stage(
-        rows.mapInArrow(partial(_sketch, depth=collection_depth(similarity)), f"doc_id {doc_id}, row long, n_shingles long, node long, left array<long>, right array<int>"), "sketches"
-    )
-    nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("row").alias("row"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
-    families = _families(nodes)
-    size = Window.partitionBy("component")
-    sides = F.ceil(F.count("*").over(size) / TILE).cast("int")
-    spots = sketches.groupBy("node").agg(F.min("row").alias("row"))
-    placed = stage(families.withColumn("sides", sides).join(spots, "node"), "families")
-    bins = max(1, placed.count() // BIN)
-    side = F.pmod(F.xxhash64("node"), F.col("sides")).cast("int")
-    tiles = placed.select("node", "row", "component", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
-    tile = F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other"))
-
-    def confirm(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by([("tile", "ascending"), ("node", "ascending")])
-        tiles, nodes = group.column("tile").to_numpy(), group.column("node").to_numpy()
-        new = np.append(True, (np.diff(tiles) != 0) | (np.diff(nodes) != 0))
-        group, tiles, nodes = group.filter(pa.array(new)), tiles[new], nodes[new]
-        found: list[tuple[int, int]] = []
-        cuts = [*np.flatnonzero(np.diff(tiles, prepend=~tiles[:1])), len(tiles)]
-        texts = group.column("text").combine_chunks()
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b - a > 1:
-                linked = linked_sets(*shingle_sets(texts.slice(a, b - a)), percent)
-                found += [(nodes[a + i], nodes[a + j]) for i, j in _forest(linked)]
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
-
-    links = (
-        _likely_members(rows.select("row", "text"), placed).join(tiles, "row").select(tile.alias("tile"), "node", "text")
-        .groupBy(F.pmod("tile", F.lit(bins)).alias("bin")).applyInArrow(confirm, "a long, b long")
+        rows.mapInArrow(partial(_sketch, depth=collection_depth(similarity)),
+                        f"doc_id {doc_id}, row long, n_shingles long, size long, node long, left array<long>, right array<int>"), "sketches"
     )
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.any_value("left").alias("left"), F.any_value("right").alias("right"))
+    spots = sketches.groupBy("node").agg(F.min(F.struct("row", "size")).alias("spot")).select("node", "spot.*")
+    families = stage(_families(nodes).join(spots, "node"), "families")
+    parts = families.groupBy("component").agg(_parts(F.sum("size"), F.count("*")).alias("parts"))
+    placed = stage(families.join(parts, "component"), "placed")
+    texts = rows.select("row", "text")
+    links = _links(texts, _own_parts(placed), percent)
     groups = connected_components(links)
+    if not placed.where("parts > 1").isEmpty():
+        groups = stage(groups, "groups")
+        links = links.unionByName(_links(texts, _other_parts(placed, groups), percent))
+        groups = connected_components(links)
     joined = sketches.select("doc_id", "row", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = joined.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     return (

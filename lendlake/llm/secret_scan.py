@@ -16,7 +16,9 @@ no spans; repeated rows are scanned one by one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -86,12 +88,24 @@ def random_strings(texts: pa.Array, ratio: np.ndarray, threshold: float) -> list
     total = np.append(0.0, np.cumsum(ratio[code[:-1], code[1:]]))
     pairs = words.ends - words.starts - 1
     chosen = np.flatnonzero((pairs > 0) & (total[words.ends - 1] - total[words.starts] >= threshold * np.maximum(pairs, LONG - 1)))
-    found = []
-    for i in chosen:
-        text = int(words.owner[i])
-        start = len(data[bounds[text] : words.starts[i]].tobytes().decode())
-        found.append((text, start, start + int(pairs[i]) + 1))
-    return found
+    before = np.append(0, np.cumsum(data & 0xC0 != 0x80))  # characters, not bytes, that begin before a place
+    text = words.owner[chosen]
+    start = before[words.starts[chosen]] - before[bounds[text]]
+    return list(zip(text.tolist(), start.tolist(), (start + pairs[chosen] + 1).tolist(), strict=True))
+
+
+def outside(found: list[tuple[int, int]], known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The ranges of ``found`` that overlap none of the ``known`` spans."""
+    if not known:
+        return found
+    known = sorted((start, end) for _, start, end in known)
+    starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+    out = []
+    for start, end in found:
+        earlier = bisect_left(starts, end)
+        if not earlier or ends[earlier - 1] <= start:
+            out.append((start, end))
+    return out
 
 
 def find_secrets(docs: DataFrame, *, threshold: float = 1.0) -> DataFrame:
@@ -114,10 +128,8 @@ def find_secrets(docs: DataFrame, *, threshold: float = 1.0) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             spans = [known_forms(text or "") for text in piece.column("text").to_pylist()]
-            known = [list(found) for found in spans]
-            for i, start, end in random_strings(piece.column("text"), ratio, threshold):
-                if not any(a < end and start < b for _, a, b in known[i]):
-                    spans[i].append(("random", start, end))
+            for i, found in groupby(random_strings(piece.column("text"), ratio, threshold), key=lambda s: s[0]):
+                spans[i] += [("random", start, end) for start, end in outside([s[1:] for s in found], spans[i])]
             rows = [[{"kind": k, "start": a, "end": b} for k, a, b in sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))] for found in spans]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id"),

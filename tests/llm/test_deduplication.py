@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from lendlake.llm import near_dedup
 from lendlake.llm.components import connected_components
 from lendlake.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from lendlake.llm.substring_dedup import remove_repeated_passages
@@ -48,20 +49,45 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicate_groups_match_all_pairs(spark, percent):
-    rows = [r for r in made_up_texts() if r[0] is not None]
-    base = made_up_texts()[7][1].split()
-    rows += [(100 + i, " ".join(base[: 380 - 8 * i])) for i in range(8)]  # a chain in which only neighbours are alike
+def groups_by_all_pairs(rows, percent):
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
     smallest = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
-    want = Counter((rows[i][0], len(sets[i]), smallest[group[i]]) for i in range(len(rows)))
+    return Counter((rows[i][0], len(sets[i]), smallest[group[i]]) for i in range(len(rows)))
+
+
+def groups_found(spark, rows, percent):
     found = near_duplicate_groups(spark.createDataFrame(rows, SHAPE), similarity=percent / 100)
-    assert Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == want
+    return Counter(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()))
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_match_all_pairs(spark, percent):
+    rows = [r for r in made_up_texts() if r[0] is not None]
+    base = made_up_texts()[7][1].split()
+    rows += [(100 + i, " ".join(base[: 380 - 8 * i])) for i in range(8)]  # a chain in which only neighbours are alike
+    assert groups_found(spark, rows, percent) == groups_by_all_pairs(rows, percent)
+
+
+def test_large_families_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 32)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(400):
+        # Most texts are close to the first one; each eighth goes on from an earlier such text, and may be close to that one only.
+        source = rows[rng.randrange(i // 8 * 8)][1].split() if i % 8 == 7 and i > 8 else base
+        start = rng.randrange(270)
+        rows.append((i, " ".join(source[:start] + [f"v{i}"] * rng.randint(1, 30) + source[start + 20 :])))
+    # Texts that look much like the others, but are linked only with each other.
+    other = base[:250] + [f"u{i}" for i in range(50)]
+    rows += [(1000 + i, " ".join(other[i:])) for i in range(60)]
+    want = groups_by_all_pairs(rows, 85)
+    assert len({group for _, _, group in want}) > 1
+    assert groups_found(spark, rows, 85) == want
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):

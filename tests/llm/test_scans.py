@@ -6,12 +6,13 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lendlake.llm.decontaminate import find_leaks, without_leaks
 from lendlake.llm.personal_data import find_personal_data, generalised
 from lendlake.llm.quality_rules import fit_accuracies, judge_quality
-from lendlake.llm.secret_scan import find_secrets
+from lendlake.llm.secret_scan import find_secrets, outside, random_strings
 
 SHAPE = "doc_id long, text string"
 PROSE = "The quick brown fox jumps over the lazy dog while configuration_management_helpers wait in line"
@@ -46,6 +47,18 @@ def test_short_random_strings_are_secrets_too(spark):
     assert not any(found[100 + i] for i in range(2_000))
 
 
+def test_places_of_many_strings_in_a_long_text():
+    text = "😀é " + "aaaaaaaaaaaaaaaaaaaaa é " * 100_000
+    found = random_strings(pa.array([None, "é", text, text[1:]]), np.ones((67, 67)), 1.0)
+    assert found == [(2, 3 + 24 * i, 24 + 24 * i) for i in range(100_000)] + [(3, 2 + 24 * i, 23 + 24 * i) for i in range(100_000)]
+
+
+def test_ranges_outside_known_spans():
+    known = [("hex", 10, 20), ("assign", 2, 30), ("access", 40, 45)]
+    assert outside([(0, 2), (0, 3), (25, 28), (30, 40), (44, 50), (45, 50)], known) == [(0, 2), (30, 40), (45, 50)]
+    assert outside([(1, 2)], []) == [(1, 2)]
+
+
 def test_personal_data_by_form(spark):
     # Addresses and numbers are made up for this test.
     rows = [(1, "😀 a@b.c_d@e.f 1.2.3.4.5.0.0.0"), (2, "+1 (234) 567-8901, 4111 1111 1111 1111 or 4111-1111-1111-1112"),
