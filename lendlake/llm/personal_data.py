@@ -132,6 +132,37 @@ def _places(text: Column, terms: Column, spans: Column) -> Column:
     return F.when(F.size(forms) > 0, found)
 
 
+def _revealing(near: DataFrame, texts: DataFrame, everywhere: DataFrame, most: float, support: int) -> DataFrame:
+    """``row`` and ``term`` for each term of a text that reveals a value in it: fewer than ``most`` documents hold the term for each that holds both.
+
+    Values that stand in the same documents are revealed by the same terms, so
+    they are counted as one group; a page with thousands of addresses has few.
+    Terms too common to reveal any value are dropped before they meet the groups.
+    """
+    holders = near.select("row", "protected").distinct().groupBy("protected").agg(
+        F.count("*").alias("n"), F.bit_xor("row").alias("x"), F.bit_xor(F.xxhash64("row")).alias("y"))
+    named = stage(near.join(holders.select("protected", "n", F.xxhash64("n", "x", "y").alias("group")), "protected"), "groups")
+    groups = named.select("row", "group", "n").distinct()
+    beside = named.select("protected", "group", "around", F.explode(F.array_distinct(F.transform(terms_of(F.col("around")), F.lower))).alias("term")).groupBy(
+        "protected", "group", "term").agg(F.countDistinct("around").alias("surroundings")).where(F.col("surroundings") >= support)
+    beside = stage(beside.select("group", "term").distinct(), "beside")
+    # Each term with the terms around it: copies of a passage are no further evidence.
+    terms = texts.join(groups.groupBy("row").agg(F.max("n").alias("widest")), "row").select(
+        "row", "widest", F.transform(terms_of(F.col("text")), F.lower).alias("terms"))
+    placed = terms.select("row", "widest", F.explode(F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), F.xxhash64(F.slice("terms", F.greatest(i - BESIDE + 1, F.lit(1)), 2 * BESIDE + 1)).alias("place")))).alias("t"))
+    terms = stage(placed.groupBy("row", "widest", F.col("t.term").alias("term")).agg(F.min("t.place").alias("place")), "terms")
+    # A term reveals nothing if too few of its documents hold any value, or if it has neither places nor surroundings enough.
+    held = terms.groupBy("term").agg(F.count("*").alias("held")).join(everywhere, "term").where(F.col("documents") < most * F.col("held"))
+    rare = held.join(beside.select("term", F.lit(True).alias("beside")).distinct(), "term", "left").where(
+        (F.col("held") >= support) | F.col("beside")).select("term", "documents")
+    terms = stage(terms.join(rare, "term").where(F.col("documents") < most * F.col("widest")).drop("widest"), "rare-terms")
+    together = terms.join(groups, "row").where(F.col("documents") < most * F.col("n")).groupBy("group", "term", "documents").agg(
+        F.count("*").alias("both"), F.countDistinct("place").alias("places")).where(F.col("documents") < most * F.col("both"))
+    found = together.join(beside.withColumn("beside", F.lit(True)), ["group", "term"], "left").where((F.col("places") >= support) | F.col("beside"))
+    return terms.select("row", "term").join(found.select("group", "term"), "term").join(groups.select("row", "group"), ["row", "group"], "left_semi").select("row", "term")
+
+
 def find_personal_data(docs: DataFrame, *, bits: float = 1.0, support: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and ``spans`` of kind, start, end and value, by kind, then start."""
     text = F.coalesce("text", F.lit(""))
@@ -144,23 +175,10 @@ def find_personal_data(docs: DataFrame, *, bits: float = 1.0, support: int = 3)
     # A value seen fewer than ``support`` times has no evidence for any term.
     often = near.groupBy("protected").agg(F.count("*").alias("n")).where(F.col("n") >= support).select("protected")
     near = stage(near.join(often, "protected"), "values")
-    values = near.groupBy("row", "protected").agg(F.min(F.xxhash64("around")).alias("beside"))
-    beside = near.select("protected", "around", F.explode(F.array_distinct(F.transform(terms_of(F.col("around")), F.lower))).alias("term")).groupBy(
-        "protected", "term").agg(F.countDistinct("around").alias("surroundings"))
-    texts = held.where("text is not null").dropDuplicates(["row"]).join(values.select("row").distinct(), "row", "left_semi").select(
-        "row", F.transform(terms_of(F.col("text")), F.lower).alias("terms"))
-    # Each term with the terms around it: copies of a passage are no further evidence.
-    placed = texts.select("row", F.explode(F.transform("terms", lambda t, i: F.struct(
-        t.alias("term"), F.xxhash64(F.slice("terms", F.greatest(i - BESIDE + 1, F.lit(1)), 2 * BESIDE + 1)).alias("place")))).alias("t"))
-    terms = placed.groupBy("row", F.col("t.term").alias("term")).agg(F.min("t.place").alias("place"))
-    together = terms.join(values, "row").groupBy("protected", "term").agg(
-        F.count("*").alias("both"), F.countDistinct("beside", "place").alias("places")).join(beside, ["protected", "term"], "left").where(
-        F.greatest("places", "surroundings") >= support)
+    texts = held.where("text is not null").dropDuplicates(["row"]).select("row", "text")
     everywhere = rows.select(F.explode(F.array_distinct(F.transform(terms_of(F.col("text")), F.lower))).alias("term")).groupBy(
         "term").agg(F.count("*").alias("documents"))
-    revealing = together.join(everywhere, "term").where(-F.log2(F.col("both") / F.col("documents")) < bits).groupBy(
-        "protected").agg(F.collect_set("term").alias("terms"))
-    extra = values.join(revealing, "protected").groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    extra = _revealing(near, texts, everywhere, 2.0**bits, support).groupBy("row").agg(F.collect_set("term").alias("terms"))
     added = F.when(F.col("terms").isNotNull(), _places(F.col("text"), F.col("terms"), F.col("spans")))
     return held.join(extra, "row", "left").select(
         "doc_id", F.concat("spans", F.coalesce(added, F.array().cast(f"array<{SPAN}>"))).alias("spans"))

@@ -92,6 +92,18 @@ def test_revealing_terms_are_found_in_the_whole_document(spark):
     assert not any(found[20 + i] for i in range(20))
 
 
+def test_a_page_of_many_addresses(spark):
+    # The directory, its people and their addresses are made up for this test.
+    page = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} a{i}@x.org" for i in range(5_000))
+    gap = "and so on " * 8
+    rows = [(i, f"{w} Zamboni of {w} {gap}{page} ends") for i, w in enumerate(["first", "second", "third"])] + [(10, f"of {gap} ends")] * 4
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, SHAPE)).collect()}
+    terms = [{s.value for s in found[i] if s.kind == "term"} for i in range(3)]
+    assert all(sum(s.kind == "email" for s in found[i]) == 5_000 for i in range(3))
+    # Words inside the page have the same neighbours on every copy, which is no evidence.
+    assert terms == [{"zamboni"}] * 3 and found[10] == []
+
+
 def test_quality_votes_separate_junk_from_prose(spark):
     rng = random.Random(2)
     prose = [(i, " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 8))) for _ in range(120))) for i in range(60)]
@@ -127,3 +139,19 @@ def test_long_passages_of_longer_items_are_found(spark):
     docs = spark.createDataFrame([(1, "Lead. " + " ".join(words[100:450])), (2, " ".join(words[:49])), (3, " ".join(words[:50]))], SHAPE)
     assert sorted((r.doc_id, r.coverage) for r in find_leaks(docs, items).collect()) == [(1, 0.7), (3, 0.1)]
     assert [r.doc_id for r in without_leaks(docs, items).collect()] == [2]
+
+
+def test_wording_that_many_items_share(spark):
+    common = " ".join(f"common{i}" for i in range(30))
+    items = [(i, f"{common} " + " ".join(f"own{i}x{j}" for j in range(20))) for i in range(10_000)]
+    rows = [(1, f"{common} and " * 2_000), (2, items[7][1]), (3, f"{common} " * 500 + items[8][1].upper())]
+    found = find_leaks(spark.createDataFrame(rows, SHAPE), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(2, 7, 1.0), (3, 8, 1.0)]
+
+
+def test_every_block_of_a_benchmark_is_searched(spark, monkeypatch):
+    monkeypatch.setattr("lendlake.llm.decontaminate.BLOCK_BYTES", 100)
+    items = [(i, " ".join(f"own{i}x{j}" for j in range(8))) for i in range(40)]
+    docs, items = spark.createDataFrame([*items, (99, "clean text")], SHAPE), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(i, i) for i in range(40)]
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [99]
