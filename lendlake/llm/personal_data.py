@@ -23,6 +23,8 @@ none; equal rows share one result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ _END = rf"(?:(?<={SPACED})(?!{SPACED})|(?<={DENSE})(?!{DENSE}))"
 NEAR = 40
 #: Terms on each side of a term that count as its surroundings.
 BESIDE = 5
+#: Matches that are placed one after the other, and characters of a piece of text; both keep work on long texts in proportion.
+RUN, PIECE = 256, 4096
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 SPAN = "struct<kind:string,start:long,end:long,value:string>"
 _FOUND = "array<struct<start:long,end:long,value:string>>"
@@ -67,8 +71,32 @@ def matches(text: Column, pattern: str | Column) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(
             F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_FOUND).alias("spans"))
-    return F.aggregate(parts, first, add, lambda done: done["spans"])
+    def since(at: Column) -> Column:
+        return F.struct(at.cast("long").alias("at"), F.array().cast(_FOUND).alias("spans"))
+
+    def placed(parts: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), ((F.size(parts) - 1) / RUN).cast("int")), lambda k: F.slice(parts, k * RUN + 1, F.lit(RUN)))
+        return F.aggregate(runs, F.array(since(F.lit(0))), lambda done, run: F.concat(
+            done, F.array(F.aggregate(run, since(F.element_at(done, -1)["at"]), add))))
+
+    return F.flatten(F.transform(_with(parts, placed), lambda run: run["spans"]))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _surroundings(text: Column, spans: Column) -> Column:
+    """Each span with ``NEAR`` characters on both sides, cut from the pieces of the text that hold them."""
+    def cut(pieces: Column, span: Column) -> Column:
+        start = F.greatest(span["start"] - NEAR, F.lit(0))
+        first, last = (start / PIECE).cast("int"), ((span["end"] + NEAR) / PIECE).cast("int")
+        joined = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substring(joined, (start - first * PIECE + 1).cast("int"), (span["end"] - start + NEAR).cast("int"))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with(pieces, lambda p: F.transform(spans, lambda s: cut(p, s)))).otherwise(F.array().cast("array<string>"))
 
 
 def _digits(value: Column) -> Column:
@@ -110,10 +138,6 @@ def _kept(found: Column, kind: str) -> Column:
         lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
 
 
-def _near_from(span: Column) -> Column:
-    return F.greatest(span["start"] - NEAR, F.lit(0)).cast("int")
-
-
 def terms_of(text: Column) -> Column:
     """All terms in order, as written; those inside an e-mail address are part of it and left out."""
     plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], "@")).otherwise(text)
@@ -167,7 +191,7 @@ def find_personal_data(docs: DataFrame, *, bits: float = 1.0, support: int = 3)
     """Each row's ``doc_id`` and ``spans`` of kind, start, end and value, by kind, then start."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
-    around = F.transform("spans", lambda s: F.substring(F.col("text"), _near_from(s) + 1, (s["end"] - _near_from(s) + NEAR).cast("int")))
+    around = _surroundings(F.col("text"), F.col("spans"))
     held = stage(rows.withColumn("spans", known_forms(F.col("text"))).select(
         "doc_id", "row", "spans", around.alias("around"), F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal")
     near = held.select("row", F.explode(F.arrays_zip("spans", "around")).alias("m")).select(
