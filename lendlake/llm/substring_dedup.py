@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.packing import pack, pack_sorted, unpack, unpack_sorted
 from lendlake.llm.text_arrays import Words, covered, find_words, pieces, spread, utf8
 from lendlake.session import stage
 
@@ -41,24 +42,6 @@ SLICED = "slice long, keys binary, places binary"
 FOUND = "key long, places binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which shuffle compression shrinks."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _unpack(data: bytes, dtype: str) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).reshape(-1)
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return _pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, "<u8"), dtype=np.uint64)
-
-
 def _send(hashes: list, own: list, keys: list, places: list, bits: int, piece: int) -> Iterator[dict]:
     """Hashes of one map step by bucket; ``own`` hashes ask whether they occur elsewhere."""
     seen, times = np.unique(np.concatenate(hashes), return_counts=True)
@@ -67,7 +50,7 @@ def _send(hashes: list, own: list, keys: list, places: list, bits: int, piece: i
     empty = b""
     if known.any():
         yield {"bucket": -1 - piece, "hashes": empty, "twice": empty, "own": empty,
-               "keys": _pack(keys[known]), "places": _pack(places[known])}
+               "keys": pack(keys[known]), "places": pack(places[known])}
     own, keys, places = own[~known], keys[~known], places[~known]
     bucket, of_own = _bucket(seen, bits), _bucket(own, bits)
     order = np.argsort(of_own, kind="stable")
@@ -75,8 +58,8 @@ def _send(hashes: list, own: list, keys: list, places: list, bits: int, piece: i
     first, last = np.searchsorted(of_own[order], names), np.searchsorted(of_own[order], names, side="right")
     for i, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(seen)], strict=True)):
         ask = order[first[i] : last[i]]
-        yield {"bucket": int(names[i]), "hashes": _pack_sorted(seen[a:b]), "twice": np.packbits(times[a:b] > 1).tobytes(),
-               "own": _pack(own[ask]), "keys": _pack(keys[ask]), "places": _pack(places[ask])}
+        yield {"bucket": int(names[i]), "hashes": pack_sorted(seen[a:b]), "twice": np.packbits(times[a:b] > 1).tobytes(),
+               "own": pack(own[ask]), "keys": pack(keys[ask]), "places": pack(places[ask])}
 
 
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -115,7 +98,7 @@ def _joined(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _unpack_all(rows: list[dict], name: str, kind: str) -> np.ndarray:
-    return np.concatenate([_unpack(r[name], kind) for r in rows])
+    return np.concatenate([unpack(r[name], kind) for r in rows])
 
 
 def _repeated(group: pa.Table, bits: int) -> pa.Table:
@@ -125,7 +108,7 @@ def _repeated(group: pa.Table, bits: int) -> pa.Table:
     if rows[0]["bucket"] >= 0:
         seen, twice = [], []
         for r in rows:
-            hashes = _unpack_sorted(r["hashes"])
+            hashes = unpack_sorted(r["hashes"])
             seen.append(hashes)
             twice.append(hashes[np.unpackbits(np.frombuffer(r["twice"], np.uint8), count=len(hashes)).astype(bool)])
         every = np.sort(np.concatenate(seen + twice))
@@ -138,8 +121,8 @@ def _repeated(group: pa.Table, bits: int) -> pa.Table:
     names, cuts = np.unique(slices[order], return_index=True)
     parts = np.split(order, cuts[1:]) if len(names) else []
     return pa.table({
-        "slice": pa.array(names, pa.int64()), "keys": pa.array([_pack(keys[p]) for p in parts], pa.binary()),
-        "places": pa.array([_pack(places[p]) for p in parts], pa.binary())})
+        "slice": pa.array(names, pa.int64()), "keys": pa.array([pack(keys[p]) for p in parts], pa.binary()),
+        "places": pa.array([pack(places[p]) for p in parts], pa.binary())})
 
 
 def _by_document(group: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from lendlake.llm import near_dedup
+from lendlake.llm import near_dedup, substring_dedup
 from lendlake.llm.components import connected_components
 from lendlake.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from lendlake.llm.substring_dedup import remove_repeated_passages
@@ -44,6 +44,13 @@ def test_repeated_passages_match_brute_force(spark):
         assert Counter(map(tuple, remove_repeated_passages(docs, window=window).collect())) == Counter(without_repeats(rows, window))
 
 
+def test_buckets_that_no_text_asks(spark, monkeypatch):
+    rows = made_up_texts()
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 8)  # many more buckets than texts, as in a large corpus
+    found = remove_repeated_passages(spark.createDataFrame(rows, SHAPE)).collect()
+    assert Counter(map(tuple, found)) == Counter(without_repeats(rows, 35))
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
