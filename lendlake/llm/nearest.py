@@ -59,6 +59,12 @@ class Space:
         rest = np.sqrt(np.maximum(self.longest - (plain**2).sum(axis=1), 0))
         return np.column_stack([plain, rest])
 
+    @property
+    def kind(self) -> np.dtype:
+        """The smallest kind of whole number that holds every component."""
+        most = np.sqrt(self.longest) + 1
+        return np.dtype(next((k for k in ("<i2", "<i4") if most < np.iinfo(k).max), "<i8"))
+
     @property
     def slack(self) -> float:
         """More than rounding can add to a distance."""
@@ -118,27 +124,43 @@ def _read(batch: pa.RecordBatch, i: int, kinds: dict[str, str]) -> dict[str, np.
     return {name: np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in kinds.items()}
 
 
+def pages_then_queries(pages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each page and each block of queries once, by centre, pages first."""
+    sent = pages.withColumnRenamed("vectors", "page").unionByName(blocks, allowMissingColumns=True)
+    return sent.repartition("pivot").sortWithinPartitions("pivot", F.col("page").isNull())
+
+
 def _search(blocks: DataFrame, pages: DataFrame, pivots: Broadcast, space: Space, k: int) -> DataFrame:
-    """The ``k`` best vectors of every page for each query sent to its centre."""
-    page_kinds = {"ids": "<i8", "page": "<i8", "begins": "<i8", "centres": "<f8", "radii": "<f8", "to_page": "<f8", "to_node": "<f8"}
+    """The ``k`` best vectors of every page for each query sent to its centre.
+
+    The pages of a centre come first and its queries after them, so each travels
+    once and a task reads no more than was sent to it.
+    """
+    page_kinds = {"ids": "<i8", "page": space.kind, "begins": "<i8", "centres": "<f8", "radii": "<f8", "to_page": "<f8", "to_node": "<f8"}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, []
         for batch in batches:
-            for i in range(batch.num_rows):
-                page = _read(batch, i, page_kinds)
-                page["vectors"] = page.pop("page").reshape(-1, space.size)
-                page["centres"] = page["centres"].reshape(-1, space.size + 1)
-                page["longest"] = space.longest
-                asked = _read(batch, i, {"asked": "<i8", "vectors": "<i8", "bounds": "<f8"})
-                pivot = pivots.value[batch.column("pivot")[i].as_py()]
-                found = [search_page(page, pivot, query, bound, k, space.slack)
-                         for query, bound in zip(asked["vectors"].reshape(-1, space.size), asked["bounds"], strict=True)]
-                yield pa.RecordBatch.from_pydict({
-                    "asked": np.repeat(asked["asked"], [len(ids) for ids, _ in found]), "vec_id": np.concatenate([ids for ids, _ in found]),
-                    "score": np.concatenate([scores for _, scores in found])})
-
-    joined = blocks.join(pages.withColumnRenamed("vectors", "page"), "pivot")
-    return best_rows(joined.mapInArrow(search, "asked long, vec_id long, score long"), k)
+            for i, pivot in enumerate(batch.column("pivot").to_pylist()):
+                if pivot != own:
+                    own, held = pivot, []
+                if batch.column("page")[i].is_valid:
+                    # A copy, as a view would keep the whole batch.
+                    page = {name: x.copy() for name, x in _read(batch, i, page_kinds).items()}
+                    page["vectors"] = page.pop("page").reshape(-1, space.size)
+                    page["centres"] = page["centres"].reshape(-1, space.size + 1)
+                    held.append(page | {"longest": space.longest})
+                    continue
+                asked = _read(batch, i, {"asked": "<i8", "vectors": space.kind, "bounds": "<f8"})
+                queries = asked["vectors"].reshape(-1, space.size).astype(np.int64)
+                for page in held:
+                    found = [search_page(page, pivots.value[pivot], query, bound, k, space.slack)
+                             for query, bound in zip(queries, asked["bounds"], strict=True)]
+                    yield pa.RecordBatch.from_pydict({
+                        "asked": np.repeat(asked["asked"], [len(ids) for ids, _ in found]), "vec_id": np.concatenate([ids for ids, _ in found]),
+                        "score": np.concatenate([scores for _, scores in found])})
+
+    return best_rows(pages_then_queries(pages, blocks).mapInArrow(search, "asked long, vec_id long, score long"), k)
 
 
 def best_rows(found: DataFrame, k: int) -> DataFrame:
@@ -165,7 +187,7 @@ def _send(queries: DataFrame, pivots: Broadcast, radii: np.ndarray, space: Space
             for pivot in np.flatnonzero(goes.any(axis=0) & np.isfinite(radii)):
                 own = goes[:, pivot]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([pivot], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (asked, vectors, bounds))],
+                    [pa.array([pivot], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (asked, vectors.astype(space.kind), bounds))],
                     names=["pivot", "asked", "vectors", "bounds"])
 
     return queries.mapInArrow(send, _BLOCK)
@@ -211,6 +233,7 @@ def top_matches(rows: DataFrame, asks: Column, *, k: int = 5, scale: float = 256
     def build(group: pa.Table) -> pa.Table:
         pivot = group.column("pivot")[0].as_py()
         made = build_page(group.column("vec_id").to_numpy(), _matrix(group.column("vector").combine_chunks(), size), pivots.value[pivot], space)
+        made["vectors"] = made["vectors"].astype(space.kind)
         radius = (made["to_page"] + made["radii"]).max()
         return pa.table({"pivot": pa.array([pivot], pa.int32()), "radius": [radius]} | {name: pa.array([x.tobytes()], pa.binary()) for name, x in made.items()})
 
