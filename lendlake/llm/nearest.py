@@ -124,10 +124,13 @@ def _read(batch: pa.RecordBatch, i: int, kinds: dict[str, str]) -> dict[str, np.
     return {name: np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in kinds.items()}
 
 
-def pages_then_queries(pages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each page and each block of queries once, by centre, pages first."""
+def pages_then_queries(pages: DataFrame, blocks: DataFrame, parts: int) -> DataFrame:
+    """Each page and each block of queries once, by centre, pages first.
+
+    The number of ``parts`` is fixed, as the work of a search says little about its bytes.
+    """
     sent = pages.withColumnRenamed("vectors", "page").unionByName(blocks, allowMissingColumns=True)
-    return sent.repartition("pivot").sortWithinPartitions("pivot", F.col("page").isNull())
+    return sent.repartition(parts, "pivot").sortWithinPartitions("pivot", F.col("page").isNull())
 
 
 def _search(blocks: DataFrame, pages: DataFrame, pivots: Broadcast, space: Space, k: int) -> DataFrame:
@@ -160,7 +163,7 @@ def _search(blocks: DataFrame, pages: DataFrame, pivots: Broadcast, space: Space
                         "asked": np.repeat(asked["asked"], [len(ids) for ids, _ in found]), "vec_id": np.concatenate([ids for ids, _ in found]),
                         "score": np.concatenate([scores for _, scores in found])})
 
-    return best_rows(pages_then_queries(pages, blocks).mapInArrow(search, "asked long, vec_id long, score long"), k)
+    return best_rows(pages_then_queries(pages, blocks, len(pivots.value)).mapInArrow(search, "asked long, vec_id long, score long"), k)
 
 
 def best_rows(found: DataFrame, k: int) -> DataFrame:

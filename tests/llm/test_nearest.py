@@ -71,7 +71,7 @@ def test_stored_distances_rule_out_most_of_a_page():
 def test_a_page_is_sent_once_for_all_blocks_of_queries(spark):
     pages = spark.createDataFrame([(p, bytes([p, n])) for p in range(3) for n in range(2)], "pivot int, vectors binary")
     blocks = spark.createDataFrame([(p, bytes([b])) for b in range(40) for p in range(3)], "pivot int, vectors binary")
-    parts = nearest.pages_then_queries(pages, blocks).rdd.glom().collect()
+    parts = nearest.pages_then_queries(pages, blocks, 3).rdd.glom().collect()
     for pivot in range(3):
         (own,) = [rows for part in parts if (rows := [r.page is not None for r in part if r.pivot == pivot])]
         assert own == [True] * 2 + [False] * 40
