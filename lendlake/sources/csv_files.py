@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.session import stage
-from lendlake.sources.csv_lines import split_fields, values_fit
-from lendlake.sources.csv_records import read_records
+from lendlake.sources.csv_lines import split_fields, split_tokens, values_fit
+from lendlake.sources.csv_records import read_blocks, read_records
 from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS
 
 
-def stored_layout(records: DataFrame, table: str) -> T.StructType:
+def stored_layout(blocks: DataFrame, table: str) -> T.StructType:
     """The layout that the files' headers name: the table's own, or the original one with fewer columns."""
-    fields, _ = split_fields(F.col("text"))
-    headers = records.where("first").groupBy(fields.alias("header")).agg(F.min("file").alias("file")).limit(2).collect()
+    fields, _ = split_fields(F.col("head"), split_tokens(F.col("head")))
+    headers = blocks.where("head <> ''").groupBy(fields.alias("header")).agg(F.min("file").alias("file")).limit(2).collect()
     for layout in (LIBRARY_SCHEMAS[table], CSV_LAYOUTS[table]):
         if headers and all(h.header == layout.fieldNames() for h in headers):
             return layout
@@ -38,10 +38,11 @@ def _fit(layout: T.StructType) -> Column:
 
 
 def _parsed(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, T.StructType]:
-    records = read_records(spark, path)
-    layout = stored_layout(records, table)
-    fields, well_formed = split_fields(F.col("text"))
-    return records.where("not first").select("file", "text", fields.alias("fields"), well_formed.alias("well_formed")), layout
+    blocks = read_blocks(spark, path)
+    layout = stored_layout(blocks, table)
+    fields, well_formed = split_fields(F.col("text"), F.col("tokens"))
+    records = read_records(spark, path, blocks).where("not first").withColumn("tokens", split_tokens(F.col("text")))
+    return records.select("file", "text", fields.alias("fields"), well_formed.alias("well_formed")), layout
 
 
 def load_stored_columns(spark: SparkSession, path: str, table: str) -> DataFrame:

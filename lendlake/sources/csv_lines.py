@@ -42,7 +42,7 @@ def _unquote(token: Column) -> Column:
     inner = token.substr(F.lit(2), F.length(token) - F.lit(2))
     return (
         F.when(token == F.lit("NULL"), F.lit(None).cast("string"))
-        .when(token.startswith('"'), F.regexp_replace(inner, '""', '"'))
+        .when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
         .otherwise(token)
     )
 
@@ -72,9 +72,16 @@ def values_fit(schema: T.StructType, fields: Column) -> Column:
     return dates & money
 
 
-def split_fields(text: Column) -> tuple[Column, Column]:
-    """A record's unquoted values (null for a bare NULL), and whether it is well formed."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+def split_tokens(text: Column) -> Column:
+    """A record's values as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+
+
+def split_fields(text: Column, tokens: Column) -> tuple[Column, Column]:
+    """A record's unquoted values (null for a bare NULL), and whether it is well formed.
+
+    ``tokens`` should be a column that holds ``split_tokens(text)``, so that the record is split once.
+    """
     # A record is well formed if its fields and their commas are all there is.
     covered = F.length(F.array_join(tokens, ",")) + F.when(F.size(tokens) > 0, 0).otherwise(-1)
     return F.transform(tokens, _unquote), covered == F.length(text)
@@ -93,7 +100,7 @@ def parse_lines(lines: DataFrame, layouts: dict[str, T.StructType] = CSV_LAYOUTS
         lines.select("source_file", "line_no", "line").distinct()
         .withColumn("layout", _layout_of(F.col("source_file")))
         .withColumn("_text", text)
-        .withColumn("_tokens", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), F.lit(1)))
+        .withColumn("_tokens", split_tokens(F.col("_text")))
         .withColumn("fields", F.transform("_tokens", _unquote))
     )
     # The line is well formed if its fields and their commas are all there is.

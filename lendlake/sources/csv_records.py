@@ -6,10 +6,12 @@ and no task sees what comes before its block.  The files are therefore read
 twice.  The first time, each block tells how many quotes it has and which of its
 lines would begin a record last, for an even and for an odd number of quotes
 before the block.  With these, one row for each block, every block
-knows where it stands.  The second time, each line finds its record.
+knows where it stands.  These rows are few, so they are saved and sent to all
+tasks.  The second time, each line finds its record.
 
 Lines that are whole records, which most are, stay where they were read.
-Only the lines of longer records are brought together.
+Only the lines of longer records are brought together, in a reading of their
+own that files without such records don't need.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.session import stage
+
 #: ``even`` and ``odd`` are the last lines of the block so far with such a number of the block's quotes before them, or -1.
 _LINES = "file string, block long, line_no long, before long, quotes long, even long, odd long, text string"
-_BLOCKS = "file string, block long, quotes long, even long, odd long"
+_BLOCKS = "file string, block long, quotes long, even long, odd long, breaks boolean, head string"
 
 
 def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,40 +55,65 @@ def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sum_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for every run of lines of one block: the quotes up to its end, and the last lines that may begin a record."""
+    """One row for every run of lines of one block: the quotes up to its end, the last lines that may begin a record,
+    whether a line has an odd number of quotes, and the file's first line if it is there."""
     for lines in number_lines(batches):
         end = lines.slice(lines.num_rows - 1)
         quotes = pc.add(end.column("before"), end.column("quotes"))
+        breaks = bool((lines.column("quotes").to_numpy() % 2).any())
+        begins = lines.column("block")[0].as_py() == 0 and lines.column("line_no")[0].as_py() == 0
+        head = lines.column("text")[0].as_py() if begins else None
         yield pa.RecordBatch.from_arrays(
-            [end.column("file"), end.column("block"), quotes, end.column("even"), end.column("odd")], names=["file", "block", "quotes", "even", "odd"])
+            [end.column("file"), end.column("block"), quotes, end.column("even"), end.column("odd"), pa.array([breaks]), pa.array([head], pa.string())],
+            names=["file", "block", "quotes", "even", "odd", "breaks", "head"])
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``first`` (whether it is the file's first record) and ``text`` of every record.
+def _found(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
 
-    A record's own line break (LF or CR LF) is taken off; those inside its values
-    stay as they are.  Empty lines between records are left out.  A file that
-    ends inside a quoted value fails.
+
+def _without_break(text: Column) -> Column:
+    """A line's text without the CR of its line break."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """One saved row for each block of the files: where it stands, and the file's first line (``head``) if it is there.
+
+    A file that ends inside a quoted value fails.
     """
-    found = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
-    blocks = found.mapInArrow(sum_up_blocks, _BLOCKS).groupBy("file", "block").agg(*[F.max(x).alias(x) for x in ("quotes", "even", "odd")])
+    blocks = _found(spark, path).mapInArrow(sum_up_blocks, _BLOCKS).groupBy("file", "block").agg(
+        *[F.max(x).alias(x) for x in ("quotes", "even", "odd", "breaks")], F.max(_without_break(F.col("head"))).alias("head"))
     in_order = Window.partitionBy("file").orderBy("block")
     blocks = blocks.withColumn("upto", F.sum("quotes").over(in_order)).withColumn("inside", (F.col("upto") - F.col("quotes")) % 2 == 1)
     begun = F.when(F.col("inside"), F.col("odd")).otherwise(F.col("even"))
     open_end = F.lead("block").over(in_order).isNull() & (F.col("upto") % 2 == 1)
-    blocks = blocks.withColumn("open_end", open_end).withColumn("begun", F.when(begun >= 0, F.struct("block", begun.alias("line_no")))).select(
-        "file", "block", F.when(F.col("open_end"), F.raise_error(F.concat(F.lit("a quoted value never ends in "), "file")).cast("boolean"))
+    return stage(blocks.withColumn("open_end", open_end).withColumn("begun", F.when(begun >= 0, F.struct("block", begun.alias("line_no")))).select(
+        "file", "block", "breaks", "head", F.when(F.col("open_end"), F.raise_error(F.concat(F.lit("a quoted value never ends in "), "file")).cast("boolean"))
         .otherwise(F.col("inside")).alias("inside"),
-        F.last("begun", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+        F.last("begun", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried")), "csv_blocks")
+
+
+def read_records(spark: SparkSession, path: str, blocks: DataFrame | None = None) -> DataFrame:
+    """``file``, ``first`` (whether it is the file's first record) and ``text`` of every record.
 
-    lines = found.mapInArrow(number_lines, _LINES).join(blocks, ["file", "block"])
+    ``blocks`` are those of ``path``, if they were read before.
+
+    A record's own line break (LF or CR LF) is taken off; those inside its values
+    stay as they are.  Empty lines between records are left out.
+    """
+    blocks = read_blocks(spark, path) if blocks is None else blocks
+    places = F.broadcast(blocks.select("file", "block", "inside", "carried"))
+    lines = _found(spark, path).mapInArrow(number_lines, _LINES).join(places, ["file", "block"])
     within = (F.col("before") % 2 == 1) != F.col("inside")
     begun = F.when(F.col("inside"), F.col("odd")).otherwise(F.col("even"))
     record = F.when(begun >= 0, F.struct("block", begun.alias("line_no"))).otherwise(F.col("carried"))
     lines = lines.select("file", record.alias("record"), F.struct("block", "line_no").alias("place"), "text", (within | (F.col("quotes") % 2 == 1)).alias("part"))
-    in_lines = F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda x: x["text"])
-    longer = lines.where("part").groupBy("file", "record").agg(F.array_join(in_lines, "\n").alias("text"))
+    records = lines.where("not part").select("file", "record", "text")
+    if not blocks.where("breaks").isEmpty():
+        in_lines = F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda x: x["text"])
+        longer = lines.where("part").groupBy("file", "record").agg(F.array_join(in_lines, "\n").alias("text"))
+        records = records.unionByName(longer)
     first = (F.col("record.block") == 0) & (F.col("record.line_no") == 0)
-    return lines.where("not part").select("file", "record", "text").unionByName(longer).select(
-        "file", first.alias("first"), F.regexp_replace("text", r"\r\z", "").alias("text")).where("text <> ''")
+    return records.select("file", first.alias("first"), _without_break(F.col("text")).alias("text")).where("text <> ''")

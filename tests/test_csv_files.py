@@ -53,6 +53,15 @@ def test_records_equal_those_of_another_reader(spark, block_bytes):
         assert sorted(got) == sorted(want)
 
 
+def test_records_of_one_line_stay_where_they_are_read(spark):
+    rows = spark.createDataFrame([(f"B{i}", None, 'say "hi", all', "1") for i in range(9)], BRANCH)
+    path = f"{new_output_dir(spark, 'csv-test')}/branch"
+    csv_export.write_csv(rows, BRANCH, path)
+    got = csv_files.load_csv(spark, path, "branch")
+    assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.exceptAll(rows).isEmpty() and got.count() == 9
+
+
 def test_original_sample_layout(spark):
     # A few made-up lines in the layout of returns before they had a quality.
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "returns.csv")
