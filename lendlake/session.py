@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,32 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+#: Most bytes of a file, and of shuffled rows, that one task should read.  Rows take many
+#: times this room in a task's hash tables and sorts.
+READ_BYTES, SHUFFLED_BYTES = 32 << 20, 16 << 20
+#: Bytes of stored tables for each partition that a shuffle begins with.
+STORED_BYTES = 4 << 20
+
+
+def fit_partitions(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> None:
+    """Let a session's tasks grow in number with the stored tables ``names``, and not in memory.
+
+    Spark joins small partitions of a shuffle but doesn't split those of a grouping, so
+    a shuffle must begin with enough of them.  That number is only ever
+    raised, and sizes that were set for the session stay.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(folder, f"{name}.parquet") for name in names]
+    stored = sum(files.getContentSummary(path).getLength() for path in paths if files.exists(path))
+    given, first = spark.conf.getAll, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if stored // STORED_BYTES > int(given.get(first) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(first, str(stored // STORED_BYTES))
+    for key, size in (("spark.sql.files.maxPartitionBytes", READ_BYTES), ("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLED_BYTES)):
+        if key not in given:
+            spark.conf.set(key, str(size))
+
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
