@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 #: Number of parts a group is split into before its top rows are merged.
 DEFAULT_SPREAD = 64
-#: Places of a key filter, which bound what is broadcast for it (16 MB).
-KEY_SLOTS = 1 << 20
+#: Places of a key filter.  They are sent as words of 64, of which there are at most 2 million (about 130 MB).
+KEY_SLOTS = 1 << 27
 
 
 def top_k_per_group(
@@ -54,17 +54,26 @@ def likely_matches(rows: DataFrame, column: str, keys: DataFrame, key: str | Non
     """The ``rows`` whose ``column`` may be one of ``keys``, picked out while they are scanned.
 
     Keys are hashed to ``slots`` places, as in a Bloom filter with one hash.
-    The places that are taken are broadcast; there are never more than ``slots``,
-    however many keys there are.  No match is lost, few others pass, and only
-    what passes is shuffled later on.  Null keys match nothing.
+    The places that are taken are broadcast as bits of 64-bit words; a few keys need few
+    words, and there are never more than ``slots / 64``, however many keys there are.  No match is lost, few
+    others pass, and only what passes is shuffled later on.  Null keys match nothing.
     """
     def slot(name: str) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(slots))
 
+    def word(place: Column) -> Column:
+        return F.shiftright(place, 6)
+
+    def bit(place: Column) -> Column:
+        return F.pmod(place, F.lit(64)).cast("int")
+
     key = key or column
-    taken = keys.where(F.col(key).isNotNull()).select(slot(key).alias("_slot")).distinct()
+    places = keys.where(F.col(key).isNotNull()).select(slot(key).alias("_slot"))
+    taken = places.groupBy(word(F.col("_slot")).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("_slot")))).alias("_bits"))
+    is_taken = (word(F.col("_own")) == F.col("_word")) & (F.getbit("_bits", bit(F.col("_own"))) == 1)
     return rows.where(F.col(column).isNotNull()).withColumn("_own", slot(column)).join(
-        F.broadcast(taken), F.col("_own") == F.col("_slot"), "left_semi").drop("_own")
+        F.broadcast(taken), is_taken, "left_semi").drop("_own")
 
 
 def with_next_in_sequence(

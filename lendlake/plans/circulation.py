@@ -246,7 +246,7 @@ def apply_requests(
     """
     spark = requests.sparkSession
     shared_root(spark)  # checkpoints below need the shared folder
-    base = dedupe_requests(requests) if deduplicate else requests
+    base = stage(dedupe_requests(requests), "requests") if deduplicate else requests
     reqs = base.withColumn("op_n", normal_op("op"))
     no_ids = spark.createDataFrame([], "id string")
     prior_issue = (prior_issue_ids if prior_issue_ids is not None else no_ids).toDF("issued_id")
@@ -260,7 +260,9 @@ def apply_requests(
     book_state = lib.books.groupBy("isbn").agg(
         (F.count(F.lit(1)) == F.count(F.when(F.col("status") == F.lit("yes"), F.lit(1)))).alias("all_yes")
     )
-    loans = likely_matches(lib.issued_status, "issued_id", requests).select(
+    # New loan ids are rarely stored ones, so issues and returns have a filter each.
+    taken_ids = _flag(likely_matches(lib.issued_status, "issued_id", issues), "issued_id", "loan_exists")
+    loans = likely_matches(lib.issued_status, "issued_id", rets).select(
         "issued_id", F.col("issued_book_isbn").alias("loan_isbn"), F.col("issued_book_name").alias("loan_name")
     ).distinct().withColumn("loan_exists", F.lit(True))
 
@@ -270,7 +272,7 @@ def apply_requests(
     )
     issues = (
         issues.join(first_issue, "issued_id", "left")
-        .join(loans.select("issued_id", "loan_exists"), "issued_id", "left")
+        .join(taken_ids, "issued_id", "left")
         .join(_flag(lib.members, "member_id", "member_known", "issued_member_id"), "issued_member_id", "left")
         .join(_flag(lib.employees, "emp_id", "emp_known", "issued_emp_id"), "issued_emp_id", "left")
         .join(book_state.withColumnRenamed("isbn", "issued_book_isbn"), "issued_book_isbn", "left")
@@ -304,7 +306,7 @@ def apply_requests(
     )
     rets = (
         rets.join(first_return, "return_id", "left")
-        .join(_flag(likely_matches(lib.return_status, "return_id", requests), "return_id", "return_exists"), "return_id", "left")
+        .join(_flag(likely_matches(lib.return_status, "return_id", rets), "return_id", "return_exists"), "return_id", "left")
         .join(_flag(prior_return, "return_id", "prior_return"), "return_id", "left")
         .join(loans, "issued_id", "left")
         .join(candidates, "issued_id", "left")

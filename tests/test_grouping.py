@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.grouping import top_k_per_group, with_next_in_sequence
+from lendlake.functions.grouping import likely_matches, top_k_per_group, with_next_in_sequence
 from lendlake.plans.circulation import last_before
 
 
@@ -48,3 +48,18 @@ def test_last_before_equals_running_max(spark):
     assert sorted(map(tuple, got.select("isbn", "seq", "prev").collect()), key=repr) == sorted(
         map(tuple, plain.select("isbn", "seq", "prev").collect()), key=repr
     )
+
+
+def test_key_filter_of_many_keys_passes_few_other_rows(spark):
+    keys = spark.range(500_000).select(F.concat(F.lit("IS"), "id").alias("key"))
+    rows = spark.range(499_000, 600_000).select(F.concat(F.lit("IS"), "id").alias("key"), "id")
+    passed = likely_matches(rows, "key", keys)
+    assert passed.where("id < 500000").count() == 1_000
+    assert passed.where("id >= 500000").count() < 2_000
+
+
+def test_key_filter_loses_no_match_when_its_places_are_full(spark):
+    keys = spark.createDataFrame([(i,) for i in range(0, 3_000, 3)] + [(None,)], "seq bigint")
+    rows = spark.range(-10, 3_000).withColumnRenamed("id", "seq")
+    passed = {r.seq for r in likely_matches(rows, "seq", keys, slots=256).collect()}
+    assert passed >= set(range(0, 3_000, 3))
