@@ -469,7 +469,7 @@ def branch_desk_load(lib: Library, requests: DataFrame, outcomes: DataFrame) ->
     asked = dedupe_requests(requests).select("seq", F.col("issued_emp_id").alias("own_emp"))
     done = outcomes.select("seq", "op", "issued_id", "outcome", "requested_at").join(asked, "seq")
     named = done.where(F.col("op") == F.lit(RETURN)).select("issued_id").distinct()
-    stored = lib.issued_status.join(named, "issued_id", "left_semi").select(
+    stored = likely_matches(lib.issued_status, "issued_id", named).join(named, "issued_id", "left_semi").select(
         "issued_id", F.lit(None).cast("long").alias("since"), F.col("issued_emp_id").alias("loan_emp"))
     new = done.where(F.col("outcome") == F.lit("issued")).select(
         "issued_id", F.col("seq").alias("since"), F.col("own_emp").alias("loan_emp"))
