@@ -301,6 +301,7 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
     counted = {name: stage(collapse_repeats(df), f"distinct_{name}") for name, df in raw.items()}
     distinct = {name: c.drop("copies") for name, c in counted.items()}
     findings: list[DataFrame] = []
+    repeated: dict[str, DataFrame] = {}
 
     for name in raw:
         key = PRIMARY_KEYS[name]
@@ -311,9 +312,14 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
                 F.col("copies").alias("row_count"),
             )
         )
-        per_key = distinct[name].groupBy(F.col(key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count")
+        # Keys at fault are few. Stored, they are small enough to be sent to the rows, which then need no shuffle.
+        per_key = stage(
+            distinct[name].groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("key_value").isNull() | too_long("key_value", max_len) | (F.col("row_count") > 1)),
+            f"faulty_keys_{name}",
         )
+        repeated[name] = per_key.where("key_value is not null and row_count > 1").select(
+            F.col("key_value").alias(key), F.col("row_count").alias("_n"))
         checks = F.array(
             F.when(F.col("key_value").isNull(), F.lit("null_key")),
             F.when(too_long("key_value", max_len), F.lit("long_key")),
@@ -347,13 +353,12 @@ def constrain_library(lib: Library, max_len: int = MAX_KEY_LENGTH) -> tuple[Data
     quarantined: dict[str, DataFrame] = {}
     for name, df in distinct.items():
         key, columns = PRIMARY_KEYS[name], LIBRARY_SCHEMAS[name].fieldNames()
-        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         long_reference = reduce(or_, (F.coalesce(too_long(fk.child_col, max_len), F.lit(False)) for fk in FOREIGN_KEYS if fk.child == name), F.lit(False))
         reason = (
             F.when(F.col(key).isNull(), "null_key").when(too_long(key, max_len) | long_reference, "long_key")
             .when(F.col("_n").isNotNull(), "duplicate_key")
         )
-        judged = df.join(repeated, key, "left").select(*columns, reason.alias("reason"))
+        judged = df.join(repeated[name], key, "left").select(*columns, reason.alias("reason"))
         quarantined[name] = judged.where("reason is not null")
         cleaned[name] = judged.where("reason is null").select(*columns)
     cleaned["return_status"] = delete_orphans(
