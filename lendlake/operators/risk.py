@@ -112,7 +112,8 @@ def train_late_return_model(
         .agg(F.count(F.lit(1)).cast("double").alias("h_n"), F.sum("label").alias("h_late")),
         "member_history",
     )
-    prices = single_row_lookup(lib.books, "isbn", ["rental_price"]).withColumnRenamed("isbn", "issued_book_isbn")
+    prices = stage(
+        single_row_lookup(lib.books, "isbn", ["rental_price"]).withColumnRenamed("isbn", "issued_book_isbn"), "prices")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
