@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.grouping import likely_matches
 from lendlake.operators.mutations import add_column
 from lendlake.session import stage
 from lendlake.sources.csv_lines import typed_rows
@@ -86,6 +87,7 @@ def append_circulation_imports(lib: Library, parsed: DataFrame) -> tuple[DataFra
     Returns ``(outcomes, next_loans, next_returns)``.  Outcomes have
     source_file, line_no, target, key_value, outcome (``appended`` or
     ``duplicate_key``).  References are not checked: the tables allow orphans.
+    Of the stored keys only those that may be uploaded ones are shuffled.
     """
     targets = {
         "issued_status": (lib.issued_status, "issued_id", ISSUED_STATUS.fieldNames()),
@@ -95,14 +97,15 @@ def append_circulation_imports(lib: Library, parsed: DataFrame) -> tuple[DataFra
     for target, (table, key, columns) in targets.items():
         rows = typed_rows(parsed, target, with_origin=True)
         first = rows.groupBy(key).agg(F.min(_origin()).alias("_first"))
-        present = table.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
-        decided = (
+        present = likely_matches(table, key, rows).select(key).distinct().withColumn("_present", F.lit(True))
+        decided = stage(
             rows.join(first, key, "left").join(present, key, "left")
             .withColumn(
                 "outcome",
                 F.when(F.col("_present").isNotNull() | (_origin() != F.col("_first")), F.lit("duplicate_key"))
                 .otherwise(F.lit("appended")),
-            )
+            ).drop("_first", "_present"),
+            f"uploaded-{target}",
         )
         outcomes.append(decided.select(
             "source_file", "line_no", F.lit(target).alias("target"), F.col(key).alias("key_value"), "outcome"

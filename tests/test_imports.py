@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendlake import jobs
+from lendlake.operators import imports
 from lendlake.sources import csv_export, csv_lines
 from lendlake.sources.tables import CSV_LAYOUTS, LIBRARY_SCHEMAS, load_library
 from pyspark.sql import types as T
@@ -236,3 +237,16 @@ def test_scan_tables(spark, sf0001):
     assert len(got) == 8
     assert got["books"][1] == 7 and got["return_status"][1] == 6
     assert got["issued_status"][0] == pq.read_metadata(f"{sf0001}/issued_status.parquet").num_rows
+
+
+def test_append_shuffles_only_stored_keys_that_may_be_uploaded(spark, sf0001, monkeypatch):
+    plans = []
+
+    def stage(df, label):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(imports, "stage", stage)
+    parsed = csv_lines.parse_lines(spark.read.parquet(f"{sf0001}/import_lines.parquet"))
+    imports.append_circulation_imports(load_library(spark, sf0001), parsed)
+    assert len(plans) == 2 and all("LeftSemi" in plan for plan in plans)
