@@ -41,25 +41,32 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 READ_BYTES, SHUFFLED_BYTES = 32 << 20, 16 << 20
 #: Bytes of stored tables for each partition that a shuffle begins with.
 STORED_BYTES = 4 << 20
+#: Takes less room than Spark's usual codec for the ids and titles that most columns hold.
+CODEC = "zstd"
 
 
 def fit_partitions(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> None:
     """Let a session's tasks grow in number with the stored tables ``names``, and not in memory.
 
     Spark joins small partitions of a shuffle but doesn't split those of a grouping, so
-    a shuffle must begin with enough of them.  That number is only ever
-    raised, and sizes that were set for the session stay.
+    a shuffle must begin with enough of them.  As many should be left of a large shuffle:
+    sorted keys take so few bytes that partitions joined by their bytes hold millions of rows.
+    These numbers are only ever raised, and sizes that were set for the session stay.
+    Tables and staged results are written with :data:`CODEC`, unless the session names another.
     """
     folder = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
     files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     paths = [spark._jvm.org.apache.hadoop.fs.Path(folder, f"{name}.parquet") for name in names]
     stored = sum(files.getContentSummary(path).getLength() for path in paths if files.exists(path))
-    given, first = spark.conf.getAll, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if stored // STORED_BYTES > int(given.get(first) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(first, str(stored // STORED_BYTES))
-    for key, size in (("spark.sql.files.maxPartitionBytes", READ_BYTES), ("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLED_BYTES)):
+    given, least = spark.conf.getAll, spark.conf.get("spark.sql.shuffle.partitions")
+    for key in ("initialPartitionNum", "minPartitionNum"):
+        key = f"spark.sql.adaptive.coalescePartitions.{key}"
+        if stored // STORED_BYTES > int(given.get(key) or least):
+            spark.conf.set(key, str(stored // STORED_BYTES))
+    for key, value in (("spark.sql.files.maxPartitionBytes", READ_BYTES), ("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLED_BYTES),
+                       ("spark.sql.parquet.compression.codec", CODEC)):
         if key not in given:
-            spark.conf.set(key, str(size))
+            spark.conf.set(key, str(value))
 
 
 _LOCAL_ROOTS: dict[int, str] = {}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from lendlake import session
 
 
@@ -24,3 +26,19 @@ def test_shuffles_begin_with_more_partitions_for_larger_tables(spark, sf0001, mo
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_large_shuffles_are_not_joined_to_a_few_partitions(spark, sf0001, monkeypatch):
+    names = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.coalescePartitions.minPartitionNum")
+    before = {name: spark.conf.getAll.get(name) for name in names}
+    for name in names:
+        spark.conf.unset(name)
+    try:
+        monkeypatch.setattr(session, "STORED_BYTES", os.path.getsize(f"{sf0001}/books.parquet") // 30)
+        session.fit_partitions(spark, sf0001, ["books"])
+        # Ids in order take few bytes: joined by their bytes they would make one partition for each core.
+        counted = spark.range(0, 3_000_000, 1, 4).groupBy(F.concat(F.lit("IS"), "id")).count()
+        assert counted.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
