@@ -11,6 +11,7 @@ from test_fines import small_library
 from lendlake import jobs
 from lendlake.operators import dashboards, fines, integrity, reports
 from lendlake.sources.csv_lines import parse_lines
+from lendlake.sources.tables import load_library
 
 d = dt.date
 
@@ -121,3 +122,11 @@ def test_streams_read_a_folder_of_part_files(spark, sf0001, tmp_path):
     assert sorted(map(tuple, jobs.desk_request_hourly_counts(spark, str(tmp_path)).collect()), key=repr) == want != []
     with pytest.raises(Exception, match="FileNotFound"):
         jobs.desk_request_hourly_counts(spark, f"{tmp_path}/none")
+
+
+def test_branch_reports_shuffle_no_titles_or_return_ids(spark, sf0001):
+    lib = load_library(spark, sf0001)
+    for report in (reports.branch_report(lib), reports.branch_report_active(lib)):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        carried = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert carried and not any("issued_book_name" in line or "return_id" in line for line in carried)
